@@ -1,0 +1,109 @@
+"""Growing forests with Spark ML, which spreads the rows over tasks and so takes a table of any size."""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aftercare.models.grow_by_trees import MAX_BINS
+from aftercare.models.search_space import ForestSettings
+from aftercare.models.trees import LEAF, NODE_ARRAYS, node_arrays
+from aftercare.operators.copies import expand_copies
+from aftercare.operators.resampling import ClassSizes
+from aftercare.sources.storage import Output, materialise
+
+NODES_PER_FIT = 8_000_000
+
+
+def grow(
+    rows: DataFrame, n_numbers: int, samples: Mapping[int, ClassSizes], growths: Sequence[ForestSettings], seed: int
+) -> DataFrame:
+    """One row per ``sample``, ``growth_no`` and ``tree_no``, from rows of ``features``, ``y`` and ``n_copies``.
+
+    Spark ML holds a model in one process while it grows, so a forest is fitted in instalments of
+    at most ``NODES_PER_FIT`` nodes, and each is written to shared storage before the next begins.
+    """
+    spark = rows.sparkSession
+    scratch = Output.at(spark, None, "forest-instalments")
+    written = []
+    for sample, sizes in samples.items():
+        design, features = _one_hot_design(rows.where(F.col("sample") == sample), n_numbers)
+        for growth_no, growth in enumerate(growths):
+            weighted = design.withColumn("weight", sizes.row_weight(growth.positive_weight))
+            most_nodes = min(2 ** (growth.max_depth + 1), 2 * sizes.total // growth.min_leaf + 1)
+            per_fit = max(NODES_PER_FIT // most_nodes, 1)
+            for first_tree in range(0, growth.n_trees, per_fit):
+                name = f"{sample}-{growth_no}-{first_tree}"
+                n_trees = min(per_fit, growth.n_trees - first_tree)
+                _classifier(growth, n_trees, seed + first_tree).fit(weighted).save(scratch.path(f"models/{name}"))
+                trees = _as_tree_rows(spark.read.parquet(scratch.path(f"models/{name}/data")), features, n_numbers)
+                names = {"sample": F.lit(sample), "growth_no": F.lit(growth_no), "tree_no": trees.tree_no + first_tree}
+                scratch.table(f"trees/{name}", trees.withColumns(names))
+                written.append(scratch.path(f"trees/{name}"))
+    return spark.read.parquet(*written)
+
+
+def _classifier(settings: ForestSettings, n_trees: int, seed: int) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        featuresCol="design",
+        labelCol="y",
+        weightCol="weight",
+        numTrees=n_trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        impurity=settings.criterion,
+        featureSubsetStrategy="sqrt",
+        maxBins=MAX_BINS,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        seed=seed,
+    )
+
+
+def _one_hot_design(rows: DataFrame, n_numbers: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows as Spark ML vectors, and the column and category code behind each vector position."""
+    names = [f"x{column}" for column in range(rows.select(F.size("features")).first()[0])]
+    numbers, texts = names[:n_numbers], names[n_numbers:]
+    columns = rows.select("y", "n_copies", *[F.col("features")[at].alias(name) for at, name in enumerate(names)])
+    indicators = [f"{name}_indicators" for name in texts]
+    encoders = [OneHotEncoder(inputCols=texts, outputCols=indicators, dropLast=False)] if texts else []
+    assembler = VectorAssembler(inputCols=numbers + indicators, outputCol="design")
+    pipeline = Pipeline(stages=[*encoders, assembler]).fit(columns)
+    sizes = [1] * n_numbers + (pipeline.stages[0].categorySizes if texts else [])
+    features = np.array([(column, code) for column, size in enumerate(sizes) for code in range(size)])
+    label = F.col("y").alias("y", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return materialise(pipeline.transform(expand_copies(columns)).select("design", label)), features
+
+
+def _as_tree_rows(saved_nodes: DataFrame, features: np.ndarray, n_numbers: int) -> DataFrame:
+    """Rewrite the node table of a saved Spark ML forest as one level-ordered row per tree."""
+    nodes = saved_nodes.select("treeID", "nodeData.*").selectExpr(
+        "treeID AS tree_no",
+        "id",
+        "leftChild",
+        "rightChild",
+        "split.featureIndex AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS boundary",
+        "rawCount",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS p",
+    )
+
+    def in_level_order(tree: pa.Table) -> pa.Table:
+        tree_no, _, left, right, feature, boundary, n_train, p = map(np.asarray, tree.sort_by("id").columns)
+        column, code = features[feature].T
+        # An indicator's split may send either 0 or 1 to the left; here the matching rows go first.
+        swapped = (column >= n_numbers) & (boundary < 1)
+        children = np.where(swapped, [right, left], [left, right]).T
+        levels = [np.zeros(1, int)]
+        while len(inner := levels[-1][left[levels[-1]] >= 0]):
+            levels.append(children[inner].ravel())
+        values = np.where(left >= 0, column, LEAF), np.where(column >= n_numbers, code, boundary), n_train, p
+        order = np.concatenate(levels)
+        return pa.table({"tree_no": tree_no[:1], **node_arrays([len(order)], *(array[order] for array in values))})
+
+    return nodes.groupBy("tree_no").applyInArrow(in_level_order, f"tree_no int, {NODE_ARRAYS}")

@@ -1,0 +1,157 @@
+"""Growing forests with the trees spread over tasks, for training sets of a checked, bounded size.
+
+Spark ML runs a job per tree level and fits one forest at a time, which on a modest table is nearly
+all overhead, and a search needs hundreds of forests. Here a single shuffle hands each task one
+sample's rows, and the task grows its share of the trees of every forest wanted on that sample.
+The trees follow the same rules as those of ``grow_by_rows``, which takes over beyond the bounds.
+"""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aftercare.models.search_space import ForestSettings
+from aftercare.models.trees import LEAF, NODE_ARRAYS, node_arrays
+from aftercare.operators.blocks import as_matrix
+from aftercare.operators.resampling import ClassSizes
+
+MAX_ROWS = 2_000_000
+MAX_FEATURES = 1024
+TREES_PER_TASK = 50
+MAX_BINS = 128
+_ROWS_PER_BATCH = 1 << 16
+# A tally is (distinct rows) * _ROW + (bootstrap draws), so that one histogram counts both.
+_ROW = 1 << 24
+
+
+def grow(
+    rows: DataFrame, n_numbers: int, samples: Mapping[int, ClassSizes], growths: Sequence[ForestSettings], seed: int
+) -> DataFrame:
+    """One row per ``sample``, ``growth_no`` and ``tree_no``, from rows of ``features``, ``y`` and ``n_copies``."""
+    n_tasks = -(-max(growth.n_trees for growth in growths) // TREES_PER_TASK)
+    weights = {sample: [sizes.weights(g.positive_weight) for g in growths] for sample, sizes in samples.items()}
+
+    def grow_share(key: tuple, table: pa.Table) -> pa.Table:
+        share, sample = divmod(key[0].as_py(), max(weights) + 1)
+        data = _Binned(table.sort_by("row_order"), n_numbers)
+        per_batch = max(_ROWS_PER_BATCH // len(data.cells), 1)
+        grown = []
+        for growth_no, growth in enumerate(growths):
+            own_trees = range(growth.n_trees)[share * TREES_PER_TASK : (share + 1) * TREES_PER_TASK]
+            for start in range(0, len(own_trees), per_batch):
+                batch = own_trees[start : start + per_batch]
+                random = np.random.default_rng([seed, batch[0]])
+                names = {"sample": [sample] * len(batch), "growth_no": [growth_no] * len(batch), "tree_no": batch}
+                nodes = data.grow(len(batch), growth, np.array(weights[sample][growth_no]), random)
+                grown.append(pa.table({name: pa.array(values, pa.int32()) for name, values in names.items()} | nodes))
+        return pa.concat_tables(grown)
+
+    n_samples = max(samples) + 1
+    tasks = F.sequence("sample", F.lit(n_tasks * n_samples - 1), F.lit(n_samples))
+    return (
+        rows.withColumn("row_order", F.xxhash64("features", "y"))
+        .select(F.explode(tasks).alias("task"), "features", "y", "n_copies", "row_order")
+        .repartitionById(n_tasks * n_samples, "task")
+        .groupBy("task")
+        .applyInArrow(grow_share, f"sample int, growth_no int, tree_no int, {NODE_ARRAYS}")
+    )
+
+
+class _Binned:
+    """A task's rows with each value replaced by the number of its histogram bin.
+
+    Every number is one candidate feature, and so is every category, as with one-hot indicators.
+    """
+
+    def __init__(self, table: pa.Table, n_numbers: int) -> None:
+        bins, cuts, features = [], [], []
+        for column, values in enumerate(as_matrix(table["features"]).T):
+            edges = np.unique(values)
+            if column < n_numbers:
+                if len(edges) > MAX_BINS:
+                    edges = np.unique(np.quantile(values, np.linspace(0, 1, MAX_BINS), method="higher"))
+                features.append((column, len(cuts), len(edges)))
+            else:
+                features += [(column, len(cuts) + position, 1) for position in range(len(edges))]
+            bins.append((len(cuts) + np.searchsorted(edges, values)).astype(np.uint16))
+            cuts += edges.tolist()
+        labels = np.asarray(table["y"]).astype(np.uint16)
+        self.cells = (2 * np.column_stack(bins) + labels[:, None]).repeat(np.asarray(table["n_copies"]), axis=0)
+        self.cuts = np.array(cuts)
+        self.column, self.first_bin, self.n_bins = np.array(features).T
+
+    def grow(self, n_trees: int, settings: ForestSettings, weights: np.ndarray, random: np.random.Generator) -> dict:
+        """Grow trees on bootstrap samples, a level of all of them at a time."""
+        n_rows, n_columns = self.cells.shape
+        draws = np.stack([np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
+        node, row = np.nonzero(draws)
+        tally = draws[node, row] + float(_ROW)
+        tree, histograms, levels = np.arange(n_trees), self._histograms(n_trees, node, row, tally), []
+        while len(tree):
+            totals = histograms[:, : self.n_bins[self.column == 0].sum()].sum(axis=1).astype(np.int64)
+            n_train, mass = (totals // _ROW).sum(axis=1), totals % _ROW * weights
+            column, cut = np.full(len(tree), LEAF), np.zeros(len(tree))
+            levels.append((tree, column, cut, n_train, mass[:, 1] / mass.sum(axis=1)))
+            unsettled = np.flatnonzero((n_train >= settings.min_split) & mass.all(axis=1))
+            if len(levels) > settings.max_depth or not len(unsettled):
+                break
+            split, feature, high, left = self._best_tests(unsettled, histograms, totals, settings, weights, random)
+            column[split], cut[split] = self.column[feature], self.cuts[high]
+
+            going = np.flatnonzero((column != LEAF).take(node))
+            node, row, tally = (np.cumsum(column != LEAF) - 1).take(node.take(going)), row.take(going), tally.take(going)
+            own_bin = self.cells.take(row * n_columns + column[split].take(node)) >> 1
+            fails = (own_bin < self.first_bin[feature].take(node)) | (own_bin > high.take(node))
+
+            # Only the smaller child is counted; the other is what remains of the parent.
+            smaller = 2 * left.sum(axis=1) > totals[split].sum(axis=1)
+            few = np.flatnonzero(fails == smaller.take(node))
+            counted, parents = self._histograms(len(split), node[few], row[few], tally[few]), histograms[split]
+            histograms = np.empty((2 * len(split), *counted.shape[1:]))
+            histograms[2 * np.arange(len(split)) + smaller] = counted
+            histograms[2 * np.arange(len(split)) + ~smaller] = np.subtract(parents, counted, out=parents)
+            tree, node = tree[split].repeat(2), 2 * node + fails
+        tree, *values = map(np.concatenate, zip(*levels))
+        order = np.argsort(tree, kind="stable")
+        return node_arrays(np.cumsum(np.bincount(tree)), *(array[order] for array in values))
+
+    def _histograms(self, n_nodes: int, node: np.ndarray, row: np.ndarray, tally: np.ndarray) -> np.ndarray:
+        """The tallies by node, bin and label."""
+        shape = n_nodes, len(self.cuts), 2
+        cells = self.cells.take(row, axis=0) + (node * 2 * len(self.cuts))[:, None]
+        return np.bincount(cells.ravel(), tally.repeat(cells.shape[1]), np.prod(shape)).reshape(shape)
+
+    def _best_tests(self, nodes, histograms, totals, settings, weights, random) -> tuple[np.ndarray, ...]:
+        """The nodes with an allowed test among their drawn features, and the best one's feature, bin and tally."""
+        n_features = len(self.column)
+        n_drawn = int(n_features**0.5)
+        hands = n_features // n_drawn
+        decks = random.permuted(np.tile(np.arange(n_features), (len(nodes) // hands + 1, 1)), axis=1)
+        drawn = decks[:, : hands * n_drawn].ravel()[: len(nodes) * n_drawn]
+
+        first_test = np.cumsum(self.n_bins[drawn]) - self.n_bins[drawn]
+        draw = np.arange(len(drawn)).repeat(self.n_bins[drawn])
+        owner, high = draw // n_drawn, np.arange(len(draw)) + (self.first_bin[drawn] - first_test)[draw]
+        in_bin = histograms.reshape(-1, 2).take(nodes[owner] * len(self.cuts) + high, axis=0).astype(np.int64)
+        left = in_bin.cumsum(axis=0)
+        left -= (left - in_bin).take(first_test[draw], axis=0)
+        impurity = sum(_impurity(side, weights, settings) for side in (left, totals.take(nodes[owner], axis=0) - left))
+
+        least = np.minimum.reduceat(impurity, first_test[::n_drawn])
+        tied, found = np.flatnonzero(impurity == least[owner]), np.isfinite(least)
+        best = tied[np.searchsorted(tied, first_test[::n_drawn])][found]
+        return nodes[found], drawn[draw[best]], high[best], left[best]
+
+
+def _impurity(tallies: np.ndarray, weights: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """Weight times impurity of each would-be child; infinite if it has too few rows."""
+    negative, positive = ((tallies[:, y] & (_ROW - 1)) * weights[y] + 1e-12 for y in (0, 1))
+    weight = negative + positive
+    if settings.criterion == "gini":
+        impurity = negative * positive / weight
+    else:
+        impurity = -negative * np.log(negative / weight) - positive * np.log(positive / weight)
+    return np.where(tallies[:, 0] + tallies[:, 1] >= settings.min_leaf * _ROW, impurity, np.inf)
