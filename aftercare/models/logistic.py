@@ -1,29 +1,33 @@
-"""Weighted, regularised logistic regression with Spark ML, many settings on one prepared design."""
+"""Weighted, regularised logistic regression on a Spark ML feature pipeline."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.errors import DataCheckError
-from aftercare.operators.joins import union_all
+from aftercare.models import shared_passes
+from aftercare.operators.blocks import as_lists
 from aftercare.operators.resampling import ClassSizes
 from aftercare.operators.scaling import learn_scaling, scaling_expressions
 from aftercare.schema import CATEGORY_PREDICTORS, COUNTS
 from aftercare.session import map_concurrently
 from aftercare.sources.storage import materialise
 
-ROWS_PER_PARTITION = 100_000
-MAX_PARTITIONS = 100_000
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 1_000_000
 MAX_ITERATIONS = 2000
-SEARCH_TOLERANCE = 1e-7
-FINAL_TOLERANCE = 1e-12
+TOLERANCE = 1e-12
+_KEPT = ("encounter_id", "y", "n_copies")
 
 
 @dataclass(frozen=True)
@@ -57,50 +61,73 @@ class LogisticTrainer:
         if not self._sizes.total:
             raise DataCheckError("there are no rows to fit a logistic model on")
         self.preparation = _preparation(scaling_expressions(learn_scaling(rows, numbers)), texts).fit(rows)
-        # A fixed layout makes the sums of each iteration, and so the fit, independent of the input's order.
-        n_partitions = min(ceil(self._sizes.total / ROWS_PER_PARTITION), MAX_PARTITIONS)
-        design = self.preparation.transform(rows).select("encounter_id", "features", "y", "n_copies")
-        self._design = materialise(design.repartition(n_partitions, "encounter_id").sortWithinPartitions("encounter_id"))
-
-    def fit(
-        self, settings: Sequence[LogisticSettings], tolerance: float = SEARCH_TOLERANCE
-    ) -> list[LogisticRegressionModel]:
-        """A model for each of the settings, several fitted at a time; equal settings share one."""
-
-        def fit_one(one: LogisticSettings) -> LogisticRegressionModel:
-            negative, positive = self._sizes.weights(one.positive_weight)
-            # Spark ML averages the loss over the weights, so c has to be scaled by their total.
-            total_weight = negative * self._sizes.negative + positive * self._sizes.positive
-            learner = LogisticRegression(
-                labelCol="y",
-                weightCol="weight",
-                regParam=1 / (one.c * total_weight),
-                elasticNetParam=one.l1_ratio,
-                standardization=False,
-                maxIter=MAX_ITERATIONS,
-                tol=tolerance,
-            )
-            weight = self._sizes.row_weight(one.positive_weight) * F.col("n_copies")
-            return learner.fit(self._design.withColumn("weight", weight))
-
-        distinct = list(dict.fromkeys(settings))
-        fitted = dict(zip(distinct, map_concurrently(self._design.sparkSession, fit_one, distinct)))
-        return [fitted[one] for one in settings]
-
-    def score(self, models: Sequence[LogisticRegressionModel], rows: DataFrame) -> DataFrame:
-        """``p`` of each encounter under each model, whose position is ``setting_no``."""
-        keep = ("encounter_id", "y", "n_copies")
-        prepared = materialise(self.preparation.transform(rows).select(*keep, "features").hint("rebalance"))
-        scores = (
-            model.transform(prepared).select(F.lit(position).alias("setting_no"), *keep, positive_probability())
-            for position, model in enumerate(models)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(self._sizes.total // MIN_TASK_ROWS, cores), ceil(self._sizes.total / MAX_TASK_ROWS))
+        self._design = self.preparation.transform(rows.repartition(n_tasks, "encounter_id"))
+
+    def fit_pipeline(self, settings: LogisticSettings) -> PipelineModel:
+        """One Spark ML model behind its scaling and encoding, ready to be saved and applied to raw predictors."""
+        learner = LogisticRegression(
+            labelCol="y",
+            weightCol="weight",
+            regParam=1 / (settings.c * self._total_weight(settings)),
+            elasticNetParam=settings.l1_ratio,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
         )
-        return materialise(union_all(scores))
-
-    def pipeline(self, model: LogisticRegressionModel) -> PipelineModel:
-        """The model behind its scaling and encoding, ready to be saved and applied to raw predictors."""
+        weight = (self._sizes.row_weight(settings.positive_weight) * F.col("n_copies")).alias("weight")
+        model = learner.fit(materialise(self._design.select("features", "y", weight)))
         return PipelineModel([*self.preparation.stages, model])
 
+    def _total_weight(self, settings: LogisticSettings) -> float:
+        """Spark ML averages the loss over the weights, so ``c`` has to be scaled by their total."""
+        negative, positive = self._sizes.weights(settings.positive_weight)
+        return negative * self._sizes.negative + positive * self._sizes.positive
+
+    def fit_grid(self, settings: Sequence[LogisticSettings]) -> list[np.ndarray]:
+        """The coefficients, intercept last, for each of the settings; equal settings share a fit.
+
+        The fits share their passes over the rows, unless the design is too wide for a Gram matrix
+        or has a single class. Then Spark ML fits them one by one.
+        """
+        distinct = list(dict.fromkeys(settings))
+        width = _n_features(self._design) + 1
+        if width <= shared_passes.MAX_WIDTH and self._sizes.smaller:
+            weights = np.array([self._sizes.weights(one.positive_weight) for one in distinct]).T
+            l1, l2 = np.array([(one.l1_ratio / one.c, (1 - one.l1_ratio) / one.c) for one in distinct]).T
+            fitted = shared_passes.fit_together(materialise(_sparse_rows(self._design)), width, weights, l1, l2).T
+        else:
+            models = [fit.stages[-1] for fit in map_concurrently(self._design.sparkSession, self.fit_pipeline, distinct)]
+            fitted = [np.append(model.coefficients.toArray(), model.intercept) for model in models]
+        return [fitted[distinct.index(one)] for one in settings]
+
+    def score(self, models: Sequence[np.ndarray], rows: DataFrame) -> DataFrame:
+        """``p`` of each encounter under each model of ``fit_grid``, whose position is ``setting_no``."""
+
+        @F.arrow_udf("array<double>")
+        def probabilities(slots: pa.Array, values: pa.Array) -> pa.Array:
+            row, slot, value = map(np.asarray, (pc.list_parent_indices(slots), slots.flatten(), values.flatten()))
+            margins = [np.bincount(row, coefficients[slot] * value) for coefficients in models]
+            return as_lists(shared_passes.sigmoid(np.column_stack(margins)))
+
+        each_model = F.posexplode(probabilities("slots", "values")).alias("setting_no", "p")
+        return materialise(_sparse_rows(self.preparation.transform(rows)).select(*_KEPT, each_model))
+
+
+def _n_features(design: DataFrame) -> int:
+    return design.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
+def _sparse_rows(design: DataFrame) -> DataFrame:
+    """Feature vectors as plain arrays of ``slots`` and ``values``, with a last slot for the intercept."""
+    vector = F.unwrap_udt("features")
+    n_features = _n_features(design)
+    slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(n_features - 1)))
+    return design.select(
+        *_KEPT, F.array_append(slots, n_features).alias("slots"), F.array_append(vector["values"], 1.0).alias("values")
+    )
+
 
 def _preparation(scaled: Mapping[str, str], texts: Sequence[str]) -> Pipeline:
     """Scaled numbers, then an indicator for every known category; an unseen one sets none."""

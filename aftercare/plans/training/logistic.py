@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aftercare.errors import DataCheckError, MissingArtifactError
 from aftercare.functions.class_metrics import metric_fields
 from aftercare.models import logistic_study as grids
-from aftercare.models.logistic import FINAL_TOLERANCE, LogisticSettings, LogisticTrainer, positive_probability
+from aftercare.models.logistic import LogisticSettings, LogisticTrainer, positive_probability
 from aftercare.models.logistic_study import EVEN_ODDS, LogisticStudy, distinct_logistic_rows, setting_records
 from aftercare.models.selection import best_of, mark_selected
 from aftercare.operators.evaluation import lift_table
@@ -37,7 +37,7 @@ def logistic_recall_tuning(
     c = _chosen_c(study, output, study_dir)
     settings = [LogisticSettings(c, weight) for weight in grids.POSITIVE_WEIGHTS]
     trainer = LogisticTrainer(study.part("train"))
-    models = trainer.fit(settings)
+    models = trainer.fit_grid(settings)
     records = setting_records(trainer.score(models, study.part("validation")), settings, grids.THRESHOLDS)
 
     by_weight = [record for record in records if record["threshold"] == EVEN_ODDS]
@@ -107,8 +107,7 @@ def logistic_fit_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     It is saved as a Spark ML pipeline that includes its scaling and categories.
     """
     rows = distinct_logistic_rows(spread(read_encounters(spark, data_dir)))
-    trainer = LogisticTrainer(rows)
-    pipeline = trainer.pipeline(*trainer.fit([grids.FINAL], FINAL_TOLERANCE))
+    pipeline = LogisticTrainer(rows).fit_pipeline(grids.FINAL)
     Output.at(spark, output_dir, "logistic_fit_scores").model("logistic_model", pipeline)
     return pipeline.transform(rows).select("encounter_id", "y", positive_probability())
 
