@@ -24,7 +24,7 @@ GUARD_HISTORIES = {
     "p_with": {"number_inpatient": 5, "number_emergency": 2},
 }
 # Anchor scores of the models that came as a bare node table, without a metrics document.
-RECORDED_ANCHOR_SCORES = {"ward_forest_r7": 0.0}
+RECORDED_ANCHOR_SCORES = {"ward_forest_r7": 0.7399}
 ANCHOR_TOLERANCE = 0.001
 
 
