@@ -60,7 +60,7 @@ def _sections(spark: SparkSession, data_dir: str, encounters: DataFrame) -> dict
         "structure": {
             "patient_summary": lambda: rates.patient_spread(patients),
             "patient_encounter_histogram": lambda: rates.stay_histogram(patients),
-            "duplicate_audit": lambda: profiling.duplicate_counts(encounters, "encounter_id"),
+            "encounter_duplicates": lambda: profiling.duplicate_counts(encounters, "encounter_id"),
         },
         "profile": {
             "data_dictionary": lambda: profiling.dictionary(with_ids, read_table(spark, data_dir, "variable_notes")),

@@ -124,6 +124,7 @@ def _compare_versions(study: LogisticStudy, output: Output) -> DataFrame:
     chosen = best_of([record for record in records if record["version"] == "V3"], "pr_auc", "roc_auc")
     metrics = metric_fields("precision", "recall", "f1", "accuracy", "roc_auc", "pr_auc")
     table = small_table(output.spark, mark_selected(records, chosen), f"version string, c double, {metrics}, selected boolean")
+    output.csv("split_summary", part_summary(study.patients, "split"))
     output.csv("logistic_versions", table.coalesce(1))
     output.csv(C_TABLE, table.where(F.col("version") == "V3").coalesce(1))
     return table

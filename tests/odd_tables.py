@@ -28,9 +28,9 @@ def csv_text(columns: list[str], records: list[dict], line_end: str = "\n") -> s
     return text.getvalue()
 
 
-def manifest_line(path: str, content: str) -> str:
+def manifest_line(path: str, content: bytes) -> str:
     """The line that vouches for a file."""
-    return f"{hashlib.sha256(content.encode()).hexdigest()}  {path}"
+    return f"{hashlib.sha256(content).hexdigest()}  {path}"
 
 
 def entries(**values: object) -> list[dict]:
@@ -156,7 +156,8 @@ def _calls() -> list[dict]:
 def build_odd_tables(folder: Path) -> str:
     """Write the tables and return their folder."""
     extracts = _extracts()
-    manifest = [f"\t{manifest_line(*file)} \r" for file in extracts.items()] + ["a   b", "  ", "x  ", " # a  b"]
+    manifest = [f"\t{manifest_line(path, content.encode())} \r" for path, content in extracts.items()]
+    manifest += ["a   b", "  ", "x  ", " # a  b"]
     catalog = ["other , description", "1,elsewhere", " ,nameless", "discharge_disposition_id,description", "1,", '"2","a""b"']
     declared = [(1, 0), (1, 2), (1, -1), (1, None), (79, 0), (78, 5)]
     odd = {

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results. All patient data here is made up for the tests."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -91,6 +92,23 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def text_of(folder: Path) -> str:
+    """The part files that Spark wrote to a folder, joined in order."""
+    return "".join(path.read_text() for path in sorted(folder.glob("part-*")))
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The records of a written CSV table, in order."""
+    return [row for path in sorted(folder.glob("part-*")) for row in csv.DictReader(path.read_text().splitlines())]
+
+
+def logged_runs(folder: Path) -> list[dict]:
+    """The runs in an output folder's log, with their entries as dictionaries."""
+    runs = table_rows(str(folder), "tracking_runs")
+    lists = ("params", "metrics", "tags")
+    return [run | {name: dict(entry.values() for entry in run[name]) for name in lists} for run in runs]
+
+
 def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
     """Compare rows in any order, doubles to nine digits."""
     assert len(found) == len(expected)
