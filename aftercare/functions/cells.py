@@ -73,7 +73,7 @@ def translate(cell: Column | str, mapping: Mapping) -> Column:
     return first_match((cell == key, value) for key, value in mapping.items())
 
 
-def text_array(values: Iterable[str]) -> Column:
+def text_array(values: Iterable[str | None]) -> Column:
     """A constant array of texts that stays a single node of the plan, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 

@@ -1,6 +1,6 @@
 """Clinical readings of an encounter: label, exclusions, bands, diagnosis groups and risk levels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from aftercare import schema
 from aftercare.functions.cells import (
+    DECIMAL,
     as_column,
     decimal_number,
     first_match,
     is_missing,
     is_one_of,
+    matches,
     null_as_marker,
+    text_array,
     translate,
 )
 
@@ -28,6 +31,7 @@ DIAGNOSIS_RANGES = {
     "Lesiones": ((800, 999),),
 }
 DIABETES_CODE = 250
+_BEYOND_ALL_CODES = 1000
 
 
 def early_return() -> Column:
@@ -69,31 +73,36 @@ class Bands:
         return F.get(F.lit(list(self.labels)), self.position(number))
 
 
-def _range_group(number: Column) -> Column:
-    return first_match(
-        (number.between(low, high), group) for group, ranges in DIAGNOSIS_RANGES.items() for low, high in ranges
-    )
+def _range_group(number: Column, ranges: Mapping[str, Sequence[tuple[int, int]]]) -> Column:
+    """The group whose range holds the number, else null, by one lookup instead of a test per range.
+
+    The table has an entry for each whole number and one for the decimals between two of them.
+    """
+    table = [None] * (2 * _BEYOND_ALL_CODES)
+    for group, own_ranges in ranges.items():
+        for low, high in own_ranges:
+            table[2 * low : 2 * high + 1] = [group] * (2 * (high - low) + 1)
+    number = F.least(number, F.lit(_BEYOND_ALL_CODES))
+    return F.get(text_array(table), (F.floor(number) + F.ceil(number)).cast("int"))
 
 
 def forest_diagnosis_group(code: Column | str) -> Column:
     """The forest's grouping. Decimals count, so 785.4 is not the symptom code 785."""
     code = as_column(code)
+    by_range = _range_group(decimal_number(F.trim(code)), DIAGNOSIS_RANGES)
     return (
         F.when(is_missing(code), schema.NOT_RECORDED)
         .when(code.startswith(str(DIABETES_CODE)), "Diabetes")
-        .otherwise(_range_group(decimal_number(F.trim(code))).otherwise(schema.POOLED))
+        .otherwise(F.coalesce(by_range, F.lit(schema.POOLED)))
     )
 
 
 def logistic_diagnosis_group(code: Column | str) -> Column:
     """The logistic model's grouping. Decimals are cut off, so 785.4 counts as 785."""
     code = F.trim(null_as_marker(code))
-    number = decimal_number(F.regexp_extract(code, r"\A([0-9]+)(?:\.[0-9]+)?\z", 1))
-    return (
-        F.when(code.isin(schema.MISSING, ""), "Desconocido")
-        .when(number == DIABETES_CODE, "Diabetes")
-        .otherwise(_range_group(number).otherwise("Otros"))
-    )
+    whole_part = F.when(matches(code, DECIMAL), F.substring_index(code, ".", 1).try_cast("int"))
+    by_range = _range_group(whole_part, DIAGNOSIS_RANGES | {"Diabetes": ((DIABETES_CODE, DIABETES_CODE),)})
+    return F.when(code.isin(schema.MISSING, ""), "Desconocido").otherwise(F.coalesce(by_range, F.lit("Otros")))
 
 
 def risk_level(p: Column | str, high_from: float, medium_from: float = schema.HISTORIC_BASE_RATE) -> Column:

@@ -92,11 +92,13 @@ _JOBS = (
     logistic.logistic_prioritisation,
     logistic.elastic_net_search,
     logistic.logistic_fit_scores,
+    logistic.logistic_risk_factors,
     logistic_log.logistic_experiment_log,
     form_model.form_model_training,
     form_model.retrain_and_serve,
     forest.forest_training_run,
     forest.prior_baseline_run,
+    forest.delivered_encounter_scoring,
     forest.forest_tuned_threshold,
     forest.forest_cross_validation,
     forest.permutation_importance,

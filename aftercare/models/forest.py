@@ -8,6 +8,7 @@ first trees of a larger one, and a more restricted tree is the top of a freer on
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import starmap
 from math import ceil
 from typing import Literal
 
@@ -39,26 +40,57 @@ NODES_PER_BLOCK = 4_000_000
 
 @dataclass(frozen=True)
 class Encoding:
-    """How a row becomes a feature vector: its numbers, then a code per text, -1 for an unseen value."""
+    """How a row becomes a feature vector: its numbers, then a code per text, -1 for an unseen value.
+
+    Synthetic rows may blend categories, given as a map from value to weight. Learned from such
+    rows, the encoding is ``blended`` and gives each category a number of its own instead.
+    """
 
     numbers: Sequence[str]
     categories: dict[str, list[str]]
+    blended: bool = False
 
     @classmethod
     def learn(cls, rows: DataFrame, predictors: Sequence[str]) -> "Encoding":
         """Take the predictors' kinds from the schema and the categories from the rows."""
-        texts = [name for name, kind in rows.select(*predictors).dtypes if kind == "string"]
-        return cls([name for name in predictors if name not in texts], model_categories(rows, texts))
+        blends = _blends(rows)
+        plain = rows.withColumns({name: F.map_keys(name)[0] for name in blends}).select(*predictors)
+        texts = [name for name, kind in plain.dtypes if kind == "string"]
+        return cls([name for name in predictors if name not in texts], model_categories(plain, texts), bool(blends))
 
     @property
     def columns(self) -> list[str]:
         """The predictors in vector order."""
         return [*self.numbers, *self.categories]
 
-    def features(self, element_type: str = "float") -> Column:
-        """The feature vector of a row."""
-        codes = [F.array_position(text_array(values), F.col(name)) - 1 for name, values in self.categories.items()]
-        return F.array(*self.numbers, *codes).cast(f"array<{element_type}>").alias("features")
+    @property
+    def n_features(self) -> int:
+        """How many numbers and categories a tree can test."""
+        return len(self.numbers) + sum(map(len, self.categories.values()))
+
+    @property
+    def n_numbers(self) -> int:
+        """How many leading entries of the vector are numbers rather than codes."""
+        return self.n_features if self.blended else len(self.numbers)
+
+    def features(self, rows: DataFrame, element_type: str = "float") -> Column:
+        """The feature vector of each of the rows."""
+        blends = _blends(rows)
+
+        def indicators(name: str, values: list[str]) -> Column:
+            weights = F.col(name) if name in blends else F.create_map(name, F.lit(1.0))
+            return F.transform(text_array(values), lambda value: F.zeroifnull(F.try_element_at(weights, value)))
+
+        if self.blended:
+            vector = F.concat(F.array(*self.numbers), *starmap(indicators, self.categories.items()))
+        else:
+            codes = [F.array_position(text_array(values), F.col(name)) - 1 for name, values in self.categories.items()]
+            vector = F.array(*self.numbers, *codes)
+        return vector.cast(f"array<{element_type}>").alias("features")
+
+
+def _blends(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "map<string,double>"]
 
 
 def shared_growths(settings: Sequence[ForestSettings]) -> dict[ForestSettings, list[int]]:
@@ -108,17 +140,16 @@ class Forests:
         A forest only ever tests categories that occur in its own sample.
         """
         encoding = Encoding.learn(rows, predictors)
-        encoded = rows.select(_sample_of(rows), encoding.features(), "y", copies_of(rows).alias("n_copies"))
+        n_copies = copies_of(rows).alias("n_copies")
+        encoded = materialise(rows.select(_sample_of(rows), encoding.features(rows), "y", n_copies))
         counts = score_counts(encoded, "sample").collect()
         samples = {sample: ClassSizes(n_rows - n_positive, n_positive) for sample, n_rows, n_positive in counts}
         if not samples:
             raise DataCheckError("there are no rows to fit a forest on")
-        bounded = (
-            max(sizes.total for sizes in samples.values()) <= grow_by_trees.MAX_ROWS
-            and len(encoding.numbers) + sum(map(len, encoding.categories.values())) <= grow_by_trees.MAX_FEATURES
-        )
+        most_rows = max(sizes.total for sizes in samples.values())
+        bounded = most_rows <= grow_by_trees.MAX_ROWS and encoding.n_features <= grow_by_trees.MAX_FEATURES
         grow = grow_by_trees.grow if bounded and trainer == "auto" else grow_by_rows.grow
-        trees = grow(encoded, len(encoding.numbers), samples, list(shared_growths(settings)), seed)
+        trees = grow(encoded, encoding.n_numbers, samples, list(shared_growths(settings)), seed)
         return cls(materialise(trees), encoding, tuple(settings))
 
     def score(self, rows: DataFrame, keep: Sequence[str], features: Column | None = None) -> DataFrame:
@@ -127,7 +158,7 @@ class Forests:
         A row is scored by the forests of its ``sample``. Like a block matrix product, each task
         sends a bounded block of rows down a bounded block of trees, and Spark adds the parts up.
         """
-        features = self.encoding.features() if features is None else features.alias("features")
+        features = self.encoding.features(rows) if features is None else features.alias("features")
         rows = rows.select(*keep, features, _sample_of(rows).alias("_sample"))
         n_samples, n_row_blocks, n_tree_blocks = self._block_counts(rows)
 
@@ -156,16 +187,15 @@ class Forests:
         """The numbers of samples, row blocks and tree blocks that bound each task and occupy all cores."""
         n_nodes = dict(self.trees.groupBy("sample").agg(F.sum(F.size("p"))).collect())
         n_samples = max(n_nodes) + 1
-        n_row_blocks = max(ceil(rows.count() / n_samples / ROWS_PER_BLOCK), 1)
-        idle_cores = rows.sparkSession.sparkContext.defaultParallelism / (n_samples * n_row_blocks)
-        n_tree_blocks = ceil(max(max(n_nodes.values()) / NODES_PER_BLOCK, idle_cores))
-        return n_samples, n_row_blocks, min(n_tree_blocks, max(one.n_trees for one in self.settings))
+        n_tree_blocks = min(ceil(max(n_nodes.values()) / NODES_PER_BLOCK), max(one.n_trees for one in self.settings))
+        cores_each = rows.sparkSession.sparkContext.defaultParallelism / (n_samples * n_tree_blocks)
+        return n_samples, ceil(max(rows.count() / n_samples / ROWS_PER_BLOCK, cores_each)), n_tree_blocks
 
     def _block_scorer(self, keep: Sequence[str]):
         """The task function: per row and setting, the sum of the leaf probabilities of the block's trees."""
         limits = [(one.n_trees, one.max_depth, one.min_split) for one in map(ForestSettings.canonical, self.settings)]
         served = list(shared_growths(self.settings).values())
-        n_numbers = len(self.encoding.numbers)
+        n_numbers = self.encoding.n_numbers
 
         def score_block(rows: pa.Table, trees: pa.Table) -> pa.Table:
             features, sums = as_matrix(rows["features"]), np.zeros((len(limits), len(rows)))

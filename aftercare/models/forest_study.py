@@ -50,9 +50,10 @@ def rebalance(rows: DataFrame, imbalance: Imbalance, predictors: Sequence[str] =
         case "nearmiss":
             rows = rows.join(resampling.near_miss(rows, "row_no", numbers, texts).where("kept"), "row_no", "left_semi")
         case "smote":
-            synthetic = resampling.smote(rows, "row_no", numbers, texts)
-            synthetic = synthetic.withColumns({name: resampling.nearer_category(name) for name in texts})
-            rows = union_all(part.select(*predictors, "y") for part in (rows, synthetic))
+            # Trees see numbers in bins anyway, and two tell how far a blend leans either way.
+            binned_gap = F.when(F.col("gap") < 0.5, 0.25).otherwise(0.75)
+            synthetic = resampling.smote(rows, "row_no", numbers, texts).withColumn("gap", binned_gap)
+            rows = resampling.with_synthetic_rows(rows, synthetic, texts)
         case _:
             raise ValueError(f"unknown imbalance mode {imbalance!r}")
     return materialise(rows.withColumn("n_copies", n_copies).select(*fitted_columns))

@@ -7,6 +7,7 @@ The trees follow the same rules as those of ``grow_by_rows``, which takes over b
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ MAX_ROWS = 2_000_000
 MAX_FEATURES = 1024
 TREES_PER_TASK = 50
 MAX_BINS = 128
-_ROWS_PER_BATCH = 1 << 16
+_MAX_TOTAL_BINS = (1 << 15) - 1
+_ROWS_PER_BATCH = 1 << 17
 # A tally is (distinct rows) * _ROW + (bootstrap draws), so that one histogram counts both.
 _ROW = 1 << 24
 
@@ -33,23 +35,23 @@ def grow(
     """One row per ``sample``, ``growth_no`` and ``tree_no``, from rows of ``features``, ``y`` and ``n_copies``."""
     n_tasks = -(-max(growth.n_trees for growth in growths) // TREES_PER_TASK)
     weights = {sample: [sizes.weights(g.positive_weight) for g in growths] for sample, sizes in samples.items()}
+    n_samples = max(samples) + 1
 
     def grow_share(key: tuple, table: pa.Table) -> pa.Table:
-        share, sample = divmod(key[0].as_py(), max(weights) + 1)
+        share, sample = divmod(key[0].as_py(), n_samples)
         data = _Binned(table.sort_by("row_order"), n_numbers)
-        per_batch = max(_ROWS_PER_BATCH // len(data.cells), 1)
+        own_trees = range(share * TREES_PER_TASK, (share + 1) * TREES_PER_TASK)
         grown = []
-        for growth_no, growth in enumerate(growths):
-            own_trees = range(growth.n_trees)[share * TREES_PER_TASK : (share + 1) * TREES_PER_TASK]
-            for start in range(0, len(own_trees), per_batch):
-                batch = own_trees[start : start + per_batch]
-                random = np.random.default_rng([seed, batch[0]])
-                names = {"sample": [sample] * len(batch), "growth_no": [growth_no] * len(batch), "tree_no": batch}
-                nodes = data.grow(len(batch), growth, np.array(weights[sample][growth_no]), random)
-                grown.append(pa.table({name: pa.array(values, pa.int32()) for name, values in names.items()} | nodes))
+        for batch in batched(own_trees, max(_ROWS_PER_BATCH // data.n_rows, 1)):
+            bags = data.bootstrap(len(batch), np.random.default_rng([seed, batch[0], 0]))
+            for growth_no, growth in enumerate(growths):
+                if batch[0] < growth.n_trees:
+                    nodes = data.grow(*bags, growth, weights[sample][growth_no], np.random.default_rng([seed, batch[0], 1]))
+                    names = {"sample": sample, "growth_no": growth_no, "tree_no": batch}
+                    trees = pa.table({name: np.full(len(batch), value, np.int32) for name, value in names.items()} | nodes)
+                    grown.append(trees[: growth.n_trees - batch[0]])
         return pa.concat_tables(grown)
 
-    n_samples = max(samples) + 1
     tasks = F.sequence("sample", F.lit(n_tasks * n_samples - 1), F.lit(n_samples))
     return (
         rows.withColumn("row_order", F.xxhash64("features", "y"))
@@ -68,31 +70,36 @@ class _Binned:
 
     def __init__(self, table: pa.Table, n_numbers: int) -> None:
         bins, cuts, features = [], [], []
+        max_bins = min(MAX_BINS, (_MAX_TOTAL_BINS - MAX_FEATURES) // max(n_numbers, 1))
         for column, values in enumerate(as_matrix(table["features"]).T):
             edges = np.unique(values)
             if column < n_numbers:
-                if len(edges) > MAX_BINS:
-                    edges = np.unique(np.quantile(values, np.linspace(0, 1, MAX_BINS), method="higher"))
+                if len(edges) > max_bins:
+                    edges = np.unique(np.quantile(values, np.linspace(0, 1, max_bins), method="higher"))
                 features.append((column, len(cuts), len(edges)))
             else:
                 features += [(column, len(cuts) + position, 1) for position in range(len(edges))]
             bins.append((len(cuts) + np.searchsorted(edges, values)).astype(np.uint16))
             cuts += edges.tolist()
         labels = np.asarray(table["y"]).astype(np.uint16)
-        self.cells = (2 * np.column_stack(bins) + labels[:, None]).repeat(np.asarray(table["n_copies"]), axis=0)
-        self.cuts = np.array(cuts)
+        self.cells = (2 * np.stack(bins) + labels).repeat(np.asarray(table["n_copies"]), axis=1)
+        self.n_rows, self.cuts = self.cells.shape[1], np.array(cuts)
         self.column, self.first_bin, self.n_bins = np.array(features).T
 
-    def grow(self, n_trees: int, settings: ForestSettings, weights: np.ndarray, random: np.random.Generator) -> dict:
-        """Grow trees on bootstrap samples, a level of all of them at a time."""
-        n_rows, n_columns = self.cells.shape
-        draws = np.stack([np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
-        node, row = np.nonzero(draws)
-        tally = draws[node, row] + float(_ROW)
-        tree, histograms, levels = np.arange(n_trees), self._histograms(n_trees, node, row, tally), []
+    def bootstrap(self, n_trees: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """Draw a sample per tree: the tree, number and tally of each drawn row, and the roots' histograms."""
+        picks = random.integers(self.n_rows, size=(n_trees, self.n_rows))
+        draws = np.stack([np.bincount(own, minlength=self.n_rows) for own in picks])
+        tree, row = np.divmod(np.flatnonzero(draws), self.n_rows)
+        tally = draws[tree, row] + float(_ROW)
+        return tree, row, tally, self._histograms(n_trees, tree, row, tally)
+
+    def grow(self, node, row, tally, histograms, settings: ForestSettings, weights, random) -> dict[str, pa.Array]:
+        """Grow a tree on each bootstrap sample, a level of all of them at a time."""
+        tree, levels = np.arange(len(histograms)), []
+        totals = histograms[:, : self.n_bins[self.column == 0].sum()].sum(axis=1).astype(np.int64)
         while len(tree):
-            totals = histograms[:, : self.n_bins[self.column == 0].sum()].sum(axis=1).astype(np.int64)
-            n_train, mass = (totals // _ROW).sum(axis=1), totals % _ROW * weights
+            n_train, mass = totals.sum(axis=1) // _ROW, totals % _ROW * weights
             column, cut = np.full(len(tree), LEAF), np.zeros(len(tree))
             levels.append((tree, column, cut, n_train, mass[:, 1] / mass.sum(axis=1)))
             unsettled = np.flatnonzero((n_train >= settings.min_split) & mass.all(axis=1))
@@ -100,29 +107,39 @@ class _Binned:
                 break
             split, feature, high, left = self._best_tests(unsettled, histograms, totals, settings, weights, random)
             column[split], cut[split] = self.column[feature], self.cuts[high]
-
-            going = np.flatnonzero((column != LEAF).take(node))
-            node, row, tally = (np.cumsum(column != LEAF) - 1).take(node.take(going)), row.take(going), tally.take(going)
-            own_bin = self.cells.take(row * n_columns + column[split].take(node)) >> 1
-            fails = (own_bin < self.first_bin[feature].take(node)) | (own_bin > high.take(node))
-
-            # Only the smaller child is counted; the other is what remains of the parent.
-            smaller = 2 * left.sum(axis=1) > totals[split].sum(axis=1)
-            few = np.flatnonzero(fails == smaller.take(node))
-            counted, parents = self._histograms(len(split), node[few], row[few], tally[few]), histograms[split]
-            histograms = np.empty((2 * len(split), *counted.shape[1:]))
-            histograms[2 * np.arange(len(split)) + smaller] = counted
-            histograms[2 * np.arange(len(split)) + ~smaller] = np.subtract(parents, counted, out=parents)
-            tree, node = tree[split].repeat(2), 2 * node + fails
+            tree, totals = tree[split].repeat(2), np.stack([left, totals[split] - left], axis=1).reshape(-1, 2)
+            if len(levels) < settings.max_depth:
+                node = self._descend(node, row, len(column), split, feature, high)
+                histograms = self._child_histograms(histograms[split], totals, node, row, tally)
         tree, *values = map(np.concatenate, zip(*levels))
         order = np.argsort(tree, kind="stable")
         return node_arrays(np.cumsum(np.bincount(tree)), *(array[order] for array in values))
 
+    def _descend(self, node, row, n_nodes: int, split, feature, high) -> np.ndarray:
+        """Each row's node on the next level. Rows that have reached a leaf get the number after the last."""
+        start, child = np.zeros(n_nodes + 1, np.intp), np.full(n_nodes + 1, 2 * len(split))
+        low, span = np.zeros(n_nodes + 1, np.uint16), np.full(n_nodes + 1, 0xFFFF, np.uint16)
+        start[split], child[split] = self.column[feature] * self.n_rows, 2 * np.arange(len(split))
+        low[split], span[split] = 2 * self.first_bin[feature], 2 * (high - self.first_bin[feature]) + 1
+        # A cell below the range wraps around, so one comparison tests both of its ends.
+        return child.take(node) + (self.cells.take(start.take(node) + row) - low.take(node) > span.take(node))
+
+    def _child_histograms(self, parents, totals, node, row, tally) -> np.ndarray:
+        """Only the smaller child of each parent is counted; the other is what remains."""
+        sizes = totals.sum(axis=1)
+        smaller = 2 * np.arange(len(parents)) + (sizes[0::2] > sizes[1::2])
+        few = np.flatnonzero(np.bincount(smaller, minlength=len(sizes) + 1).astype(bool).take(node))
+        children = np.empty((len(sizes), *parents.shape[1:]))
+        children[smaller] = counted = self._histograms(len(parents), node[few] >> 1, row[few], tally[few])
+        children[smaller ^ 1] = np.subtract(parents, counted, out=parents)
+        return children
+
     def _histograms(self, n_nodes: int, node: np.ndarray, row: np.ndarray, tally: np.ndarray) -> np.ndarray:
         """The tallies by node, bin and label."""
-        shape = n_nodes, len(self.cuts), 2
-        cells = self.cells.take(row, axis=0) + (node * 2 * len(self.cuts))[:, None]
-        return np.bincount(cells.ravel(), tally.repeat(cells.shape[1]), np.prod(shape)).reshape(shape)
+        histograms, first_cell = np.zeros((n_nodes, len(self.cuts), 2)), node * (2 * len(self.cuts))
+        for cells in self.cells:
+            np.add.at(histograms.ravel(), first_cell + cells.take(row), tally)
+        return histograms
 
     def _best_tests(self, nodes, histograms, totals, settings, weights, random) -> tuple[np.ndarray, ...]:
         """The nodes with an allowed test among their drawn features, and the best one's feature, bin and tally."""

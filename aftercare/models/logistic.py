@@ -26,7 +26,7 @@ from aftercare.sources.storage import materialise
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 1_000_000
 MAX_ITERATIONS = 2000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-11
 _KEPT = ("encounter_id", "y", "n_copies")
 
 
@@ -57,7 +57,7 @@ class LogisticTrainer:
     def __init__(
         self, rows: DataFrame, numbers: Sequence[str] = COUNTS, texts: Sequence[str] = CATEGORY_PREDICTORS
     ) -> None:
-        self._sizes = ClassSizes.of(rows)
+        self._numbers, self._texts, self._sizes = numbers, texts, ClassSizes.of(rows)
         if not self._sizes.total:
             raise DataCheckError("there are no rows to fit a logistic model on")
         self.preparation = _preparation(scaling_expressions(learn_scaling(rows, numbers)), texts).fit(rows)
@@ -114,6 +114,16 @@ class LogisticTrainer:
         each_model = F.posexplode(probabilities("slots", "values")).alias("setting_no", "p")
         return materialise(_sparse_rows(self.preparation.transform(rows)).select(*_KEPT, each_model))
 
+    def terms(self, coefficients: np.ndarray) -> dict[str, Column]:
+        """What each predictor adds to the log odds of a row that has been through ``preparation``."""
+        terms = {name: F.col(f"{name}_scaled") * float(coefficients[at]) for at, name in enumerate(self._numbers)}
+        start = len(self._numbers)
+        for name, labels in zip(self._texts, self.preparation.stages[1].labelsArray, strict=True):
+            own = F.lit(coefficients[start : start + len(labels)])
+            terms[name] = F.zeroifnull(F.get(own, F.col(f"{name}_code").cast("int")))
+            start += len(labels)
+        return terms
+
 
 def _n_features(design: DataFrame) -> int:
     return design.schema["features"].metadata["ml_attr"]["num_attrs"]

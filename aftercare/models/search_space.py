@@ -55,7 +55,7 @@ LOGGED_NAMES = {
 SEARCH_START = ForestSettings(positive_weight=5, n_trees=400, max_depth=18, min_leaf=10, min_split=10)
 
 
-def coordinate_sweeps(start: ForestSettings = SEARCH_START) -> dict[str, list[ForestSettings]]:
+def coordinate_sweeps(start: ForestSettings) -> dict[str, list[ForestSettings]]:
     """Per setting, the configurations that vary it alone, so that its effect stands apart."""
     return {name: [replace(start, **{name: value}) for value in values] for name, values in SEARCH_GRID.items()}
 

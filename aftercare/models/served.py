@@ -55,8 +55,8 @@ class ServedForest:
         version, threshold = nodes["model_version"].iloc[0], float(nodes["threshold"].iloc[0])
         return cls(Trees(table, len(FORM_NUMBERS)), Encoding(FORM_NUMBERS, categories), version, threshold)
 
-    def probability(self) -> Column:
-        """The mean of the leaves that a row's model columns lead to."""
+    def probability(self, forms: DataFrame) -> Column:
+        """The mean of the leaves that each form's model columns lead to."""
         trees = self.trees
 
         @F.arrow_udf("double")
@@ -66,11 +66,11 @@ class ServedForest:
                 sums[run] += trees.p.take(leaves)
             return pa.array(sums / len(trees.roots))
 
-        return forest_probability(self.encoding.features("double"))
+        return forest_probability(self.encoding.features(forms, "double"))
 
     def score(self, forms: DataFrame) -> DataFrame:
         """Add ``p``, ``risk_level``, ``threshold`` and ``model_version`` to valid forms."""
-        return forms.withColumn("p", self.probability()).withColumns(
+        return forms.withColumn("p", self.probability(forms)).withColumns(
             {
                 "risk_level": risk_level("p", high_from=self.threshold),
                 "threshold": F.lit(self.threshold),
@@ -88,6 +88,6 @@ class ServedForest:
 
         factors = F.arrays_zip(
             F.lit(self.encoding.columns).alias("feature"),
-            contributions(self.encoding.features("double")).alias("contribution"),
+            contributions(self.encoding.features(forms, "double")).alias("contribution"),
         )
         return forms.withColumns({"factors": factors, "base_value": F.lit(expected_value(trees))})

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 LEAF = -1
 NODE_ARRAYS = "column array<smallint>, cut array<float>, n_train array<bigint>, p array<float>"
+_ROWS_PER_TILE = 1 << 12
 _WALKS_PER_TILE = 1 << 14
 _STEPS_PER_SWEEP = 4
 
@@ -70,8 +71,8 @@ class Trees:
 
     def leaves(self, features: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
         """For each tree and run of rows: the tree's position, the run, and the leaf that each row reaches."""
-        for start in range(0, len(features), _WALKS_PER_TILE):
-            rows = slice(start, start + _WALKS_PER_TILE)
+        for start in range(0, len(features), _ROWS_PER_TILE):
+            rows = slice(start, start + _ROWS_PER_TILE)
             block = features[rows]
             n_trees = _WALKS_PER_TILE // len(block)
             for first in range(0, len(self.roots), n_trees):

@@ -1,6 +1,6 @@
 """Repeated rows as one row with a count, ``n_copies``, so that no group of copies can crowd a task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftercare.operators.ordering import running_totals
@@ -13,6 +13,15 @@ def copies_of(rows: DataFrame) -> Column:
     return F.col("n_copies") if "n_copies" in rows.columns else F.lit(1).cast("bigint")
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows that share a key, all of which are alike. Cheaper than ``distinct`` on wide rows.
+
+    Spark applies the limit before the shuffle as well, so a key with many copies stays harmless.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
+
+
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of times it occurs."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
@@ -26,7 +35,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     # A stated number of partitions keeps Spark from merging chunks that are small only until exploded.
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(n_partitions, *chunks.columns)
+        chunks.repartition(n_partitions)
         .withColumn("copy_no", F.explode(F.sequence(start, F.least(start + COPIES_PER_CHUNK, n_copies) - 1)))
         .drop("_start", "n_copies")
     )

@@ -143,14 +143,13 @@ def smote(rows: DataFrame, key: str, numbers: Sequence[str], texts: Sequence[str
     )
 
 
-def blended_indicators(text: str) -> Column:
-    """A synthetic row's indicators for one text column, as a map from category to weight."""
-    base, neighbour, gap = F.col(text)["base"], F.col(text)["neighbour"], F.col("gap")
-    return F.when(base == neighbour, F.create_map(base, F.lit(1.0))).otherwise(
-        F.create_map(base, 1 - gap, neighbour, gap)
-    )
+def with_synthetic_rows(rows: DataFrame, synthetic: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Original and synthetic rows together, each text as a map from its categories to their indicators."""
 
+    def blend(text: str) -> Column:
+        base, neighbour, gap = F.col(text)["base"], F.col(text)["neighbour"], F.col("gap")
+        between = F.create_map(base, 1 - gap, neighbour, gap)
+        return F.when(base == neighbour, F.create_map(base, F.lit(1.0))).otherwise(between)
 
-def nearer_category(text: str) -> Column:
-    """The category whose blended indicator is the larger, for models that need a single value."""
-    return F.when(F.col("gap") < 0.5, F.col(text)["base"]).otherwise(F.col(text)["neighbour"])
+    original = rows.withColumns({name: F.create_map(name, F.lit(1.0)) for name in texts})
+    return original.unionByName(synthetic.withColumns({name: blend(name) for name in texts}), allowMissingColumns=True)

@@ -12,6 +12,7 @@ from aftercare.operators.ordering import latest, ranked, running_totals
 from aftercare.schema import HISTORIC_BASE_RATE
 
 DEFAULT_CAPACITY = 20
+TOP_FACTORS = 5
 UNIT_DAY = ("unit_id", "discharge_date")
 LISTED_COLUMNS = ("encounter_id", "submission_id", *UNIT_DAY, "servicio_alta", "p", "risk_level")
 
@@ -76,6 +77,13 @@ def outcome_audit(lists: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def weightiest_factors(explained: DataFrame, keep: Sequence[str], n_factors: int = TOP_FACTORS) -> DataFrame:
+    """From each row's list of ``factors``, those that move its risk most, up or down, with their ``place``."""
+    by_weight = F.transform("factors", lambda factor: F.struct(-F.abs(factor.contribution), factor.alias("factor")))
+    top = explained.select(*keep, F.posexplode(F.slice(F.sort_array(by_weight), 1, n_factors)))
+    return top.select(*keep, (F.col("pos") + 1).alias("place"), "col.factor.*")
+
+
 def rank_by_risk(scores: DataFrame, groups: Sequence[str], base_rate: float = HISTORIC_BASE_RATE) -> DataFrame:
     """Every encounter at its highest score, in order, with its band and the share of all risk so far."""
     highest = scores.where(F.col("p").between(0, 1)).groupBy(*groups, "encounter_id").agg(F.max("p").alias("p"))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from aftercare.models.package import anchor_score, current_release, load_served_forest
 from aftercare.models.served import ServedForest
 from aftercare.operators.forms import FORM_FIELDS, valid_forms, validate_forms
+from aftercare.operators.worklists import weightiest_factors
 from aftercare.schema import FORM_PREDICTORS
 from aftercare.sources.storage import Output, materialise
 from aftercare.sources.tables import read_submissions
 
 logger = logging.getLogger(__name__)
 
-TOP_FACTORS = 5
 # The visits of the year before with which the guard scores every form.
 GUARD_HISTORIES = {
     "p_without": {"number_inpatient": 0, "number_emergency": 0},
@@ -50,11 +50,8 @@ def risk_factor_contributions(
     model = load_served_forest(spark, data_dir, package_dir)
     explained = model.explain(valid_forms(read_submissions(spark, data_dir)))
     explained = materialise(explained.select("submission_id", "factors", "base_value"))
-
-    by_weight = F.transform("factors", lambda factor: F.struct(-F.abs(factor.contribution), factor.alias("factor")))
-    top = explained.select("submission_id", F.posexplode(F.slice(F.sort_array(by_weight), 1, TOP_FACTORS)))
     output = Output.at(spark, output_dir, "risk_factor_contributions")
-    output.table("top_risk_factors", top.select("submission_id", (F.col("pos") + 1).alias("place"), "col.factor.*"))
+    output.table("top_risk_factors", weightiest_factors(explained, ["submission_id"]))
     return explained.select("submission_id", F.inline("factors"), "base_value")
 
 
@@ -71,7 +68,7 @@ def served_model_guard(
     forms = valid_forms(read_submissions(spark, data_dir))
     for name, history in GUARD_HISTORIES.items():
         forms = forms.withColumns({column: F.lit(visits) for column, visits in history.items()})
-        forms = forms.withColumn(name, model.probability())
+        forms = forms.withColumn(name, model.probability(forms))
     gain = F.col("p_with") - F.col("p_without")
     return forms.groupBy("age").agg(
         F.count("*").alias("n_forms"),

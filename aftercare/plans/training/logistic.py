@@ -18,7 +18,8 @@ from aftercare.models.logistic_study import EVEN_ODDS, LogisticStudy, distinct_l
 from aftercare.models.selection import best_of, mark_selected
 from aftercare.operators.evaluation import lift_table
 from aftercare.operators.splitting import part_summary
-from aftercare.sources.storage import Output, is_complete
+from aftercare.operators.worklists import TOP_FACTORS, weightiest_factors
+from aftercare.sources.storage import Output, is_complete, materialise
 from aftercare.sources.tables import read_encounters, require_columns, small_table, spread
 
 C_TABLE = "logistic_c_values"
@@ -112,6 +113,26 @@ def logistic_fit_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     return pipeline.transform(rows).select("encounter_id", "y", positive_probability())
 
 
+def logistic_risk_factors(spark: SparkSession, data_dir: str, n_factors: int = TOP_FACTORS) -> DataFrame:
+    """Name the predictors that move each encounter's risk most under the final model.
+
+    A ``contribution`` is the predictor's term in the log odds less its mean over the cohort, so all
+    32 of them add up to the distance of ``log_odds`` from the cohort's mean.
+    """
+    rows = distinct_logistic_rows(spread(read_encounters(spark, data_dir)))
+    trainer = LogisticTrainer(rows)
+    [coefficients] = trainer.fit_grid([grids.FINAL])
+    terms = trainer.terms(coefficients)
+    by_term = trainer.preparation.transform(rows).withColumns(terms)
+    by_term = materialise(by_term.select("encounter_id", "n_copies", *terms))
+    means = by_term.agg(*[F.sum(F.col(name) * F.col("n_copies")) / F.sum("n_copies") for name in terms]).first()
+
+    centred = F.array(*[F.col(name) - mean for name, mean in zip(terms, means, strict=True)])
+    factors = F.arrays_zip(F.lit(list(terms)).alias("feature"), centred.alias("contribution"))
+    explained = by_term.withColumns({"log_odds": sum(map(F.col, terms), float(coefficients[-1])), "factors": factors})
+    return weightiest_factors(explained, ["encounter_id", "log_odds"], n_factors)
+
+
 def _prepare(spark: SparkSession, data_dir: str) -> LogisticStudy:
     return LogisticStudy.prepare(spread(read_encounters(spark, data_dir)))
 

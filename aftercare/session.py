@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets longer methods, and a stage over all 50 encounter columns generates them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for each column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No form is ever dropped for being late, so stream state has to outgrow the heap.

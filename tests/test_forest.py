@@ -89,7 +89,7 @@ def test_a_forest_ignores_row_order_and_survives_saving(spark, stays, tmp_path):
 
 
 def test_the_search_space():
-    swept = {one for sweep in coordinate_sweeps().values() for one in sweep}
+    swept = {one for sweep in coordinate_sweeps(SEARCH_START).values() for one in sweep}
     assert (len(swept), len(shared_growths(list(swept)))) == (23, 10)
     assert len(refinements(SEARCH_START)) == 3**5 * 2
     assert {one.n_trees for one in refinements(replace(SEARCH_START, n_trees=7))} == {7}

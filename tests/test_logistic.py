@@ -26,17 +26,30 @@ def newton_probabilities(x, y, weights, c):
     return p
 
 
-def test_the_final_fit_reaches_the_minimum_and_survives_saving(spark, odd_dir, tmp_path):
-    found = logistic.logistic_fit_scores(spark, odd_dir, str(tmp_path)).toPandas().set_index("encounter_id").p
-    matrix = pd.DataFrame(expected_rows("logistic_feature_matrix", odd_dir))
+def final_probabilities(data_dir):
+    matrix = pd.DataFrame(expected_rows("logistic_feature_matrix", data_dir))
     counts = matrix[list(COUNTS)].fillna(matrix[list(COUNTS)].median())
     x = np.hstack([(counts - counts.mean()) / counts.std(ddof=0), pd.get_dummies(matrix[list(CATEGORY_PREDICTORS)])])
     y = matrix.y.to_numpy()
-    assert found[matrix.encounter_id].tolist() == pytest.approx(newton_probabilities(x, y, 1 + 4 * y, 0.5), rel=1e-3)
+    return dict(zip(matrix.encounter_id, newton_probabilities(x, y, 1 + 4 * y, 0.5)))
+
+
+def test_the_final_fit_reaches_the_minimum_and_survives_saving(spark, odd_dir, tmp_path):
+    found = dict(logistic.logistic_fit_scores(spark, odd_dir, str(tmp_path)).drop("y").collect())
+    assert found == pytest.approx(final_probabilities(odd_dir), rel=1e-3)
 
     saved = PipelineModel.load(str(tmp_path / "logistic_model/000001"))
     again = saved.transform(logistic_feature_matrix(spark, odd_dir)).select("encounter_id", positive_probability())
-    assert dict(again.collect()) == pytest.approx(found.to_dict())
+    assert dict(again.collect()) == pytest.approx(found)
+
+
+def test_risk_factors_add_up_to_the_final_model(spark):
+    factors = logistic.logistic_risk_factors(spark, SMALL, n_factors=32).toPandas().sort_values("place")
+    by_encounter = factors.groupby("encounter_id")
+    log_odds = by_encounter.log_odds.first()
+    assert np.ptp(log_odds - by_encounter.contribution.sum()) < 1e-9
+    assert by_encounter.contribution.agg(lambda own: own.abs().is_monotonic_decreasing).all()
+    assert (1 / (1 + np.exp(-log_odds))).to_dict() == pytest.approx(final_probabilities(SMALL), rel=0.02)
 
 
 @pytest.mark.parametrize(("outcome", "p"), [("<30", 1.0), ("NO", 0.0)])
