@@ -45,14 +45,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result", help="new folder to write the returned table to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
-            default = None if parameter.default is None else "default: %(default)s"
-            command.add_argument(flag, default=parameter.default, help=default, **_option_settings(parameter.annotation))
+            shown = None if parameter.default is None else "default: %(default)s"
+            command.add_argument(flag, default=parameter.default, help=shown, **_option_settings(parameter.annotation))
     return parser
 
 

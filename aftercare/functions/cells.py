@@ -35,7 +35,7 @@ def decimal_number(cell: Column | str) -> Column:
 
 def is_one_of(cell: Column | str, values: Iterable[str]) -> Column:
     """Membership that is false rather than null for a null cell, so that its negation keeps the row."""
-    return F.coalesce(as_column(cell).isin(*values), F.lit(False))
+    return F.isnotnull(cell) & as_column(cell).isin(*values)
 
 
 def is_missing(cell: Column | str) -> Column:
@@ -78,6 +78,11 @@ def text_array(values: Iterable[str | None]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def computed_once(costly: Column) -> Column:
+    """The value by way of a generator, which Spark does not inline into every later filter that uses it."""
+    return F.explode_outer(F.array(costly))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null when ``whole`` is zero."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

@@ -24,7 +24,7 @@ from aftercare.functions.cells import text_array
 from aftercare.models import grow_by_rows, grow_by_trees
 from aftercare.models.search_space import ForestSettings
 from aftercare.models.trees import Trees
-from aftercare.operators.blocks import as_lists, as_matrix
+from aftercare.operators.blocks import as_lists, as_matrix, cogroup_by_task, every_block, own_block
 from aftercare.operators.copies import copies_of
 from aftercare.operators.encoding import model_categories
 from aftercare.operators.evaluation import score_counts
@@ -162,19 +162,18 @@ class Forests:
         rows = rows.select(*keep, features, _sample_of(rows).alias("_sample"))
         n_samples, n_row_blocks, n_tree_blocks = self._block_counts(rows)
 
-        def in_tasks(side: DataFrame, sample: str, row_block: Column, tree_block: Column):
+        def in_tasks(side: DataFrame, sample: str, row_block: Column, tree_block: Column) -> DataFrame:
             task = (F.col(sample) * n_row_blocks + F.col("_across")) * n_tree_blocks + F.col("_down")
             placed = side.withColumn("_across", row_block).withColumn("_down", tree_block)
-            numbered = placed.select(*side.columns, task.cast("int").alias("_task")).drop(sample)
-            return numbered.repartitionById(n_samples * n_row_blocks * n_tree_blocks, "_task").groupBy("_task")
+            return placed.select(*side.columns, task.alias("task"))
 
-        def every(n_blocks: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-        row_blocks = in_tasks(rows, "_sample", F.pmod(F.xxhash64(*keep), F.lit(n_row_blocks)), every(n_tree_blocks))
-        tree_blocks = in_tasks(self.trees, "sample", every(n_row_blocks), F.col("tree_no") % n_tree_blocks)
+        blocks = cogroup_by_task(
+            in_tasks(rows, "_sample", own_block(F.xxhash64(*keep), n_row_blocks), every_block(n_tree_blocks)),
+            in_tasks(self.trees, "sample", every_block(n_row_blocks), own_block(F.col("tree_no"), n_tree_blocks)),
+            n_samples * n_row_blocks * n_tree_blocks,
+        )
         schema = StructType(list(rows.select(*keep).schema)).add("sums", ArrayType(DoubleType()))
-        parts = row_blocks.cogroup(tree_blocks).applyInArrow(self._block_scorer(keep), schema)
+        parts = blocks.applyInArrow(self._block_scorer(keep), schema)
 
         n_trees = F.get(F.lit([one.n_trees for one in self.settings]), F.col("setting_no"))
         return (

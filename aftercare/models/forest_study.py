@@ -92,15 +92,17 @@ class ForestStudy:
         """The rows of the given splits."""
         return self.rows.where(F.col("split").isin(*splits))
 
-    def fit(self, rows: DataFrame, settings: Sequence[ForestSettings], predictors: Sequence[str] = PREDICTORS) -> Forests:
+    def fit(
+        self, rows: DataFrame, settings: Sequence[ForestSettings], predictors: Sequence[str] = PREDICTORS
+    ) -> Forests:
         """Fit a forest for each of the settings."""
         return Forests.fit(rows, predictors, settings, self.trainer)
 
     def test_records(self, forests: Forests) -> list[dict]:
         """The evaluation record of each forest on the test rows, in the order of their settings."""
         scores = materialise(forests.score(self.part("test"), SCORED_COLUMNS))
-        records = evaluate(scores, ["setting_no"], [DECISION_THRESHOLD])
-        return [record.asDict() for record in records.orderBy("setting_no").drop("setting_no").take(len(forests.settings))]
+        records = evaluate(scores, ["setting_no"], [DECISION_THRESHOLD]).orderBy("setting_no").drop("setting_no")
+        return [record.asDict() for record in records.take(len(forests.settings))]
 
     def out_of_fold_scores(self, settings: Sequence[ForestSettings], imbalance: Imbalance = "peso") -> DataFrame:
         """Each training row's ``p`` per ``setting_no``, from forests fitted on the other folds.

@@ -45,11 +45,13 @@ def grow(
         for batch in batched(own_trees, max(_ROWS_PER_BATCH // data.n_rows, 1)):
             bags = data.bootstrap(len(batch), np.random.default_rng([seed, batch[0], 0]))
             for growth_no, growth in enumerate(growths):
-                if batch[0] < growth.n_trees:
-                    nodes = data.grow(*bags, growth, weights[sample][growth_no], np.random.default_rng([seed, batch[0], 1]))
-                    names = {"sample": sample, "growth_no": growth_no, "tree_no": batch}
-                    trees = pa.table({name: np.full(len(batch), value, np.int32) for name, value in names.items()} | nodes)
-                    grown.append(trees[: growth.n_trees - batch[0]])
+                if batch[0] >= growth.n_trees:
+                    continue
+                random = np.random.default_rng([seed, batch[0], 1])
+                nodes = data.grow(*bags, growth, weights[sample][growth_no], random)
+                names = {"sample": sample, "growth_no": growth_no, "tree_no": batch}
+                names = {name: np.full(len(batch), value, np.int32) for name, value in names.items()}
+                grown.append(pa.table(names | nodes)[: growth.n_trees - batch[0]])
         return pa.concat_tables(grown)
 
     tasks = F.sequence("sample", F.lit(n_tasks * n_samples - 1), F.lit(n_samples))

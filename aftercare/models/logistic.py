@@ -98,7 +98,8 @@ class LogisticTrainer:
             l1, l2 = np.array([(one.l1_ratio / one.c, (1 - one.l1_ratio) / one.c) for one in distinct]).T
             fitted = shared_passes.fit_together(materialise(_sparse_rows(self._design)), width, weights, l1, l2).T
         else:
-            models = [fit.stages[-1] for fit in map_concurrently(self._design.sparkSession, self.fit_pipeline, distinct)]
+            pipelines = map_concurrently(self._design.sparkSession, self.fit_pipeline, distinct)
+            models = [pipeline.stages[-1] for pipeline in pipelines]
             fitted = [np.append(model.coefficients.toArray(), model.intercept) for model in models]
         return [fitted[distinct.index(one)] for one in settings]
 

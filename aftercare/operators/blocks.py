@@ -1,11 +1,10 @@
 """Handing bounded blocks of rows to NumPy inside Spark tasks."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import functions as F
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -18,10 +17,25 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def cogroup_evenly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
-    """Cogroup blocks whose cost lies in computing, not in bytes, so Spark must not merge their tasks."""
-    spark = left.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    # Naming the columns anew tells the two sides apart when they stem from the same table.
-    left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
-    return left.cogroup(right)
+def own_block(key: Column, n_blocks: Column | int) -> Column:
+    """The one block, of ``n_blocks``, that a row with this integer key belongs to."""
+    return F.pmod(key, F.lit(n_blocks))
+
+
+def every_block(n_blocks: Column | int) -> Column:
+    """A copy of the row for each of the other side's blocks."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks) - 1))
+
+
+def cogroup_by_task(left: DataFrame, right: DataFrame, n_tasks: int) -> PandasCogroupedOps:
+    """Bring the rows with the same ``task`` number together, each number in a Spark task of its own.
+
+    The cost of a block lies in computing, not in bytes, so Spark must not merge them by size.
+    """
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Naming the columns anew tells the two sides apart when they stem from the same table.
+        renamed = side.withColumn("task", F.col("task").cast("int")).toDF(*side.columns)
+        return renamed.repartitionById(max(n_tasks, 1), "task").groupBy("task")
+
+    return grouped(left).cogroup(grouped(right))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aftercare.operators.ordering import running_totals
 
 COPIES_PER_CHUNK = 10_000
+COPIES_PER_TASK = 1_000_000
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -32,8 +33,9 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     n_copies, start = F.col("n_copies"), F.col("_start")
     starts = F.sequence(F.lit(0), n_copies - 1, F.lit(COPIES_PER_CHUNK))
     chunks = rows.where(n_copies > 0).withColumn("_start", F.explode(starts))
-    # A stated number of partitions keeps Spark from merging chunks that are small only until exploded.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark would size the partitions by the chunks, which are small only until they are exploded.
+    n_rows = rows.agg(F.zeroifnull(F.sum(n_copies))).first()[0]
+    n_partitions = max(n_rows // COPIES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     return (
         chunks.repartition(n_partitions)
         .withColumn("copy_no", F.explode(F.sequence(start, F.least(start + COPIES_PER_CHUNK, n_copies) - 1)))

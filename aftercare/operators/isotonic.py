@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.cells import ratio
 from aftercare.operators.joins import lookup
-from aftercare.operators.ordering import SLICE, range_slices, running_totals
+from aftercare.operators.ordering import SLICE, range_slices, running_totals, slice_count
 
 RANGES_PER_MERGE = 64
 
@@ -21,10 +21,11 @@ RANGES_PER_MERGE = 64
 def fit_steps(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The best non-decreasing map, from counts per distinct ``p``: ``calibrated_p`` holds from ``from_p`` on."""
     steps = range_slices(counts, groups, ["p"])
-    n_ranges = steps.rdd.getNumPartitions()
+    n_ranges = slice_count(steps)
     while True:
-        steps = steps.groupBy(*groups, SLICE).applyInArrow(_pool_violators, steps.schema)
-        if n_ranges <= 1:
+        ranges = steps.repartitionById(n_ranges, SLICE).groupBy(*groups, SLICE)
+        steps = ranges.applyInArrow(_pool_violators, steps.schema)
+        if n_ranges == 1:
             break
         steps = steps.withColumn(SLICE, F.floor(F.col(SLICE) / RANGES_PER_MERGE).cast("int"))
         n_ranges = -(-n_ranges // RANGES_PER_MERGE)

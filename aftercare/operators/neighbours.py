@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftercare.operators.blocks import as_matrix, cogroup_evenly
+from aftercare.functions.randomness import uniform
+from aftercare.operators.blocks import as_matrix, cogroup_by_task, every_block, own_block
 from aftercare.sources.storage import materialise
 
 MISMATCH_COST = 2.0
@@ -109,9 +110,10 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, n_numbers: int, k
 
 def _cell_finder(targets: DataFrame, n_numbers: int):
     """Cut cells around a bounded sample of the targets; returns the UDF that lists cells within reach."""
-    n_cells = min(max(targets.count() // TARGETS_PER_CELL, 1), MAX_CELLS)
+    n_targets = max(targets.count(), 1)
+    n_cells = min(max(n_targets // TARGETS_PER_CELL, 1), MAX_CELLS)
     depth = (n_cells - 1).bit_length()
-    sample = targets.orderBy(F.xxhash64("id")).limit(SAMPLE_PER_CELL << depth).select("vector").toArrow()
+    sample = targets.where(uniform("id", "cells") < (SAMPLE_PER_CELL << depth) / n_targets).toArrow()
     cells = Cells.around(as_matrix(sample["vector"]), n_numbers, depth)
 
     @F.arrow_udf("array<int>")
@@ -134,28 +136,26 @@ def _search(visits: DataFrame, targets: DataFrame, n_numbers: int, k: int) -> Da
     def block_counts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    def own_block(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(blocks))
-
-    def every_block(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
     # One row per cell, and there are at most MAX_CELLS.
-    layout = block_counts(visits, QUERIES_PER_BLOCK, "query_blocks").join(
-        block_counts(targets, TARGETS_PER_BLOCK, "target_blocks"), "cell"
-    )
-    layout = F.broadcast(materialise(layout))
-    visits = visits.join(layout, "cell").select(
-        *visits.columns, own_block("query_blocks").alias("across"), every_block("target_blocks").alias("down")
-    )
-    targets = targets.join(layout, "cell").select(
-        *targets.columns, every_block("query_blocks").alias("across"), own_block("target_blocks").alias("down")
+    layout = block_counts(visits, QUERIES_PER_BLOCK, "n_across").join(
+        block_counts(targets, TARGETS_PER_BLOCK, "n_down"), "cell"
     )
+    n_across, n_down, shuffled = F.col("n_across"), F.col("n_down"), F.xxhash64("id")
+    layout = materialise(layout.withColumn("tasks_so_far", F.sum(n_across * n_down).over(Window.orderBy("cell"))))
+
+    def in_tasks(points: DataFrame, across: Column, down: Column) -> DataFrame:
+        placed = points.join(F.broadcast(layout), "cell").withColumn("across", across).withColumn("down", down)
+        task = F.col("tasks_so_far") - 1 - F.col("across") * n_down - F.col("down")
+        return placed.select(*points.columns, task.alias("task"))
 
     def search_block(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _nearest_in_block(queries, candidates.sort_by("id"), n_numbers, k)
 
-    blocks = cogroup_evenly(visits, targets, ["cell", "across", "down"])
+    blocks = cogroup_by_task(
+        in_tasks(visits, own_block(shuffled, n_across), every_block(n_down)),
+        in_tasks(targets, every_block(n_across), own_block(shuffled, n_down)),
+        layout.agg(F.zeroifnull(F.max("tasks_so_far"))).first()[0],
+    )
     return blocks.applyInArrow(search_block, "id bigint, neighbour_id bigint, squared_distance double")
 
 

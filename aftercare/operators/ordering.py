@@ -25,6 +25,11 @@ def range_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
+def slice_count(sliced: DataFrame) -> int:
+    """How many tasks give each slice one of its own, where hashing their numbers would let some pile up."""
+    return max(sliced.rdd.getNumPartitions(), 1)
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
@@ -43,7 +48,8 @@ def running_totals(
         sums[name] = F.zeroifnull(f"_shift.{name}") + F.sum(amount).over(so_far)
         sums[f"{name}_total"] = F.coalesce(f"_shift.{name}_total", F.sum(amount).over(whole_slice))
     return (
-        sliced.withColumn("_part", F.struct(SLICE, *groups))
+        sliced.repartitionById(slice_count(sliced), SLICE)
+        .withColumn("_part", F.struct(SLICE, *groups))
         .join(F.broadcast(shifts), "_part", "left")
         .withColumns(sums)
         .drop(SLICE, "_part", "_shift")

@@ -21,6 +21,7 @@ TEST_PERCENT = 20
 VALIDATION_PERCENT = 20
 N_FOLDS = 5
 HEAVY_PATIENTS = 1000
+_NOTICEABLE_SHARE = 0.003
 _GOLDEN_STEP = (5**0.5 - 1) / 2
 
 
@@ -60,17 +61,20 @@ def stratified_row_split(rows: DataFrame, seed: int = SEED) -> Column:
 def stratified_folds(patients: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add a ``fold`` to each patient's totals, so that folds share both classes' rows evenly.
 
-    A fixed number of the heaviest patients is placed one by one. Each other patient holds at most
-    0.2% of a class, and those are dealt out in the proportions that fill up what the folds still lack.
+    Patients who hold at least 0.2% of a class, of whom there are at most 1,000, are placed one by
+    one, as are all if there are no more than that. The others are dealt out in the proportions that
+    fill up what the folds still lack.
     """
     patients = patients.withColumn("n_negative", F.col("n_rows") - F.col("n_positive"))
     classes = ("n_positive", "n_negative")
-    totals = np.maximum([total or 0 for total in patients.agg(*map(F.sum, classes)).first()], 1)
-    positive, negative = (F.col(name) / int(total) for name, total in zip(classes, totals))
-    shuffled = ticket("patient_nbr", "fold", seed)
-
-    heavy = patients.orderBy(F.greatest(positive, negative).desc(), shuffled).take(HEAVY_PATIENTS)
-    heavy_folds, loads = _place_heavy([np.array([row.n_positive, row.n_negative]) / totals for row in heavy], n_folds)
+    n_patients, *totals = patients.agg(F.count("*"), *[F.greatest(F.sum(name), F.lit(1)) for name in classes]).first()
+    positive, negative = (F.col(name) / total for name, total in zip(classes, totals))
+    weight, shuffled = F.greatest(positive, negative), ticket("patient_nbr", "fold", seed)
+
+    heavy_from = 2 / HEAVY_PATIENTS if n_patients > HEAVY_PATIENTS else 0
+    heavy = patients.where(weight >= heavy_from).orderBy(weight.desc(), shuffled).take(HEAVY_PATIENTS)
+    heavy_sizes = np.reshape([(row.n_positive, row.n_negative) for row in heavy], (-1, 2))
+    heavy_folds, loads = _place_heavy(heavy_sizes / totals, n_folds)
     placed = small_table(
         patients.sparkSession,
         [(row.patient_nbr, row.n_rows, row.n_positive, fold) for row, fold in zip(heavy, heavy_folds)],
@@ -84,7 +88,7 @@ def stratified_folds(patients: DataFrame, n_folds: int = N_FOLDS, seed: int = SE
     )
     strata = np.zeros((2, 2))
     for stratum, *sums in light.groupBy("stratum").sum(*classes).collect():
-        strata[stratum] = sums / totals
+        strata[stratum] = np.divide(sums, totals)
     upper_ends = np.cumsum(_filling_shares(loads, strata), axis=0)
 
     # Golden-ratio steps through the patients in order of size hit every share evenly at every size.
@@ -97,15 +101,28 @@ def stratified_folds(patients: DataFrame, n_folds: int = N_FOLDS, seed: int = SE
     return dealt.select(*placed.columns).unionByName(placed)
 
 
-def _place_heavy(shares: list[np.ndarray], n_folds: int) -> tuple[list[int], np.ndarray]:
-    """Put each patient, given as shares of both classes, in the fold that it unbalances least."""
+def _place_heavy(shares: np.ndarray, n_folds: int) -> tuple[list[int], np.ndarray]:
+    """The folds of patients given as shares of both classes, heaviest first, and the folds' loads.
+
+    Each goes to the fold that it unbalances least. Then pairs swap folds for as long as that helps
+    noticeably; a weightless extra patient per fold lets a plain move count as a swap.
+    """
     loads, members, folds = np.zeros((n_folds, 2)), np.zeros(n_folds), []
     for share in shares:
-        fold = int(np.lexsort((members, loads @ share))[0])
+        folds.append(fold := np.lexsort((members, loads @ share))[0])
         loads[fold] += share
         members[fold] += 1
-        folds.append(fold)
-    return folds, loads
+
+    folds, everyone = np.array([*folds, *range(n_folds)]), np.vstack([shares, np.zeros((n_folds, 2))])
+    shifts = everyone[:, None] - everyone
+    while True:
+        gains = (shifts * (loads[folds, None] - loads[folds] - shifts)).sum(axis=2)
+        one, other = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[one, other] < _NOTICEABLE_SHARE**2:
+            return folds[: len(shares)].tolist(), loads
+        loads[folds[[other, one]]] += shifts[one, other], shifts[other, one]
+        folds[[one, other]] = folds[[other, one]]
+        folds[len(shares) :] = range(n_folds)
 
 
 def _filling_shares(loads: np.ndarray, strata: np.ndarray) -> np.ndarray:

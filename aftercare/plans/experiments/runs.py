@@ -34,9 +34,11 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_results_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each experiment's forest searches into one ranked table with every configuration once."""
     merged = run_log.rank_configurations(run_log.tried_configurations(read_table(spark, data_dir, "tracking_runs")))
-    return Output.at(spark, output_dir, "search_results_merge").report("merged_searches", merged, ["experiment", "place"])
+    output = Output.at(spark, output_dir, "search_results_merge")
+    return output.report("merged_searches", merged, order=["experiment", "place"])
 
 
 def refinement_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan each experiment's next search: every combination of settings next to its best configuration."""
-    return run_log.next_candidates(materialise(run_log.tried_configurations(read_table(spark, data_dir, "tracking_runs"))))
+    tried = run_log.tried_configurations(read_table(spark, data_dir, "tracking_runs"))
+    return run_log.next_candidates(materialise(tried))

@@ -2,7 +2,8 @@
 WITH files AS (
     SELECT
         path,
-        list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda x: x <> '') AS lines
+        list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda x: x <> '')
+            AS lines
     FROM raw_files
     WHERE regexp_matches(path, '(^|/)[^./][^/]*\.csv$')
 ), numbered AS (

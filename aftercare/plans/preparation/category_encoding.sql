@@ -8,7 +8,8 @@ WITH vocabulary AS (
     SELECT
         submission_id,
         [age, admission_type_id, medical_specialty, a1cresult, med_change] AS own,
-        (SELECT [v.age, v.admission_type_id, v.medical_specialty, v.a1cresult, v.med_change] FROM vocabulary AS v) AS known
+        (SELECT [v.age, v.admission_type_id, v.medical_specialty, v.a1cresult, v.med_change] FROM vocabulary AS v)
+            AS known
     FROM form_validation
     WHERE valid
 )

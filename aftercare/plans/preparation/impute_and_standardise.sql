@@ -2,7 +2,8 @@
 WITH counts AS (
     SELECT encounter_id, COLUMNS('^(time_in_hospital|num_.*|number_.*)$') FROM working_cohort
 ), filled AS (
-    SELECT encounter_id, coalesce(COLUMNS('^(time|num).*'), median(COLUMNS('^(time|num).*')) OVER ()) AS "\0" FROM counts
+    SELECT encounter_id, coalesce(COLUMNS('^(time|num).*'), median(COLUMNS('^(time|num).*')) OVER ()) AS "\0"
+    FROM counts
 )
 SELECT DISTINCT
     encounter_id,

@@ -38,7 +38,8 @@ def daily_worklist(
         stored = output.table("daily_lists", clustered, partition_by=["discharge_date"])
         discharge_date = stored.agg(F.max("discharge_date")).first()[0]
     else:
-        one_day = output.table(f"daily_lists/discharge_date={discharge_date:%Y-%m-%d}", clustered.drop("discharge_date"))
+        partition = f"daily_lists/discharge_date={discharge_date:%Y-%m-%d}"
+        one_day = output.table(partition, clustered.drop("discharge_date"))
         stored = one_day.withColumn("discharge_date", F.lit(discharge_date)).select(*lists.columns)
 
     export = stored.where(F.col("discharge_date") == discharge_date)

@@ -63,7 +63,8 @@ def served_model_guard(
     The anchor case is also scored and compared with its recorded value. Both checks report and never raise.
     """
     model = load_served_forest(spark, data_dir, package_dir)
-    Output.at(spark, output_dir, "served_model_guard").document("anchor_check", _anchor_check(spark, model, package_dir))
+    output = Output.at(spark, output_dir, "served_model_guard")
+    output.document("anchor_check", _anchor_check(spark, model, package_dir))
 
     forms = valid_forms(read_submissions(spark, data_dir))
     for name, history in GUARD_HISTORIES.items():

@@ -4,7 +4,8 @@ WITH RECURSIVE cases AS MATERIALIZED (
     SELECT row_number() OVER () AS case_no, *
     FROM (SELECT *, unnest(['own', 'without', 'with']) AS history FROM checked_forms WHERE valid)
 ), walk AS (
-    SELECT case_no, unnest((SELECT list(DISTINCT tree_no) FROM forest_nodes)) AS tree_no, 1::BIGINT AS node_no FROM cases
+    SELECT case_no, unnest((SELECT list(DISTINCT tree_no) FROM forest_nodes)) AS tree_no, 1::BIGINT AS node_no
+    FROM cases
     UNION ALL
     SELECT case_no, tree_no, 2 * node_no + if(CASE feature
         WHEN 'age' THEN age = category

@@ -2,7 +2,8 @@
 WITH files AS (
     SELECT
         file_id,
-        list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda x: x <> '') AS lines
+        list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda x: x <> '')
+            AS lines
     FROM shift_files
 ), parsed AS (
     SELECT

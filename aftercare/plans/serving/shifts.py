@@ -19,6 +19,7 @@ from aftercare.sources.storage import Output, materialise
 from aftercare.sources.tables import read_table
 
 SHOWN_FIELDS = (LABEL_FIELD, "rango_edad", "servicio_alta", "dias_estancia", "ingresos_previos", "resultado_a1c")
+LIST_COLUMNS = ("file_id", "row_no", "place", *SHOWN_FIELDS, "p", "risk_level", "covered")
 
 
 def shift_file_worklist(
@@ -43,8 +44,7 @@ def shift_file_worklist(
     failed = output.table("failed_records", failed)
     output.csv("failed_record_counts", failed.groupBy("file_id").agg(F.count("*").alias("n_failed")))
 
-    lists = _file_lists(records, model).select("file_id", "row_no", "place", *SHOWN_FIELDS, "p", "risk_level", "covered")
-    return output.report("shift_lists", lists, order=["file_id", "place"])
+    return output.report("shift_lists", _file_lists(records, model).select(*LIST_COLUMNS), order=["file_id", "place"])
 
 
 def shift_file_indicators(
@@ -59,7 +59,8 @@ def shift_file_indicators(
     lists = _file_lists(upload_records(uploads), load_served_forest(spark, data_dir, package_dir))
     files = uploads.select("file_id", "accepted", "capacity", csv_record_count("content").alias("n_records"))
     figures = files.join(header_figures(lists, ["file_id"]).drop("capacity"), "file_id", "left")
-    return figures.fillna({"capacity": DEFAULT_CAPACITY, "n_discharges": 0, "n_covered": 0, "n_high_uncovered": 0}).select(
+    defaults = {"capacity": DEFAULT_CAPACITY, "n_discharges": 0, "n_covered": 0, "n_high_uncovered": 0}
+    return figures.fillna(defaults).select(
         "file_id",
         "accepted",
         "n_records",

@@ -87,7 +87,8 @@ def elastic_net_search(spark: SparkSession, data_dir: str, output_dir: str | Non
     records = study.validate(grids.ELASTIC_NET_GRID, numbers=grids.ELASTIC_NET_NUMBERS)
     winner = best_of(records, "pr_auc", "f2", "roc_auc")
     settings = grids.ELASTIC_NET_GRID[winner["setting_no"]]
-    [tested] = setting_records(study.test_scores_after_refit(settings, grids.ELASTIC_NET_NUMBERS), [settings], [EVEN_ODDS])
+    test_scores = study.test_scores_after_refit(settings, grids.ELASTIC_NET_NUMBERS)
+    [tested] = setting_records(test_scores, [settings], [EVEN_ODDS])
 
     setting_fields = "c double, l1_ratio double, positive_weight int"
     table = small_table(
@@ -138,13 +139,15 @@ def _prepare(spark: SparkSession, data_dir: str) -> LogisticStudy:
 
 
 def _compare_versions(study: LogisticStudy, output: Output) -> DataFrame:
-    versions = [("V1", grids.PLAIN), ("V2", grids.BALANCED), *[("V3", replace(grids.BALANCED, c=c)) for c in grids.C_VALUES]]
+    versions = [("V1", grids.PLAIN), ("V2", grids.BALANCED)]
+    versions += [("V3", replace(grids.BALANCED, c=c)) for c in grids.C_VALUES]
     # These versions flag a probability only if it is strictly above even odds.
     records = study.validate([settings for _, settings in versions], [nextafter(EVEN_ODDS, 1)])
     records = [record | {"version": version} for (version, _), record in zip(versions, records, strict=True)]
     chosen = best_of([record for record in records if record["version"] == "V3"], "pr_auc", "roc_auc")
     metrics = metric_fields("precision", "recall", "f1", "accuracy", "roc_auc", "pr_auc")
-    table = small_table(output.spark, mark_selected(records, chosen), f"version string, c double, {metrics}, selected boolean")
+    fields = f"version string, c double, {metrics}, selected boolean"
+    table = small_table(output.spark, mark_selected(records, chosen), fields)
     output.csv("split_summary", part_summary(study.patients, "split"))
     output.csv("logistic_versions", table.coalesce(1))
     output.csv(C_TABLE, table.where(F.col("version") == "V3").coalesce(1))

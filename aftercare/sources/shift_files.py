@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftercare.functions.cells import computed_once
 from aftercare.functions.csv_text import csv_header
 from aftercare.operators.forms import FORM_FIELDS, validate_forms
 from aftercare.sources.files import split_records
@@ -15,7 +16,7 @@ def check_uploads(files: DataFrame) -> DataFrame:
     fields = F.lit(list(FORM_FIELDS))
     repeated = F.filter(fields, lambda field: F.size("header") - F.size(F.array_remove("header", field)) > 1)
     return (
-        files.withColumn("header", csv_header("content"))
+        files.withColumn("header", computed_once(csv_header("content")))
         .withColumns({"missing_columns": F.array_except(fields, "header"), "repeated_columns": repeated})
         .withColumn("accepted", F.size("missing_columns") + F.size("repeated_columns") == 0)
     )

@@ -48,7 +48,7 @@ def stream_form_rejects(
     counts = KeyedTable(output, "form_counts", COUNT_KEY, _as_counts(forms).schema)
 
     def sort_out(batch: DataFrame, batch_no: int) -> None:
-        output.table(f"form_quarantine/batch={batch_no}", batch.where("NOT valid").drop("valid").hint("rebalance"))
+        output.table(f"form_quarantine/batch={batch_no}", batch.where("NOT valid").drop("valid"))
         added = _added_up(_as_counts(batch))
         stored = counts.read().join(added, list(COUNT_KEY), "left_semi")
         counts.upsert(batch_no, _added_up(added.unionByName(stored)))

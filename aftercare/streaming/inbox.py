@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from aftercare.operators.forms import FORM_FIELDS
-from aftercare.sources.storage import Output, cached, is_file
+from aftercare.sources.storage import Output, is_file, materialise
 from aftercare.sources.tables import table_path
 
 SUBMISSION_SCHEMA = (
@@ -40,10 +40,8 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) ->
     """A writer that hands each batch's new and changed rows, computed once, to an idempotent ``apply``."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            # State advances only when a batch is read in full, even one that was applied before a stop.
-            batch.count()
-            apply(batch, batch_no)
+        # State advances only when a batch is read in full, even one that was applied before a stop.
+        apply(materialise(batch.hint("rebalance")), batch_no)
 
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 

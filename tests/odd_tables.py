@@ -13,9 +13,9 @@ from aftercare.operators.run_log import CONFIGURATION
 from aftercare.schema import ENCOUNTER_COLUMNS, TEXT_COLUMNS
 from tests.support import DAY, SMALL, data_folder, encounter, form, minute, table_rows
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-ODD_NUMBERS = ("007", "0", "999999999", "1000000000", "1001", "3\n", " 3", "+3", "-1", "3.0", "\N{ARABIC-INDIC DIGIT THREE}")
-ODD_CODES = ("785.4", "785.0", "459.5", " 250.1", "2501", "0250", " ? ", "", "428.", ".5", "4e2", "139.9", " 428 ", "V57")
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+ODD_NUMBERS = ("007", "0", "999999999", "1000000000", "1001", "3\n", " 3", "+3", "-1", "3.0", "\N{THAI DIGIT SIX}")
+ODD_CODES = ("785.4", "785.0", "459.5", " 250.1", "2501", "0250", " ? ", "", "428.", ".5", "4e2", "139.9", " 428 ", "V")
 ODD_TEXTS = ("", " ", "Ü", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "it's", 'say "a, b"', "back\\slash", "x" * 3000)
 
 
@@ -145,7 +145,8 @@ def _calls() -> list[dict]:
     values = ("1e999", "1E+2", "-0.5e-3", "1.", ".5", "+1", "1d", "0x10", "2\n", "NaN", "", None)
     calls = [("metric", f"m{at}", value) for at, value in enumerate(values)]
     calls += [("param", key, value) for key in ("note", "new") for value in ("first", "second")]
-    calls += [("tag", "t", "first"), ("tag", "t", "second"), ("tag", "t", None), ("Tag", "t", "x"), ("metric", "f2", "1")]
+    calls += [("tag", "t", "first"), ("tag", "t", "second"), ("tag", "t", None)]
+    calls += [("Tag", "t", "x"), ("metric", "f2", "1")]
     common = {"run_id": f"{3:032x}", "logged_at": minute(1)}
     return [
         common | {"call_id": at - 100, "kind": kind, "entry_key": key, "entry_value": value}
@@ -158,7 +159,8 @@ def build_odd_tables(folder: Path) -> str:
     extracts = _extracts()
     manifest = [f"\t{manifest_line(path, content.encode())} \r" for path, content in extracts.items()]
     manifest += ["a   b", "  ", "x  ", " # a  b"]
-    catalog = ["other , description", "1,elsewhere", " ,nameless", "discharge_disposition_id,description", "1,", '"2","a""b"']
+    catalog = ["other , description", "1,elsewhere", " ,nameless"]
+    catalog += ["discharge_disposition_id,description", "1,", '"2","a""b"']
     declared = [(1, 0), (1, 2), (1, -1), (1, None), (79, 0), (78, 5)]
     odd = {
         "encounters": _encounters(),
@@ -175,10 +177,13 @@ def build_odd_tables(folder: Path) -> str:
             for at, (content, capacity) in enumerate(zip(_uploads(), cycle([3, None, 0, 5, -2])), 1)
         ],
         "unit_capacity": [
-            {"declaration_id": at - 100, "unit_id": unit, "discharge_date": DAY, "declared_at": minute(10**5), "capacity": n}
+            {"declaration_id": at - 100, "unit_id": unit, "capacity": n}
+            | {"discharge_date": DAY, "declared_at": minute(10**5)}
             for at, (unit, n) in enumerate(declared)
         ],
-        "variable_notes": [{"column_name": "RACE", "column_no": 51, "semantic_type": "nominal", "known_at": "during_stay"}],
+        "variable_notes": [
+            {"column_name": "RACE", "column_no": 51, "semantic_type": "nominal", "known_at": "during_stay"}
+        ],
         "model_scores": _scores(),
         "tracking_runs": _runs(),
         "tracking_calls": _calls(),
