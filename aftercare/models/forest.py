@@ -6,8 +6,9 @@ trees, the depth or the rows needed to split share one *growth*, because a small
 first trees of a larger one, and a more restricted tree is the top of a freer one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cache, partial
 from itertools import starmap
 from math import ceil
 from typing import Literal
@@ -155,60 +156,49 @@ class Forests:
     def score(self, rows: DataFrame, keep: Sequence[str], features: Column | None = None) -> DataFrame:
         """The ``keep`` columns, which must tell the rows apart, with ``p`` for each ``setting_no``.
 
-        A row is scored by the forests of its ``sample``. Like a block matrix product, each task
-        sends a bounded block of rows down a bounded block of trees, and Spark adds the parts up.
+        A row is scored by the forests of its ``sample``. The nodes are counted first: the trees of
+        a lone sample that fit one block are broadcast, and all others meet the rows in a shuffle.
         """
         features = self.encoding.features(rows) if features is None else features.alias("features")
-        rows = rows.select(*keep, features, _sample_of(rows).alias("_sample"))
-        n_samples, n_row_blocks, n_tree_blocks = self._block_counts(rows)
+        rows = rows.select(*keep, features, _sample_of(rows))
+        schema = StructType(list(rows.select(*keep).schema)).add("sums", ArrayType(DoubleType()))
+        by_setting = F.posexplode("sums").alias("setting_no", "total")
+
+        n_nodes = dict(self.trees.groupBy("sample").agg(F.sum(F.size("p"))).collect())
+        if len(n_nodes) == 1 and sum(n_nodes.values()) <= NODES_PER_BLOCK:
+            totals = self._broadcast_sums(rows, schema).select(*keep, by_setting)
+        else:
+            parts = self._block_sums(rows, schema, n_nodes).select(*keep, by_setting)
+            totals = parts.groupBy(*keep, "setting_no").agg(F.sum("total").alias("total"))
+        n_trees = F.get(F.lit([one.n_trees for one in self.settings]), F.col("setting_no"))
+        return totals.select(*keep, "setting_no", (F.col("total") / n_trees).alias("p"))
+
+    def _broadcast_sums(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        summer_for, trees = self._summer(schema), rows.sparkSession.sparkContext.broadcast(self.trees.toArrow())
+        return rows.mapInArrow(lambda batches: map(summer_for(trees.value), batches), schema)
+
+    def _block_sums(self, rows: DataFrame, schema: StructType, n_nodes: dict[int, int]) -> DataFrame:
+        """Like a block matrix product: each task sends a bounded block of rows down a bounded block of trees."""
+        n_samples = max(n_nodes) + 1
+        n_down = min(ceil(max(n_nodes.values()) / NODES_PER_BLOCK), max(one.n_trees for one in self.settings))
+        cores_each = rows.sparkSession.sparkContext.defaultParallelism / (n_samples * n_down)
+        n_across = ceil(max(rows.count() / n_samples / ROWS_PER_BLOCK, cores_each))
 
-        def in_tasks(side: DataFrame, sample: str, row_block: Column, tree_block: Column) -> DataFrame:
-            task = (F.col(sample) * n_row_blocks + F.col("_across")) * n_tree_blocks + F.col("_down")
-            placed = side.withColumn("_across", row_block).withColumn("_down", tree_block)
+        def in_tasks(side: DataFrame, across: Column, down: Column) -> DataFrame:
+            task = (F.col("sample") * n_across + F.col("_across")) * n_down + F.col("_down")
+            placed = side.withColumn("_across", across).withColumn("_down", down)
             return placed.select(*side.columns, task.alias("task"))
 
         blocks = cogroup_by_task(
-            in_tasks(rows, "_sample", own_block(F.xxhash64(*keep), n_row_blocks), every_block(n_tree_blocks)),
-            in_tasks(self.trees, "sample", every_block(n_row_blocks), own_block(F.col("tree_no"), n_tree_blocks)),
-            n_samples * n_row_blocks * n_tree_blocks,
-        )
-        schema = StructType(list(rows.select(*keep).schema)).add("sums", ArrayType(DoubleType()))
-        parts = blocks.applyInArrow(self._block_scorer(keep), schema)
-
-        n_trees = F.get(F.lit([one.n_trees for one in self.settings]), F.col("setting_no"))
-        return (
-            parts.select(*keep, F.posexplode("sums").alias("setting_no", "part"))
-            .groupBy(*keep, "setting_no")
-            .agg((F.sum("part") / n_trees).alias("p"))
+            in_tasks(rows, own_block(F.xxhash64(*rows.columns), n_across), every_block(n_down)),
+            in_tasks(self.trees, every_block(n_across), own_block(F.col("tree_no"), n_down)),
+            n_samples * n_across * n_down,
         )
+        summer_for = self._summer(schema)
+        return blocks.applyInArrow(lambda block, trees: summer_for(trees)(block), schema)
 
-    def _block_counts(self, rows: DataFrame) -> tuple[int, int, int]:
-        """The numbers of samples, row blocks and tree blocks that bound each task and occupy all cores."""
-        n_nodes = dict(self.trees.groupBy("sample").agg(F.sum(F.size("p"))).collect())
-        n_samples = max(n_nodes) + 1
-        n_tree_blocks = min(ceil(max(n_nodes.values()) / NODES_PER_BLOCK), max(one.n_trees for one in self.settings))
-        cores_each = rows.sparkSession.sparkContext.defaultParallelism / (n_samples * n_tree_blocks)
-        return n_samples, ceil(max(rows.count() / n_samples / ROWS_PER_BLOCK, cores_each)), n_tree_blocks
-
-    def _block_scorer(self, keep: Sequence[str]):
-        """The task function: per row and setting, the sum of the leaf probabilities of the block's trees."""
-        limits = [(one.n_trees, one.max_depth, one.min_split) for one in map(ForestSettings.canonical, self.settings)]
-        served = list(shared_growths(self.settings).values())
-        n_numbers = self.encoding.n_numbers
-
-        def score_block(rows: pa.Table, trees: pa.Table) -> pa.Table:
-            features, sums = as_matrix(rows["features"]), np.zeros((len(limits), len(rows)))
-            for growth_no, positions in enumerate(served):
-                table = trees.filter(pc.equal(trees["growth_no"], growth_no))
-                grown, tree_numbers = Trees(table, n_numbers), table["tree_no"].to_pylist()
-                pruned = {key: grown.pruned_p(*key) for key in {limits[position][1:] for position in positions}}
-                for tree, run, leaves in grown.leaves(features):
-                    for position in positions:
-                        if tree_numbers[tree] < limits[position][0]:
-                            sums[position, run] += pruned[limits[position][1:]].take(leaves)
-            return rows.select(list(keep)).append_column("sums", as_lists(sums.T))
-
-        return score_block
+    def _summer(self, schema: StructType) -> Callable[[pa.Table], "_LeafSums"]:
+        return partial(_LeafSums, self.settings, self.encoding.n_numbers, schema.names[:-1])
 
     def save(self, output: Output, name: str, threshold: float) -> None:
         """Write the trees and then the encoding, settings and threshold that make them usable."""
@@ -224,3 +214,24 @@ class Forests:
         card = Output(spark, folder).read_document("card")
         settings = [ForestSettings(**one) for one in card["settings"]]
         return cls(spark.read.parquet(f"{folder}/trees"), Encoding(**card["encoding"]), settings), card["threshold"]
+
+
+class _LeafSums:
+    """Within a task: per row and setting, the sum of the leaf probabilities of the trees at hand."""
+
+    def __init__(self, settings: Sequence[ForestSettings], n_numbers: int, keep: list[str], trees: pa.Table) -> None:
+        self._settings, self._keep, self._growths = [one.canonical() for one in settings], keep, []
+        for growth_no, positions in enumerate(shared_growths(settings).values()):
+            table = trees.filter(pc.equal(trees["growth_no"], growth_no))
+            grown = Trees(table, n_numbers)
+            self._growths.append((grown, table["tree_no"].to_pylist(), cache(grown.pruned_p), positions))
+
+    def __call__(self, rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+        features, sums = as_matrix(rows["features"]), np.zeros((len(self._settings), len(rows)))
+        for grown, tree_numbers, pruned_p, positions in self._growths:
+            for tree, run, leaves in grown.leaves(features):
+                for position in positions:
+                    one = self._settings[position]
+                    if tree_numbers[tree] < one.n_trees:
+                        sums[position, run] += pruned_p(one.max_depth, one.min_split).take(leaves)
+        return rows.select(self._keep).append_column("sums", as_lists(sums.T))

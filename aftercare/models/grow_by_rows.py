@@ -17,7 +17,7 @@ from aftercare.operators.copies import expand_copies
 from aftercare.operators.resampling import ClassSizes
 from aftercare.sources.storage import Output, materialise
 
-NODES_PER_FIT = 8_000_000
+NODES_PER_FIT = 4_000_000
 
 
 def grow(

@@ -17,6 +17,7 @@ from aftercare.operators.copies import collapse_copies, copies_of
 from aftercare.operators.joins import lookup
 from aftercare.operators.profiling import cells
 from aftercare.sources.storage import materialise
+from aftercare.sources.tables import spread
 
 AUDIT_COLUMNS = ("encounter_id", "patient_nbr", "race", "y")
 FOREST_NUMBERS = ("age", *schema.COUNTS)
@@ -87,7 +88,7 @@ def distinct_forest_rows(cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pooled forest predictors with one row per encounter and its ``n_copies``, and the common categories."""
     rows = materialise(collapse_copies(forest_predictors(cohort)))
     common = common_categories(rows, FOREST_CATEGORIES)
-    return materialise(pool_rare_categories(rows, FOREST_CATEGORIES, common)), common
+    return materialise(pool_rare_categories(spread(rows), FOREST_CATEGORIES, common)), common
 
 
 def logistic_predictors(cohort: DataFrame) -> DataFrame:

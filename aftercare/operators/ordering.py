@@ -38,22 +38,21 @@ def running_totals(
     Amounts must not be null, and ``order`` must tell the rows of a group apart: aggregate copies first.
     """
     sliced = range_slices(rows, groups, order)
-    shifts = _shifts_between_slices(sliced, groups, amounts)
-
     within_slice = Window.partitionBy(SLICE, *groups).orderBy(*order)
     so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_slice = within_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
+    sums, shifted = {}, {}
     for name, amount in amounts.items():
-        sums[name] = F.zeroifnull(f"_shift.{name}") + F.sum(amount).over(so_far)
-        sums[f"{name}_total"] = F.coalesce(f"_shift.{name}_total", F.sum(amount).over(whole_slice))
-    return (
-        sliced.repartitionById(slice_count(sliced), SLICE)
-        .withColumn("_part", F.struct(SLICE, *groups))
-        .join(F.broadcast(shifts), "_part", "left")
-        .withColumns(sums)
-        .drop(SLICE, "_part", "_shift")
-    )
+        total = f"{name}_total"
+        sums |= {name: F.sum(amount).over(so_far), total: F.sum(amount).over(whole_slice)}
+        shifted |= {name: F.zeroifnull(f"_shift.{name}") + F.col(name), total: F.coalesce(f"_shift.{total}", total)}
+
+    n_slices = slice_count(sliced)
+    summed = sliced.repartitionById(n_slices, SLICE).withColumns(sums)
+    if n_slices > 1:
+        shifts = F.broadcast(_shifts_between_slices(sliced, groups, amounts))
+        summed = summed.withColumn("_part", F.struct(SLICE, *groups)).join(shifts, "_part", "left").withColumns(shifted)
+    return summed.drop(SLICE, "_part", "_shift")
 
 
 def _shifts_between_slices(sliced: DataFrame, groups: Sequence[str], amounts: dict[str, Column]) -> DataFrame:

@@ -40,7 +40,7 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataF
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is left as it is."""
+    """Give every core a share of a table or checkpoint with too few partitions. A large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
