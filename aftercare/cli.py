@@ -46,7 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        area_notes = inspect.getdoc(inspect.getmodule(job))
+        command = commands.add_parser(name, help=summary, description=description, epilog=area_notes)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result", help="new folder to write the returned table to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")

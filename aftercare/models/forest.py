@@ -16,11 +16,11 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from aftercare.errors import DataCheckError, MissingArtifactError
+from aftercare.errors import DataCheckError
 from aftercare.functions.cells import text_array
 from aftercare.models import grow_by_rows, grow_by_trees
 from aftercare.models.search_space import ForestSettings
@@ -31,7 +31,7 @@ from aftercare.operators.encoding import model_categories
 from aftercare.operators.evaluation import score_counts
 from aftercare.operators.resampling import ClassSizes
 from aftercare.schema import SEED
-from aftercare.sources.storage import Output, is_complete, materialise
+from aftercare.sources.storage import Output, materialise
 
 Trainer = Literal["auto", "spark_ml"]
 
@@ -69,6 +69,11 @@ class Encoding:
         """How many numbers and categories a tree can test."""
         return len(self.numbers) + sum(map(len, self.categories.values()))
 
+    @property
+    def vector_length(self) -> int:
+        """How many entries a feature vector has."""
+        return self.n_features if self.blended else len(self.columns)
+
     @property
     def n_numbers(self) -> int:
         """How many leading entries of the vector are numbers rather than codes."""
@@ -148,7 +153,7 @@ class Forests:
         if not samples:
             raise DataCheckError("there are no rows to fit a forest on")
         most_rows = max(sizes.total for sizes in samples.values())
-        bounded = most_rows <= grow_by_trees.MAX_ROWS and encoding.n_features <= grow_by_trees.MAX_FEATURES
+        bounded = grow_by_trees.fits_a_task(most_rows, encoding.vector_length, encoding.n_features)
         grow = grow_by_trees.grow if bounded and trainer == "auto" else grow_by_rows.grow
         trees = grow(encoded, encoding.n_numbers, samples, list(shared_growths(settings)), seed)
         return cls(materialise(trees), encoding, tuple(settings))
@@ -200,20 +205,18 @@ class Forests:
     def _summer(self, schema: StructType) -> Callable[[pa.Table], "_LeafSums"]:
         return partial(_LeafSums, self.settings, self.encoding.n_numbers, schema.names[:-1])
 
-    def save(self, output: Output, name: str, threshold: float) -> None:
-        """Write the trees and then the encoding, settings and threshold that make them usable."""
-        output.table(f"{name}/trees", self.trees)
+    def save(self, folder: Output, threshold: float) -> None:
+        """Write the trees, and last the ``card`` with the encoding, settings and threshold that make them usable."""
+        folder.table("trees", self.trees)
         card = {"encoding": asdict(self.encoding), "settings": list(map(asdict, self.settings)), "threshold": threshold}
-        output.document(f"{name}/card", card)
+        folder.document("card", card)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> tuple["Forests", float]:
+    def load(cls, folder: Output) -> tuple["Forests", float]:
         """The saved forests and their decision threshold."""
-        if not is_complete(spark, f"{folder}/card"):
-            raise MissingArtifactError(f"no saved forest at {folder}")
-        card = Output(spark, folder).read_document("card")
+        trees, card = folder.spark.read.parquet(folder.path("trees")), folder.read_document("card")
         settings = [ForestSettings(**one) for one in card["settings"]]
-        return cls(spark.read.parquet(f"{folder}/trees"), Encoding(**card["encoding"]), settings), card["threshold"]
+        return cls(trees, Encoding(**card["encoding"]), settings), card["threshold"]
 
 
 class _LeafSums:

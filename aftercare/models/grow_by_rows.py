@@ -18,6 +18,8 @@ from aftercare.operators.resampling import ClassSizes
 from aftercare.sources.storage import Output, materialise
 
 NODES_PER_FIT = 4_000_000
+# ``min_leaf`` counts distinct rows, whereas Spark ML counts each of their bootstrap draws.
+DRAWS_PER_DRAWN_ROW = 1 / (1 - np.exp(-1))
 
 
 def grow(
@@ -55,7 +57,7 @@ def _classifier(settings: ForestSettings, n_trees: int, seed: int) -> RandomFore
         weightCol="weight",
         numTrees=n_trees,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
+        minInstancesPerNode=int(settings.min_leaf * DRAWS_PER_DRAWN_ROW),
         impurity=settings.criterion,
         featureSubsetStrategy="sqrt",
         maxBins=MAX_BINS,

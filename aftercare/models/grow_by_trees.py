@@ -20,6 +20,7 @@ from aftercare.operators.blocks import as_matrix
 from aftercare.operators.resampling import ClassSizes
 
 MAX_ROWS = 2_000_000
+MAX_VALUES = 64_000_000
 MAX_FEATURES = 1024
 TREES_PER_TASK = 50
 MAX_BINS = 128
@@ -29,6 +30,11 @@ _ROWS_PER_BATCH = 1 << 17
 _ROW = 1 << 24
 
 
+def fits_a_task(n_rows: int, vector_length: int, n_features: int) -> bool:
+    """Whether a sample is small enough for a task to hold a copy: at most 256 MB of feature values."""
+    return n_rows <= MAX_ROWS and n_rows * vector_length <= MAX_VALUES and n_features <= MAX_FEATURES
+
+
 def grow(
     rows: DataFrame, n_numbers: int, samples: Mapping[int, ClassSizes], growths: Sequence[ForestSettings], seed: int
 ) -> DataFrame:

@@ -5,6 +5,7 @@ stops halfway leaves the release before it in service.
 """
 
 from collections.abc import Mapping
+from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from aftercare.models.forest import Forests
 from aftercare.models.served import ServedForest
 from aftercare.models.trees import LEAF, Trees
 from aftercare.schema import NOT_MEASURED
-from aftercare.sources.storage import Output, child_names, exists, is_complete
+from aftercare.sources.storage import Output, exists
 from aftercare.sources.tables import table_path
 
 # A fixed example whose score is recorded with each release, to notice a model that was swapped.
@@ -33,7 +34,7 @@ ANCHOR_CASE = {
     "a1cresult": NOT_MEASURED,
     "med_change": "Ch",
 }
-_RELEASE = "release-"
+_RELEASES = "releases"
 
 
 def node_table(forest: Forests, version: str, threshold: float) -> DataFrame:
@@ -79,9 +80,8 @@ def anchor_score(spark: SparkSession, model: ServedForest) -> float:
 
 def publish(package: Output, forest: Forests, name: str, threshold: float, metrics: Mapping) -> Output:
     """Write the next release. Its nodes must load and score before the metrics put it in service."""
-    started = [int(release.removeprefix(_RELEASE)) for release in _releases(package.spark, package.folder)]
-    number = max(started, default=0) + 1
-    release, version = Output(package.spark, package.path(f"{_RELEASE}{number:06d}")), f"{name}_r{number}"
+    release = package.next_version(_RELEASES)
+    version = f"{name}_r{int(basename(release.folder))}"
     stored = ServedForest.from_nodes(release.table("nodes", node_table(forest, version, threshold)))
     recorded = {"model_version": version, "threshold": threshold, "anchor_p": anchor_score(package.spark, stored)}
     release.document("metrics", {**recorded, **metrics})
@@ -90,10 +90,7 @@ def publish(package: Output, forest: Forests, name: str, threshold: float, metri
 
 def current_release(spark: SparkSession, package_dir: str) -> Output:
     """The newest complete release of a package."""
-    for release in reversed(_releases(spark, package_dir)):
-        if is_complete(spark, f"{package_dir}/{release}/metrics"):
-            return Output(spark, f"{package_dir}/{release}")
-    raise MissingArtifactError(f"no complete model release in {package_dir}")
+    return Output(spark, package_dir).latest_version(_RELEASES, last_part="metrics")
 
 
 def load_served_forest(spark: SparkSession, data_dir: str, package_dir: str | None = None) -> ServedForest:
@@ -102,7 +99,3 @@ def load_served_forest(spark: SparkSession, data_dir: str, package_dir: str | No
     if not exists(spark, nodes):
         raise MissingArtifactError(f"no model package at {nodes}")
     return ServedForest.from_nodes(spark.read.parquet(nodes))
-
-
-def _releases(spark: SparkSession, package_dir: str) -> list[str]:
-    return [name for name in child_names(spark, package_dir) if name.startswith(_RELEASE)]

@@ -97,10 +97,10 @@ def near_miss(rows: DataFrame, key: str, numbers: Sequence[str], texts: Sequence
         .groupBy(F.col("id").alias(key))
         .agg(F.avg(F.sqrt("squared_distance")).alias("closeness"))
     )
-    judged = ranked(materialise(closeness), [], ["closeness", key]).select(
+    verdicts = ranked(materialise(closeness), [], ["closeness", key]).select(
         key, F.lit(1 - sizes.minority_label).alias("y"), (F.col("place") <= sizes.smaller).alias("kept")
     )
-    return minority.select(key, "y", F.lit(True).alias("kept")).unionByName(judged)
+    return minority.select(key, "y", F.lit(True).alias("kept")).unionByName(verdicts)
 
 
 def smote(rows: DataFrame, key: str, numbers: Sequence[str], texts: Sequence[str], seed: int = SEED) -> DataFrame:

@@ -1 +1 @@
-"""Judging the held-out scores that models left behind."""
+"""Evaluating the held-out scores that models left behind."""

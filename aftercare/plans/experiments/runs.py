@@ -16,9 +16,9 @@ def run_log_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output = Output.at(spark, output_dir, "run_log_merge")
     runs, calls = (read_table(spark, data_dir, name) for name in ("tracking_runs", "tracking_calls"))
-    judged = materialise(run_log.judge_calls(calls, runs))
-    output.table("ignored_calls", judged.where(F.isnotnull("reason")).select(*calls.columns, "reason"))
-    return run_log.log_entries(output.table("updated_runs", run_log.apply_calls(runs, judged)))
+    vetted = materialise(run_log.vet_calls(calls, runs))
+    output.table("ignored_calls", vetted.where(F.isnotnull("reason")).select(*calls.columns, "reason"))
+    return run_log.log_entries(output.table("updated_runs", run_log.apply_calls(runs, vetted)))
 
 
 def run_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def logistic_fit_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     rows = distinct_logistic_rows(spread(read_encounters(spark, data_dir)))
     pipeline = LogisticTrainer(rows).fit_pipeline(grids.FINAL)
-    Output.at(spark, output_dir, "logistic_fit_scores").model("logistic_model", pipeline)
+    pipeline.save(Output.at(spark, output_dir, "logistic_fit_scores").next_version("logistic_model").folder)
     return pipeline.transform(rows).select("encounter_id", "y", positive_probability())
 
 

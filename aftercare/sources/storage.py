@@ -7,11 +7,10 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from aftercare.errors import AftercareError
+from aftercare.errors import AftercareError, MissingArtifactError
 
 logger = logging.getLogger(__name__)
 
@@ -118,12 +117,20 @@ class Output:
         """Write a single text column as plain lines."""
         self._writer(lines).text(self.path(name))
 
-    def model(self, name: str, fitted: MLWritable) -> str:
-        """Save a Spark ML model as the next numbered version under ``name``, and return its path."""
-        versions = [int(version) for version in child_names(self.spark, self.path(name)) if version.isdigit()]
-        path = self.path(f"{name}/{max(versions, default=0) + 1:06d}")
-        fitted.save(path)
-        return path
+    def next_version(self, name: str) -> "Output":
+        """A new numbered folder under ``name``, for a result of several parts that must replace nothing."""
+        number = max(map(int, self._versions(name)), default=0) + 1
+        return Output(self.spark, self.path(f"{name}/{number:06d}"))
+
+    def latest_version(self, name: str, last_part: str) -> "Output":
+        """The newest numbered folder under ``name`` whose last part was written to its end."""
+        for version in reversed(self._versions(name)):
+            if is_complete(self.spark, self.path(f"{name}/{version}/{last_part}")):
+                return Output(self.spark, self.path(f"{name}/{version}"))
+        raise MissingArtifactError(f"no complete version in {self.path(name)}")
+
+    def _versions(self, name: str) -> list[str]:
+        return [child for child in child_names(self.spark, self.path(name)) if child.isdigit()]
 
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -41,4 +41,4 @@ def test_checks_end_with_a_failure_status_only_if_they_find_problems(spark, tmp_
 
 def test_a_job_that_cannot_run_says_why(spark, tmp_path, capsys):
     assert main(["form_scoring", SMALL, "--package-dir", str(tmp_path)]) == JOB_FAILED
-    assert "no complete model release" in capsys.readouterr().err
+    assert f"no complete version in {tmp_path}/releases" in capsys.readouterr().err

@@ -83,8 +83,8 @@ def test_a_shared_growth_gives_the_forests_that_separate_fits_give(spark, stays)
 
 def test_a_forest_ignores_row_order_and_survives_saving(spark, stays, tmp_path):
     rows = spark.createDataFrame(stays)
-    Forests.fit(spark.createDataFrame(stays[::-1]), PREDICTORS, [SETTINGS]).save(Output(spark, str(tmp_path)), "f", 0.4)
-    loaded, threshold = Forests.load(spark, str(tmp_path / "f"))
+    Forests.fit(spark.createDataFrame(stays[::-1]), PREDICTORS, [SETTINGS]).save(Output(spark, str(tmp_path)), 0.4)
+    loaded, threshold = Forests.load(Output(spark, str(tmp_path)))
     assert threshold == 0.4
     assert (scores_of(loaded, rows) == scores_of(Forests.fit(rows, PREDICTORS, [SETTINGS]), rows)).all()
 

@@ -140,7 +140,7 @@ def test_a_stopped_retraining_leaves_the_previous_release_in_service(spark, tmp_
     assert sorted(scored.select("submission_id", "p", "model_version").collect()) == served
 
     form_model.form_model_training(spark, MEDIUM, str(tmp_path), register=False)
-    released = json.loads(text_of(tmp_path / "package/release-000003/metrics"))
+    released = json.loads(text_of(tmp_path / "package/releases/000003/metrics"))
     assert released["roc_auc"] > 0.57 and released["n_shared_patients"] == 0
     assert all(row.passed for row in served_model_guard(spark, SMALL, str(tmp_path), package_dir).collect())
     anchor = json.loads(text_of(tmp_path / "anchor_check"))

@@ -1,12 +1,15 @@
 """Streams give the batch result whatever the batches, the arrival order and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aftercare.jobs import JOBS
 from aftercare.sources.keyed_table import KeyedTable
+from aftercare.streaming import inbox
 from tests.support import SMALL, assert_same_rows, expected_rows, form, rows_of, table_rows, write_rows
 
 UPSERTING = ["stream_form_rejects", "stream_discharge_upsert", "stream_daily_indicators"]
@@ -36,6 +39,31 @@ def test_shuffled_arrivals_a_crash_and_a_restart_change_nothing(spark, odd_dir,
             patch.setattr(KeyedTable, "upsert", crash_after_writing)
             drain()
     assert_same_rows(rows_of(drain()), expected_rows(name, odd_dir))
+    if name == "stream_form_rejects":
+        quarantined = spark.read.parquet(str(tmp_path / "out/form_quarantine")).select("submission_id", "bad_fields")
+        rejected = [row for row in expected_rows("form_validation", odd_dir) if not row["valid"]]
+        assert sorted(quarantined.collect()) == sorted((row["submission_id"], row["bad_fields"]) for row in rejected)
+
+
+def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inbox, "POLL_INTERVAL", "100 milliseconds")
+    write_rows(tmp_path / "in/0.parquet", "shift_rows", [form(1, 1)])
+    write_rows(tmp_path / "later.parquet", "shift_rows", [form(1, 1), form(2, 2)])
+    folders = SMALL, str(tmp_path / "out"), str(tmp_path / "in")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(JOBS["stream_form_scoring"], spark, *folders, continuous=True)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "in/1.parquet").hardlink_to(tmp_path / "later.parquet")
+            # The first wait may end with a poll that had listed the folder before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(row.submission_id for row in job.result().collect()) == [1, 2]
 
 
 def test_a_day_disappears_when_its_last_encounter_moves(spark, tmp_path):
