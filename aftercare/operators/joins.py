@@ -42,6 +42,7 @@ def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The size of a table of flat columns: a word per field and row, plus the texts."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return rows.agg(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1))))).first()[0] or 0
+    """The size of a table of flat columns and arrays of numbers: a word per field and element, plus the texts."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [8 * F.array_size(name).cast("bigint") for name, kind in rows.dtypes if kind.startswith("array")]
+    return rows.agg(F.sum(sum(map(F.zeroifnull, texts + arrays), F.lit(8 * (len(rows.columns) + 1))))).first()[0] or 0

@@ -59,6 +59,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
