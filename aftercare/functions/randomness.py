@@ -4,6 +4,7 @@ Unlike ``rand()``, it does not depend on partitioning or row order, so a task th
 after an executor is lost draws exactly what it drew before.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from aftercare.functions.cells import as_column
 from aftercare.schema import SEED
 
 _DOUBLE_BITS = 53
+# The two multipliers of the SplitMix64 generator.
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def ticket(key: Column | str, purpose: str, seed: int = SEED) -> Column:
@@ -24,3 +27,10 @@ def ticket(key: Column | str, purpose: str, seed: int = SEED) -> Column:
 def uniform(key: Column | str, purpose: str, seed: int = SEED) -> Column:
     """A random double in [0, 1) per key."""
     return F.shiftrightunsigned(ticket(key, purpose, seed), 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Inside a task: permute unsigned 64-bit numbers so that every bit of the result depends on all of theirs."""
+    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
+    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
+    return values ^ (values >> 31)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a reliable checkpoint, which outlives any executor."""
+    """Compute the rows once into a reliable checkpoint, which outlives any executor.
+
+    The shuffles that led to it are released at once. An iterative job would fill the executors' disks
+    long before garbage collection got to them.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    own = rows.alias("materialised")
+    stored = own.checkpoint()
+    own._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,10 +49,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with scheme and authority, as Spark's file readers report it."""
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path as an escaped URI with scheme and authority."""
     files, location = _locate(spark, path)
-    return files.makeQualified(location).toString()
+    uri = files.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
