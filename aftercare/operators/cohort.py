@@ -1,6 +1,6 @@
 """The cohort that every study works on: stays after which a follow-up can be booked."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,23 +34,30 @@ def patient_totals(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def check_load(encounters: DataFrame) -> dict[str, int]:
-    """Check in one pass that typing leaves no missing marker and loses no 'None' exam result.
+    """Count the rows read, excluded and kept, and the kept rows' unordered and null exams.
 
-    Returns the numbers of rows read, excluded and kept.
+    Many readers take the text 'None' for a missing value. Stop if an exam column bears the mark of
+    that: not one 'None', and mostly nulls.
     """
-    texts = [name for name in TEXT_COLUMNS if name not in COUNTS]
-    before = {f"raw_{exam}": F.col(exam) for exam in EXAMS}
-    typed = encounters.withColumns({**before, "excluded": is_excluded(), **typed_cells(texts)})
-    faults = {"rows that keep a missing marker": F.lit(MISSING).isin(*map(F.col, texts))}
+    kept = ~is_excluded()
+    sizes = F.count("*").alias("n_read"), F.count_if(~kept).alias("n_excluded"), F.count_if(kept).alias("n_kept")
+    unordered = [F.count_if(kept & (F.col(exam) == NOT_MEASURED)).alias(f"n_unordered_{exam}") for exam in EXAMS]
+    nulls = [F.count_if(kept & F.isnull(exam)).alias(f"n_null_{exam}") for exam in EXAMS]
+    found = encounters.agg(*sizes, *unordered, *nulls).first().asDict()
     for exam in EXAMS:
-        lost = (F.col(f"raw_{exam}") == NOT_MEASURED) & ~F.col(exam).eqNullSafe(NOT_MEASURED)
-        faults[f"unordered tests lost from {exam}"] = lost
-    found = typed.agg(
-        F.count("*").alias("n_read"),
-        F.count_if("excluded").alias("n_excluded"),
-        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+        if not found[f"n_unordered_{exam}"] and 2 * found[f"n_null_{exam}"] > found["n_kept"]:
+            raise DataCheckError(f"{exam} is mostly null and never '{NOT_MEASURED}': the load lost the unordered tests")
+    return found
+
+
+def check_working_table(working: DataFrame, load: Mapping[str, int]) -> None:
+    """Stop unless the stored table has no missing marker left, and the rows and unordered tests of its ``load``."""
+    texts = [F.col(name) for name in TEXT_COLUMNS if name not in COUNTS]
+    found = working.agg(
+        F.count("*").alias("n_kept"),
+        F.count_if(F.lit(MISSING).isin(*texts)).alias("n_with_marker"),
+        *[F.count_if(F.col(exam) == NOT_MEASURED).alias(f"n_unordered_{exam}") for exam in EXAMS],
     ).first()
-    failed = [f"{found[name]} {name}" for name in faults if found[name]]
-    if failed:
-        raise DataCheckError(f"the load failed its checks: {'; '.join(failed)}")
-    return {"n_read": found.n_read, "n_excluded": found.n_excluded, "n_kept": found.n_read - found.n_excluded}
+    due = {**load, "n_with_marker": 0}
+    if wrong := [f"{name} is {n}, not {due[name]}" for name, n in found.asDict().items() if n != due[name]]:
+        raise DataCheckError(f"the working table failed its checks: {'; '.join(wrong)}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftercare.operators.cohort import check_load, cohort, typed_cells
+from aftercare.operators.cohort import check_load, check_working_table, cohort, typed_cells
 from aftercare.schema import ENCOUNTER_COLUMNS
 from aftercare.sources.extracts import read_encounter_csv
 from aftercare.sources.storage import Output
@@ -14,11 +14,13 @@ def working_cohort(
 ) -> DataFrame:
     """Build the working table: no deaths or hospice stays, typed counts, nulls for '?', and the label.
 
-    The load is checked first, and the rows read, excluded and kept are reported beside the table.
+    The load and the stored table are checked, and the rows read, excluded and kept are reported.
     A bulk export at ``export_csv`` stands in for the ``encounters`` table.
     """
     output = Output.at(spark, output_dir, "working_cohort")
     encounters = read_encounter_csv(spark, export_csv) if export_csv else read_encounters(spark, data_dir)
-    output.document("working_cohort_report", check_load(encounters))
-    working = cohort(spread(encounters)).withColumns(typed_cells())
-    return output.table("working_cohort", working.select(*ENCOUNTER_COLUMNS, "y"))
+    load, typed = check_load(encounters), cohort(spread(encounters)).withColumns(typed_cells())
+    working = output.table("working_cohort", typed.select(*ENCOUNTER_COLUMNS, "y"))
+    check_working_table(working, load)
+    output.document("working_cohort_report", load)
+    return working

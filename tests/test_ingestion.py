@@ -4,13 +4,15 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from aftercare.errors import DataCheckError, MissingArtifactError
+from aftercare.operators.cohort import check_load, check_working_table
 from aftercare.plans.ingestion.catalog import code_catalog
 from aftercare.plans.ingestion.cohort import working_cohort
 from aftercare.plans.ingestion.extracts import extract_load, verified_extract_merge
 from aftercare.plans.ingestion.manifests import manifest_verify, manifest_write
-from aftercare.schema import ENCOUNTER_COLUMNS
+from aftercare.schema import ENCOUNTER_COLUMNS, EXAMS
 from aftercare.sources.keyed_table import KeyedTable
 from aftercare.sources.storage import Output
 from aftercare.sources.tables import read_encounters, small_table
@@ -50,6 +52,17 @@ def test_a_written_manifest_verifies_until_the_files_change(spark, delivery, tmp
     assert statuses() == dict.fromkeys(files, "OK") | problems
 
 
+def test_only_a_file_whose_own_name_starts_with_a_dot_is_skipped(spark, tmp_path):
+    paths, folder = ["a.csv", "_b.csv", "_site/c.csv", ".old/d.csv"], tmp_path / "in"
+    for number, path in enumerate([*paths, "_site/.e.csv"], 1):
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(csv_text(COLUMNS, [encounter(number)]))
+    written = manifest_write(spark, SMALL, str(tmp_path / "out"), files_dir=str(folder))
+    verified = manifest_verify(spark, SMALL, str(folder), str(tmp_path / "out/manifest")).where("status = 'OK'")
+    for found in (written, verified, extract_load(spark, SMALL, files_dir=str(folder))):
+        assert sorted(row.path for row in found.collect()) == sorted(paths)
+
+
 def test_a_manifest_needs_files(spark, tmp_path):
     with pytest.raises(DataCheckError):
         manifest_write(spark, data_folder(tmp_path, raw_files=[]))
@@ -76,7 +89,8 @@ def test_merging_in_several_runs_and_any_order_gives_the_same_table(spark, odd_d
         data_dir = data_folder(tmp_path / f"in{run}", raw_files=files, **fixed)
         merged = verified_extract_merge(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(rows_of(merged), expected_rows("verified_extract_merge", odd_dir))
-    assert spark.read.parquet(str(tmp_path / "out/merged_encounters/000000000003-changes")).isEmpty()
+    last_batch = tmp_path / "out/merged_encounters/000000000003"
+    assert last_batch.exists() and not list(last_batch.rglob("*.parquet"))
     reasons = {row["reason"] for row in rows_of(spark.read.parquet(str(tmp_path / "out/merge_quarantine")))}
     assert "wrong number of fields" in reasons and any(reason.startswith("fingerprint") for reason in reasons)
 
@@ -91,16 +105,32 @@ def test_a_keyed_table_ignores_repeated_and_half_written_batches(spark, tmp_path
     table.upsert(1, changes((2, "b"), (3, "b")))
     table.upsert(1, changes((2, "replayed")))
     folder = tmp_path / "t"
-    shutil.copytree(folder / "000000000000-full", folder / "000000000002-changes", ignore=lambda *_: ["_SUCCESS"])
+    shutil.copytree(folder / "000000000000", folder / "000000000002", ignore=lambda *_: ["_SUCCESS"])
     assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "b"}
 
     table.upsert(table.next_batch(), changes((3, None)))
     table.upsert(table.next_batch(), changes((1, "d")))
-    assert (folder / "000000000003-full").exists()
+    assert json.loads(text_of(folder / "000000000003/contents")) == {"all": [3]}
     assert dict(table.read().collect()) == {1: "d", 2: "b", 3: None}
     assert dict(table.read(before_batch=3).collect()) == {1: "a", 2: "b", 3: None}
 
 
+def test_a_keyed_table_reads_and_rewrites_only_the_parts_that_a_batch_touches(spark, tmp_path):
+    def changes(value, *keys):
+        return small_table(spark, [(key, value) for key in keys], "k int, v string")
+
+    def parts(paths):
+        return {str(path).split("/")[-2] for path in paths}
+
+    table = KeyedTable(Output(spark, str(tmp_path)), "t", ["k"], changes("").schema, F.col("k") % 4, max_pending=1)
+    for batch, rows in enumerate([changes("a", *range(12)), changes("b", 1, 2), changes("c", 5)]):
+        table.upsert(batch, rows)
+    assert parts((tmp_path / "t/000000000002").rglob("*.parquet")) == {"part=1"}
+    assert json.loads(text_of(tmp_path / "t/000000000002/contents")) == {"0": [0], "1": [2], "2": [0, 1], "3": [0]}
+    assert parts(table.read(table.parts_of(changes("d", 2, 3))).inputFiles()) == {"part=2", "part=3"}
+    assert dict(table.read().collect()) == dict.fromkeys(range(12), "a") | {1: "b", 2: "b", 5: "c"}
+
+
 def test_the_catalog_reads_from_a_text_file(spark, tmp_path):
     lines = sorted(table_rows(SMALL, "code_lines"), key=lambda row: row["line_no"])
     (tmp_path / "codes.csv").write_text("\r\n".join(row["line"] for row in lines))
@@ -115,7 +145,22 @@ def test_the_working_table_reads_from_a_bulk_export(spark, tmp_path):
     (tmp_path / "export.csv").write_text(text.replace("glyburide_metformin", "glyburide-metformin"))
     found = working_cohort(spark, SMALL, str(tmp_path / "out"), export_csv=str(tmp_path / "export.csv"))
     assert_same_rows(rows_of(found), expected_rows("working_cohort", data_folder(tmp_path / "in", encounters=rows)))
-    assert json.loads(text_of(tmp_path / "out/working_cohort_report")) == {"n_read": 2, "n_excluded": 1, "n_kept": 1}
+    exams = {f"n_{kind}_{exam}": n for kind, n in (("unordered", 1), ("null", 0)) for exam in EXAMS}
+    report = json.loads(text_of(tmp_path / "out/working_cohort_report"))
+    assert report == {"n_read": 2, "n_excluded": 1, "n_kept": 1, **exams}
+
+
+def test_a_load_that_lost_the_unordered_tests_stops_the_job(spark, tmp_path):
+    rows = [row | {"a1cresult": None} if row["a1cresult"] == "None" else row for row in table_rows(SMALL, "encounters")]
+    with pytest.raises(DataCheckError, match="a1cresult"):
+        working_cohort(spark, data_folder(tmp_path, encounters=rows))
+
+
+@pytest.mark.parametrize(("old", "new", "complaint"), [("None", None, "n_unordered"), ("No", "?", "n_with_marker")])
+def test_a_damaged_working_table_fails_its_checks(spark, old, new, complaint):
+    damaged = working_cohort(spark, SMALL).replace(old, new)
+    with pytest.raises(DataCheckError, match=complaint):
+        check_working_table(damaged, check_load(read_encounters(spark, SMALL)))
 
 
 def test_a_missing_column_stops_the_job(spark, tmp_path):
