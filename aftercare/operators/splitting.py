@@ -12,16 +12,17 @@ from aftercare.errors import LeakageError
 from aftercare.functions.cells import first_match, ratio, sum_where, translate
 from aftercare.functions.randomness import ticket
 from aftercare.operators.cohort import patient_totals
+from aftercare.operators.fold_balance import even_out, fold_loads, place_greedily
 from aftercare.operators.ordering import ranked
 from aftercare.operators.sampling import draw, percent_rounded_up
 from aftercare.schema import SEED
+from aftercare.sources.storage import materialise
 from aftercare.sources.tables import small_table
 
 TEST_PERCENT = 20
 VALIDATION_PERCENT = 20
 N_FOLDS = 5
 HEAVY_PATIENTS = 1000
-_NOTICEABLE_SHARE = 0.003
 _GOLDEN_STEP = (5**0.5 - 1) / 2
 
 
@@ -61,29 +62,25 @@ def stratified_row_split(rows: DataFrame, seed: int = SEED) -> Column:
 def stratified_folds(patients: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add a ``fold`` to each patient's totals, so that folds share both classes' rows evenly.
 
-    Patients who hold at least 0.2% of a class, of whom there are at most 1,000, are placed one by
-    one, as are all if there are no more than that. The others are dealt out in the proportions that
-    fill up what the folds still lack.
+    The ``HEAVY_PATIENTS`` with the largest share of a class are placed one by one. The others are dealt
+    out in the proportions that fill up what the folds still lack. The heavy ones are then rearranged
+    against what remains uneven, and a warning says if a fold is still a tenth off its share.
     """
     patients = patients.withColumn("n_negative", F.col("n_rows") - F.col("n_positive"))
     classes = ("n_positive", "n_negative")
-    n_patients, *totals = patients.agg(F.count("*"), *[F.greatest(F.sum(name), F.lit(1)) for name in classes]).first()
+    totals = patients.agg(*[F.greatest(F.sum(name), F.lit(1)) for name in classes]).first()
     positive, negative = (F.col(name) / total for name, total in zip(classes, totals))
     weight, shuffled = F.greatest(positive, negative), ticket("patient_nbr", "fold", seed)
 
-    heavy_from = 2 / HEAVY_PATIENTS if n_patients > HEAVY_PATIENTS else 0
-    heavy = patients.where(weight >= heavy_from).orderBy(weight.desc(), shuffled).take(HEAVY_PATIENTS)
-    heavy_sizes = np.reshape([(row.n_positive, row.n_negative) for row in heavy], (-1, 2))
-    heavy_folds, loads = _place_heavy(heavy_sizes / totals, n_folds)
-    placed = small_table(
-        patients.sparkSession,
-        [(row.patient_nbr, row.n_rows, row.n_positive, fold) for row, fold in zip(heavy, heavy_folds)],
-        "patient_nbr bigint, n_rows bigint, n_positive bigint, fold int",
-    )
+    heavy = patients.orderBy(weight.desc(), shuffled).take(HEAVY_PATIENTS)
+    shares = np.reshape([(row.n_positive, row.n_negative) for row in heavy], (-1, 2)) / totals
+    heavy_folds = place_greedily(shares, n_folds)
+    loads = fold_loads(shares, heavy_folds, n_folds)
 
     # Two strata, rich and poor in positives, give each fold two shares to meet its two needs.
     light_positive, light_negative = (1 - loads.sum(axis=0)).tolist()
-    light = patients.join(F.broadcast(placed.select("patient_nbr")), "patient_nbr", "left_anti").withColumn(
+    heavy_ids = small_table(patients.sparkSession, [(row.patient_nbr,) for row in heavy], "patient_nbr bigint")
+    light = patients.join(F.broadcast(heavy_ids), "patient_nbr", "left_anti").withColumn(
         "stratum", (positive * light_negative > negative * light_positive).cast("int")
     )
     strata = np.zeros((2, 2))
@@ -98,31 +95,17 @@ def stratified_folds(patients: DataFrame, n_folds: int = N_FOLDS, seed: int = SE
         for stratum, ends in enumerate(upper_ends.T)
     }
     dealt = ranked(light, ["stratum"], [*classes, shuffled]).withColumn("fold", translate("stratum", folds))
-    return dealt.select(*placed.columns).unionByName(placed)
-
-
-def _place_heavy(shares: np.ndarray, n_folds: int) -> tuple[list[int], np.ndarray]:
-    """The folds of patients given as shares of both classes, heaviest first, and the folds' loads.
+    dealt, light_loads = materialise(dealt), np.zeros((n_folds, 2))
+    for fold, *sums in dealt.groupBy("fold").sum(*classes).collect():
+        light_loads[fold] = np.divide(sums, totals)
 
-    Each goes to the fold that it unbalances least. Then pairs swap folds for as long as that helps
-    noticeably; a weightless extra patient per fold lets a plain move count as a swap.
-    """
-    loads, members, folds = np.zeros((n_folds, 2)), np.zeros(n_folds), []
-    for share in shares:
-        folds.append(fold := np.lexsort((members, loads @ share))[0])
-        loads[fold] += share
-        members[fold] += 1
-
-    folds, everyone = np.array([*folds, *range(n_folds)]), np.vstack([shares, np.zeros((n_folds, 2))])
-    shifts = everyone[:, None] - everyone
-    while True:
-        gains = (shifts * (loads[folds, None] - loads[folds] - shifts)).sum(axis=2)
-        one, other = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[one, other] < _NOTICEABLE_SHARE**2:
-            return folds[: len(shares)].tolist(), loads
-        loads[folds[[other, one]]] += shifts[one, other], shifts[other, one]
-        folds[[one, other]] = folds[[other, one]]
-        folds[len(shares) :] = range(n_folds)
+    heavy_folds = even_out(shares, heavy_folds, light_loads, seed).tolist()
+    placed = small_table(
+        patients.sparkSession,
+        [(row.patient_nbr, row.n_rows, row.n_positive, fold) for row, fold in zip(heavy, heavy_folds)],
+        "patient_nbr bigint, n_rows bigint, n_positive bigint, fold int",
+    )
+    return dealt.select(*placed.columns).unionByName(placed)
 
 
 def _filling_shares(loads: np.ndarray, strata: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from aftercare.errors import LeakageError
+from aftercare.operators.fold_balance import even_out, fold_loads, place_greedily
 from aftercare.operators.splitting import assert_patients_apart, stratified_folds
 from aftercare.plans.preparation import splits
 from aftercare.sources.tables import small_table
@@ -62,13 +63,33 @@ def test_folds_are_balanced_despite_the_placeholder_patient(spark):
         [(0, 3000)] + [(1, 1)] * 3000 + [(1, 7)] * 1000 + [(0, 2)] * 3500,
         [(600, 2400)] + [(1, 4)] * 3400,
         [(150, 150)] + list(np.random.default_rng(1).integers(1, 21, (90, 2))),
+        [(150, 90)] + [(17, 17)] * 32 + [(10, 20)] * 32,
+        [(4500, 2700)] + [(510, 510)] * 32 + [(300, 600)] * 32 + [(0, 1), (1, 1)] * 600,
     ],
-    ids=["positive giant", "negative giant", "one ratio", "few and heavy"],
+    ids=["positive giant", "negative giant", "one ratio", "few and heavy", "tight fit", "tight fit among many"],
 )
 def test_folds_are_balanced_for_awkward_patients(spark, like_a_cluster, sizes):
     assert_balanced(folds_of(spark, sizes))
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_a_balanced_placement_is_found_where_one_was_planted(seed):
+    random = np.random.default_rng(seed)
+    while True:
+        kinds, folds = random.integers(0, 21, (random.integers(2, 5), 2)) + [0, 1], [[], [], [], [], []]
+        folds[0].append(random.permutation([150, random.integers(60, 151)]))
+        for fold in folds:
+            while np.sum(fold) < 440:
+                fold.append(random.choice(kinds))
+        sizes = np.concatenate(folds)
+        totals, planted = sizes.sum(axis=0), np.array([np.sum(fold, axis=0) for fold in folds])
+        if totals.min() >= 1000 and np.abs(planted / totals - 0.2).max() <= 0.02:
+            break
+    shares = sizes[np.argsort(-(sizes / totals).max(axis=1))] / totals
+    placed = even_out(shares, place_greedily(shares, 5), np.zeros((5, 2)), seed=1)
+    assert np.abs(fold_loads(shares, placed, 5) - 0.2).max() <= 0.02
+
+
 @pytest.mark.parametrize("sizes", [[(0, 1)] * 5, [(0, 10**6), (1, 0), (0, 1), (3, 0), (1, 1)]])
 def test_five_patients_fill_five_folds(spark, sizes):
     assert sorted(folds_of(spark, sizes).fold) == [0, 1, 2, 3, 4]
