@@ -13,5 +13,9 @@ class LeakageError(DataCheckError):
     """A patient is on more than one side of a split."""
 
 
+class ConvergenceError(AftercareError):
+    """A fit ran out of iterations before it reached its minimum."""
+
+
 class MissingArtifactError(AftercareError):
     """A model package or a table that an earlier job should have written is not there."""

@@ -1,8 +1,10 @@
 """Weighted, regularised logistic regression on a Spark ML feature pipeline."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.errors import DataCheckError
+from aftercare.errors import ConvergenceError, DataCheckError
 from aftercare.models import shared_passes
 from aftercare.operators.blocks import as_lists
+from aftercare.operators.encoding import model_categories
 from aftercare.operators.resampling import ClassSizes
 from aftercare.operators.scaling import learn_scaling, scaling_expressions
 from aftercare.schema import CATEGORY_PREDICTORS, COUNTS
 from aftercare.session import map_concurrently
 from aftercare.sources.storage import materialise
 
+logger = logging.getLogger(__name__)
+
+Solver = Literal["shared_passes", "spark_ml"]
+SOLVER_SETTING = "spark.aftercare.logisticSolver"
+
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 1_000_000
 MAX_ITERATIONS = 2000
@@ -60,6 +68,8 @@ class LogisticTrainer:
         self._numbers, self._texts, self._sizes = numbers, texts, ClassSizes.of(rows)
         if not self._sizes.total:
             raise DataCheckError("there are no rows to fit a logistic model on")
+        # Spark ML gathers the vocabularies unchecked, so they are first held to the bound for a model.
+        model_categories(rows, texts)
         self.preparation = _preparation(scaling_expressions(learn_scaling(rows, numbers)), texts).fit(rows)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(min(self._sizes.total // MIN_TASK_ROWS, cores), ceil(self._sizes.total / MAX_TASK_ROWS))
@@ -78,6 +88,8 @@ class LogisticTrainer:
         )
         weight = (self._sizes.row_weight(settings.positive_weight) * F.col("n_copies")).alias("weight")
         model = learner.fit(materialise(self._design.select("features", "y", weight)))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"the logistic model had not settled after {MAX_ITERATIONS} iterations")
         return PipelineModel([*self.preparation.stages, model])
 
     def _total_weight(self, settings: LogisticSettings) -> float:
@@ -85,24 +97,36 @@ class LogisticTrainer:
         negative, positive = self._sizes.weights(settings.positive_weight)
         return negative * self._sizes.negative + positive * self._sizes.positive
 
-    def fit_grid(self, settings: Sequence[LogisticSettings]) -> list[np.ndarray]:
+    def fit_grid(self, settings: Sequence[LogisticSettings], solver: Solver | None = None) -> list[np.ndarray]:
         """The coefficients, intercept last, for each of the settings; equal settings share a fit.
 
-        The fits share their passes over the rows, unless the design is too wide for a Gram matrix
-        or has a single class. Then Spark ML fits them one by one.
+        The solver is the Spark setting ``spark.aftercare.logisticSolver`` unless it is given. By default
+        the fits share their passes over the rows; 'spark_ml' fits them one by one, at any width.
         """
-        distinct = list(dict.fromkeys(settings))
-        width = _n_features(self._design) + 1
-        if width <= shared_passes.MAX_WIDTH and self._sizes.smaller:
-            weights = np.array([self._sizes.weights(one.positive_weight) for one in distinct]).T
-            l1, l2 = np.array([(one.l1_ratio / one.c, (1 - one.l1_ratio) / one.c) for one in distinct]).T
-            fitted = shared_passes.fit_together(materialise(_sparse_rows(self._design)), width, weights, l1, l2).T
-        else:
-            pipelines = map_concurrently(self._design.sparkSession, self.fit_pipeline, distinct)
-            models = [pipeline.stages[-1] for pipeline in pipelines]
-            fitted = [np.append(model.coefficients.toArray(), model.intercept) for model in models]
+        spark, distinct = self._design.sparkSession, list(dict.fromkeys(settings))
+        solver = solver or spark.conf.get(SOLVER_SETTING, "shared_passes")
+        logger.info("fitting %d logistic models with the solver %s", len(distinct), solver)
+        fitted = {"shared_passes": self._fit_together, "spark_ml": self._fit_apart}[solver](distinct)
         return [fitted[distinct.index(one)] for one in settings]
 
+    def _fit_together(self, settings: Sequence[LogisticSettings]) -> Sequence[np.ndarray]:
+        width = _n_features(self._design) + 1
+        if width > shared_passes.MAX_WIDTH:
+            raise DataCheckError(f"{width} columns are too many for shared passes; set {SOLVER_SETTING} to spark_ml")
+        if not self._sizes.smaller:
+            return [np.append(np.zeros(width - 1), np.inf if self._sizes.positive else -np.inf)] * len(settings)
+        weights = np.array([self._sizes.weights(one.positive_weight) for one in settings]).T
+        l1, l2 = np.array([(one.l1_ratio / one.c, (1 - one.l1_ratio) / one.c) for one in settings]).T
+        design = materialise(_sparse_rows(self._design).drop("encounter_id")).persist()
+        try:
+            return shared_passes.fit_together(design, width, weights, l1, l2).T
+        finally:
+            design.unpersist()
+
+    def _fit_apart(self, settings: Sequence[LogisticSettings]) -> Sequence[np.ndarray]:
+        models = [one.stages[-1] for one in map_concurrently(self._design.sparkSession, self.fit_pipeline, settings)]
+        return [np.append(model.coefficients.toArray(), model.intercept) for model in models]
+
     def score(self, models: Sequence[np.ndarray], rows: DataFrame) -> DataFrame:
         """``p`` of each encounter under each model of ``fit_grid``, whose position is ``setting_no``."""
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from aftercare.errors import DataCheckError, MissingArtifactError
+from aftercare.errors import ConvergenceError, DataCheckError, MissingArtifactError
 from aftercare.models import shared_passes
 from aftercare.models.logistic import LogisticSettings, LogisticTrainer, positive_probability
 from aftercare.plans.experiments.runs import run_leaderboard, run_threshold_curve
@@ -67,10 +67,16 @@ def test_shared_passes_and_spark_ml_find_the_same_elastic_nets(spark, monkeypatc
     trainer = LogisticTrainer(spark.createDataFrame(stays), ["visits"], ["ward"])
     grid = [LogisticSettings(0.5), LogisticSettings(0.05, 3, 0.5), LogisticSettings(0.02, 1, 1.0)]
     together = np.array(trainer.fit_grid(grid))
-    monkeypatch.setattr(shared_passes, "MAX_WIDTH", 0)
-    assert together == pytest.approx(np.array(trainer.fit_grid(grid)), abs=2e-3)
+    assert together == pytest.approx(np.array(trainer.fit_grid(grid, "spark_ml")), abs=2e-3)
     assert (together[2] == 0).any()
 
+    monkeypatch.setattr(shared_passes, "MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        trainer.fit_grid(grid)
+    monkeypatch.setattr(shared_passes, "MAX_WIDTH", 0)
+    with pytest.raises(DataCheckError, match="spark_ml"):
+        trainer.fit_grid(grid)
+
 
 def test_the_studies_build_on_each_other(spark, tmp_path):
     study = logistic.logistic_study(spark, MEDIUM, str(tmp_path)).toPandas()
@@ -101,6 +107,10 @@ def test_later_studies_fail_clearly_without_their_inputs(spark, tmp_path):
         logistic.logistic_prioritisation(spark, data_folder(tmp_path, encounters=map(encounter, range(1, 20))))
 
 
+def test_the_best_elastic_net_beats_chance_on_unseen_patients(spark):
+    assert logistic.elastic_net_search(spark, MEDIUM).where("selected").first().test_roc_auc > 0.6
+
+
 def test_the_elastic_net_search_and_the_experiment_log_agree(spark, odd_dir, tmp_path):
     search = logistic.elastic_net_search(spark, odd_dir, str(tmp_path)).toPandas()
     winner = search.loc[search.pr_auc.idxmax()]
