@@ -7,21 +7,23 @@ until one range is left. Steps have distinct rational levels, so n rows leave O(
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.functions.cells import ratio
 from aftercare.operators.joins import lookup
-from aftercare.operators.ordering import SLICE, range_slices, running_totals, slice_count
+from aftercare.operators.ordering import SLICE, range_slices, running_totals
 
+SCORES_PER_RANGE = 1_000_000
 RANGES_PER_MERGE = 64
 
 
 def fit_steps(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The best non-decreasing map, from counts per distinct ``p``: ``calibrated_p`` holds from ``from_p`` on."""
-    steps = range_slices(counts, groups, ["p"])
-    n_ranges = slice_count(steps)
+    """The best non-decreasing map, from counts per distinct ``p``: ``calibrated_p`` holds ``from_p`` ``to_p``."""
+    n_ranges = max(-(-counts.count() // SCORES_PER_RANGE), counts.sparkSession.sparkContext.defaultParallelism)
+    steps = range_slices(counts.withColumn("to_p", F.col("p")), groups, ["p"], n_ranges)
     while True:
         ranges = steps.repartitionById(n_ranges, SLICE).groupBy(*groups, SLICE)
         steps = ranges.applyInArrow(_pool_violators, steps.schema)
@@ -29,20 +31,19 @@ def fit_steps(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
             break
         steps = steps.withColumn(SLICE, F.floor(F.col(SLICE) / RANGES_PER_MERGE).cast("int"))
         n_ranges = -(-n_ranges // RANGES_PER_MERGE)
-    return steps.select(*groups, F.col("p").alias("from_p"), ratio("n_positive", "n_rows").alias("calibrated_p"))
+    level = ratio("n_positive", "n_rows").alias("calibrated_p")
+    return steps.select(*groups, F.col("p").alias("from_p"), "to_p", level)
 
 
 def _pool_violators(steps: pa.Table) -> pa.Table:
+    """Pool every run of steps that does not rise, all runs at once, until all steps rise."""
     steps = steps.sort_by("p")
-    pooled: list[tuple[int, int, int]] = []
-    for first, (n_rows, n_positive) in enumerate(zip(steps["n_rows"].to_pylist(), steps["n_positive"].to_pylist())):
-        while pooled and pooled[-1][2] * n_rows >= n_positive * pooled[-1][1]:
-            first, rows_before, positives_before = pooled.pop()
-            n_rows, n_positive = n_rows + rows_before, n_positive + positives_before
-        pooled.append((first, n_rows, n_positive))
-    firsts, n_rows, n_positive = map(list, zip(*pooled))
+    n_rows, n_positive, firsts = np.asarray(steps["n_rows"]), np.asarray(steps["n_positive"]), np.arange(len(steps))
+    while len(rising := np.flatnonzero(np.diff(n_positive / n_rows, prepend=-1) > 0)) < len(firsts):
+        firsts, (n_rows, n_positive) = firsts[rising], np.add.reduceat([n_rows, n_positive], rising, axis=1)
     kept = dict(zip(steps.column_names, steps.take(firsts).columns))
-    return pa.table({**kept, "n_rows": n_rows, "n_positive": n_positive})
+    to_p = np.maximum.reduceat(np.asarray(steps["to_p"]), firsts)
+    return pa.table({**kept, "n_rows": n_rows, "n_positive": n_positive, "to_p": to_p})
 
 
 def apply_steps(scores: DataFrame, steps: DataFrame, groups: Sequence[str]) -> DataFrame:

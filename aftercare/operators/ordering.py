@@ -16,13 +16,16 @@ from aftercare.sources.storage import materialise
 SLICE = "_slice"
 
 
-def range_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def range_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n_slices: int | None = None
+) -> DataFrame:
     """Number evenly sized, consecutive ranges of the ordering in the column ``SLICE``.
 
     Spark draws range boundaries from a sample, so the result is checkpointed to fix them for good.
     """
-    ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    return materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
+    keys = *groups, *order
+    ranges = rows.repartitionByRange(n_slices, *keys) if n_slices else rows.repartitionByRange(*keys)
+    return materialise(ranges.sortWithinPartitions(*keys).withColumn(SLICE, F.spark_partition_id()))
 
 
 def slice_count(sliced: DataFrame) -> int:

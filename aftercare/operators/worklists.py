@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.cells import ratio, sum_where
 from aftercare.functions.clinical import risk_level
+from aftercare.operators.evaluation import SWEEP_PERCENTS
 from aftercare.operators.joins import lookup
 from aftercare.operators.ordering import latest, ranked, running_totals
 from aftercare.schema import HISTORIC_BASE_RATE
@@ -17,9 +18,9 @@ UNIT_DAY = ("unit_id", "discharge_date")
 LISTED_COLUMNS = ("encounter_id", "submission_id", *UNIT_DAY, "servicio_alta", "p", "risk_level")
 
 
-def current_discharges(scored_forms: DataFrame, *extras: Column) -> DataFrame:
+def current_discharges(forms: DataFrame, *extras: Column) -> DataFrame:
     """Each encounter's latest form, whatever unit or date it names. Forms without an encounter drop out."""
-    forms = scored_forms.where(F.isnotnull("encounter_id")).select(*LISTED_COLUMNS, "submitted_at")
+    forms = forms.where(F.isnotnull("encounter_id"))
     return latest(forms, ["encounter_id"], ["submitted_at", "submission_id"], *extras).drop("submitted_at")
 
 
@@ -53,6 +54,35 @@ def header_figures(lists: DataFrame, list_key: Sequence[str]) -> DataFrame:
     )
 
 
+def matched_thresholds(listed: DataFrame, capacities: DataFrame, served_threshold: float) -> DataFrame:
+    """Per unit: the lowest whole-percent threshold whose alerts fit the capacity of all its days together.
+
+    Only counts per day and percent are shuffled; nobody has to be ranked.
+    """
+    alerts = [F.count_if(F.col("p") >= percent / 100) for percent in SWEEP_PERCENTS]
+    days = listed.groupBy(*UNIT_DAY).agg(
+        F.count("*").alias("n_listed"),
+        F.count_if(F.col("p") >= served_threshold).alias("n_alerts_served"),
+        F.array(*alerts).alias("alerts"),
+    )
+    days = lookup(days, capacities, UNIT_DAY).fillna(DEFAULT_CAPACITY, ["capacity"])
+    by_threshold = (
+        days.select("*", F.posexplode("alerts").alias("step", "n_alerts"))
+        .groupBy("unit_id", (F.col("step") + SWEEP_PERCENTS[0]).alias("threshold_pct"))
+        .agg(
+            F.sum("n_listed").alias("n_listed"),
+            F.count("*").alias("n_days"),
+            F.sum("capacity").alias("total_capacity"),
+            F.sum("n_alerts_served").alias("n_alerts_served"),
+            F.sum("n_alerts").alias("n_alerts"),
+            F.count_if(F.col("n_alerts") > F.col("capacity")).alias("n_days_over"),
+        )
+    )
+    fitting = F.when(F.col("n_alerts") <= F.col("total_capacity"), F.struct("threshold_pct", "n_alerts", "n_days_over"))
+    unit = "unit_id", "n_listed", "n_days", "total_capacity", "n_alerts_served"
+    return by_threshold.groupBy(*unit).agg(F.min(fitting).alias("lowest")).select(*unit, "lowest.*")
+
+
 def outcome_audit(lists: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per unit: how the line did on the listed encounters whose label ``y`` is in ``outcomes``."""
     known, positive, covered = F.isnotnull("y"), F.col("y") == 1, F.col("covered")

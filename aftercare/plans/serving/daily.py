@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftercare.models.package import load_served_forest
+from aftercare.models.served import ServedForest
 from aftercare.operators import worklists
 from aftercare.operators.cohort import cohort
 from aftercare.operators.forms import valid_forms
+from aftercare.operators.joins import lookup
 from aftercare.operators.ordering import ranked
 from aftercare.operators.worklists import UNIT_DAY
+from aftercare.schema import FORM_PREDICTORS
 from aftercare.sources.storage import Output, materialise
 from aftercare.sources.tables import read_encounters, read_table, spread
 
@@ -55,11 +58,32 @@ def followup_outcome_audit(spark: SparkSession, data_dir: str, package_dir: str
     return worklists.outcome_audit(lists, cohort(read_encounters(spark, data_dir)))
 
 
-def _unit_day_lists(spark: SparkSession, data_dir: str, package_dir: str | None, day: date | None = None) -> DataFrame:
+def capacity_matched_threshold(spark: SparkSession, data_dir: str, package_dir: str | None = None) -> DataFrame:
+    """Find each unit's lowest threshold whose alerts fit its capacity, next to the served threshold's alerts."""
     model = load_served_forest(spark, data_dir, package_dir)
-    current = worklists.current_discharges(model.score(valid_forms(spread(read_table(spark, data_dir, "shift_rows")))))
-    if day is not None:
-        # Only now, because a correction may have moved an encounter to or from this date.
-        current = current.where(F.col("discharge_date") == day)
-    capacities = worklists.declared_capacities(read_table(spark, data_dir, "unit_capacity"))
-    return worklists.unit_day_lists(current, capacities)
+    listed = _scored_discharges(spark, data_dir, model)
+    return worklists.matched_thresholds(listed, _capacities(spark, data_dir), model.threshold)
+
+
+def _unit_day_lists(spark: SparkSession, data_dir: str, package_dir: str | None, day: date | None = None) -> DataFrame:
+    listed = _scored_discharges(spark, data_dir, load_served_forest(spark, data_dir, package_dir), day)
+    return worklists.unit_day_lists(materialise(listed), _capacities(spark, data_dir, day))
+
+
+def _capacities(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    declared = read_table(spark, data_dir, "unit_capacity")
+    return worklists.declared_capacities(declared.where(F.col("discharge_date") == day) if day else declared)
+
+
+def _scored_discharges(spark: SparkSession, data_dir: str, model: ServedForest, day: date | None = None) -> DataFrame:
+    """Score the current form of each encounter, of one day if it is given. No other form is scored."""
+    forms = valid_forms(spread(read_table(spark, data_dir, "shift_rows")))
+    forms = forms.select("encounter_id", "submission_id", "submitted_at", *UNIT_DAY, "servicio_alta", *FORM_PREDICTORS)
+    if day is None:
+        current = worklists.current_discharges(forms)
+    else:
+        # A correction may have moved an encounter to or from the day, so all forms of its encounters compete.
+        on_day = F.col("discharge_date") == day
+        named = forms.where(on_day).select("encounter_id").distinct()
+        current = worklists.current_discharges(lookup(forms, named, ["encounter_id"], "left_semi")).where(on_day)
+    return model.score(current).select(*worklists.LISTED_COLUMNS)

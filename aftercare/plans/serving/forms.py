@@ -8,13 +8,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aftercare.functions.clinical import risk_level
+from aftercare.models.calibration import Calibration
 from aftercare.models.package import anchor_score, current_release, load_served_forest
 from aftercare.models.served import ServedForest
+from aftercare.operators.cohort import cohort
+from aftercare.operators.features import form_predictors
 from aftercare.operators.forms import FORM_FIELDS, valid_forms, validate_forms
+from aftercare.operators.joins import lookup
 from aftercare.operators.worklists import weightiest_factors
-from aftercare.schema import FORM_PREDICTORS
+from aftercare.schema import FORM_PREDICTORS, HISTORIC_BASE_RATE
 from aftercare.sources.storage import Output, materialise
-from aftercare.sources.tables import read_submissions
+from aftercare.sources.tables import read_encounters, read_submissions, read_table, spread
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +48,37 @@ def form_scoring(spark: SparkSession, data_dir: str, package_dir: str | None = N
     return scored.select("submission_id", "encounter_id", "p", "risk_level", "threshold", "model_version")
 
 
+def calibrated_form_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    package_dir: str | None = None,
+    calibration_dir: str | None = None,
+) -> DataFrame:
+    """Give every valid form a risk calibrated on past outcomes, with its band and its ratio to the base rate.
+
+    Encounters that any form names are left out of the past, so no form's own outcome counts. The
+    calibration is saved; name this run's output folder as ``calibration_dir`` to use it on later forms.
+    """
+    model = load_served_forest(spark, data_dir, package_dir)
+    output = Output.at(spark, calibration_dir or output_dir, "calibrated_form_scoring")
+    if calibration_dir is None:
+        named = read_table(spark, data_dir, "shift_rows").select("encounter_id").distinct()
+        past = form_predictors(cohort(spread(read_encounters(spark, data_dir))))
+        Calibration.fit_and_save(model.score(lookup(past, named, ["encounter_id"], "left_anti")), model.version, output)
+
+    scored, risk = model.score(valid_forms(read_submissions(spark, data_dir))), F.col("calibrated_p")
+    return scored.withColumn("calibrated_p", Calibration.load(output, model.version).calibrated("p")).select(
+        "submission_id",
+        "encounter_id",
+        "p",
+        risk,
+        F.when(risk.isNotNull(), risk_level(risk, high_from=2 * HISTORIC_BASE_RATE)).alias("risk_band"),
+        (risk / HISTORIC_BASE_RATE).alias("times_base"),
+        "model_version",
+    )
+
+
 def risk_factor_contributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, package_dir: str | None = None
 ) -> DataFrame:

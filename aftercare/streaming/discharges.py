@@ -1,6 +1,9 @@
-"""Following each encounter, and each unit's day, while corrections arrive late and out of order."""
+"""Following each encounter, and each unit's day, while corrections arrive late and out of order.
 
-from pyspark.sql import DataFrame, SparkSession
+Encounters are stored in ``n_buckets`` hash buckets, a number that has to stay the same for an output folder.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,13 +11,14 @@ from aftercare.models.package import load_served_forest
 from aftercare.models.served import ServedForest
 from aftercare.operators import worklists
 from aftercare.operators.forms import valid_forms
-from aftercare.operators.joins import lookup, union_all
-from aftercare.operators.worklists import UNIT_DAY
+from aftercare.operators.joins import lookup
+from aftercare.operators.worklists import LISTED_COLUMNS, UNIT_DAY
 from aftercare.sources.keyed_table import KeyedTable
 from aftercare.sources.storage import Output, materialise
 from aftercare.sources.tables import read_table
 from aftercare.streaming.inbox import FILES_PER_BATCH, for_each_batch, new_submissions, run
 
+N_BUCKETS = 16
 FIGURE_FIELDS = (
     "unit_id bigint, discharge_date date, n_discharges bigint, capacity int, n_covered bigint, "
     "risk_covered double, n_high_uncovered bigint"
@@ -29,12 +33,13 @@ def stream_discharge_upsert(
     package_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     continuous: bool = False,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Keep one current, scored record per encounter; an older form never replaces a newer one."""
     output = Output.at(spark, output_dir, "stream_discharge_upsert")
     model = load_served_forest(spark, data_dir, package_dir)
     updates = _current_records(new_submissions(spark, data_dir, inbox_dir, files_per_batch), model)
-    table = KeyedTable(output, "current_discharges", ["encounter_id"], updates.schema)
+    table = KeyedTable(output, "current_discharges", ["encounter_id"], updates.schema, _bucket(n_buckets))
     run(for_each_batch(updates, lambda batch, batch_no: table.upsert(batch_no, batch)), output, table.name, continuous)
     return table.read()
 
@@ -47,25 +52,33 @@ def stream_daily_indicators(
     package_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     continuous: bool = False,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Keep each unit's daily header figures current, ranking again only the days that a batch touches.
 
-    A correction that moves an encounter touches both the day it leaves and the day it joins.
+    A correction that moves an encounter touches both the day it leaves and the day it joins. So a
+    narrow table by encounter tells where each one was, and a copy by date holds the days' discharges.
     """
     output = Output.at(spark, output_dir, "stream_daily_indicators")
     model = load_served_forest(spark, data_dir, package_dir)
     updates = _current_records(new_submissions(spark, data_dir, inbox_dir, files_per_batch), model)
     capacities = materialise(worklists.declared_capacities(read_table(spark, data_dir, "unit_capacity")))
-    discharges = KeyedTable(output, "listed_discharges", ["encounter_id"], updates.schema)
-    figures = KeyedTable(output, "daily_indicators", UNIT_DAY, StructType.fromDDL(FIGURE_FIELDS))
+    place, by_date = ["encounter_id", *UNIT_DAY], F.col("discharge_date")
+    places = KeyedTable(output, "encounter_days", ["encounter_id"], updates.select(*place).schema, _bucket(n_buckets))
+    discharges = KeyedTable(output, "listed_discharges", place, updates.schema, by_date)
+    figures = KeyedTable(output, "daily_indicators", UNIT_DAY, StructType.fromDDL(FIGURE_FIELDS), by_date)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
-        replaced = discharges.read(before_batch=batch_no).join(batch, "encounter_id", "left_semi")
-        days = materialise(union_all(rows.select(*UNIT_DAY) for rows in (replaced, batch)).distinct())
-        discharges.upsert(batch_no, batch)
-        listed = lookup(discharges.read(), days, UNIT_DAY, "left_semi")
+        stored = places.read(places.parts_of(batch), before_batch=batch_no)
+        before = lookup(stored, batch.select("encounter_id"), ["encounter_id"], "left_semi")
+        # A place that an encounter left, or a day that lost its last one, is stored with nulls to retire its old row.
+        changes = materialise(batch.unionByName(before.join(batch, place, "left_anti"), allowMissingColumns=True))
+        places.upsert(batch_no, batch)
+        discharges.upsert(batch_no, changes)
+
+        days = materialise(changes.select(*UNIT_DAY).distinct())
+        listed = lookup(discharges.read(discharges.parts_of(days)).dropna(subset="p"), days, UNIT_DAY, "left_semi")
         lists = worklists.unit_day_lists(listed, capacities.join(days, list(UNIT_DAY), "left_semi"))
-        # A day that lost its last encounter is stored with null figures, which retires its old row.
         figures.upsert(batch_no, days.join(worklists.header_figures(lists, UNIT_DAY), list(UNIT_DAY), "left"))
 
     run(for_each_batch(updates, refresh), output, figures.name, continuous)
@@ -73,4 +86,9 @@ def stream_daily_indicators(
 
 
 def _current_records(submissions: DataFrame, model: ServedForest) -> DataFrame:
-    return worklists.current_discharges(model.score(valid_forms(submissions)), F.count("*").alias("n_versions"))
+    scored = model.score(valid_forms(submissions)).select(*LISTED_COLUMNS, "submitted_at")
+    return worklists.current_discharges(scored, F.count("*").alias("n_versions"))
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("encounter_id"), F.lit(n_buckets))

@@ -9,12 +9,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from aftercare.reference_sql import reference_sql
-from aftercare.schema import COUNTS, TEXT_COLUMNS
+from aftercare.schema import COUNTS, FORM_CATEGORIES, FORM_NUMBERS, TEXT_COLUMNS
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
 SMALL, MEDIUM = str(DATA / "sf0.001"), str(DATA / "sf0.01")
@@ -134,3 +135,22 @@ def roc_auc(y: Iterable[int], p: Iterable[float]) -> float:
     """The share of positive-negative pairs in the right order, by looking at every pair."""
     y, p = np.array(list(y)), np.array(list(p))
     return float((np.sign(p[y == 1, None] - p[y == 0]).mean() + 1) / 2)
+
+
+def walk(nodes: Mapping, row: Mapping, tree_no: int) -> float:
+    """The leaf that a row reaches in one tree, whose nodes are given by tree and node number."""
+    node_no = 1
+    while (node := nodes[tree_no, node_no])["node_kind"] != "leaf":
+        value = row[node["feature"]]
+        node_no = 2 * node_no + (value > node["cut"] if node["node_kind"] == "at_most" else value != node["category"])
+    return node["p"]
+
+
+def served_history(data_dir: str) -> pd.DataFrame:
+    """The cohort rows that the form model can read, scored by walking the packaged trees one by one."""
+    nodes = {(node["tree_no"], node["node_no"]): node for node in table_rows(data_dir, "forest_nodes")}
+    trees = sorted({tree_no for tree_no, _ in nodes})
+    rows = pd.DataFrame(expected_rows("working_cohort", data_dir)).dropna(subset=list(FORM_NUMBERS))
+    cases = rows.fillna(dict.fromkeys(FORM_CATEGORIES, "?")).to_dict("records")
+    leaves = [np.array([walk(nodes, case, tree_no) for case in cases]) for tree_no in trees]
+    return rows.assign(p=sum(leaves) / len(trees))

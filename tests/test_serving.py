@@ -8,13 +8,31 @@ import numpy as np
 import pytest
 
 from aftercare.errors import DataCheckError, MissingArtifactError
+from aftercare.models.served import ServedForest
 from aftercare.operators.forms import FORM_FIELDS
 from aftercare.plans.serving.daily import daily_worklist
-from aftercare.plans.serving.forms import form_scoring, form_validation, risk_factor_contributions, served_model_guard
+from aftercare.plans.serving.forms import (
+    calibrated_form_scoring,
+    form_scoring,
+    form_validation,
+    risk_factor_contributions,
+    served_model_guard,
+)
 from aftercare.plans.serving.shifts import shift_file_worklist
 from aftercare.schema import FORM_PREDICTORS
 from tests.odd_tables import csv_text
-from tests.support import DAY, SMALL, csv_rows, data_folder, expected_rows, form, rows_of, table_rows, text_of
+from tests.support import (
+    DAY,
+    SMALL,
+    csv_rows,
+    data_folder,
+    expected_rows,
+    form,
+    rows_of,
+    served_history,
+    table_rows,
+    text_of,
+)
 
 COALITIONS = np.arange(1 << len(FORM_PREDICTORS))
 
@@ -110,3 +128,37 @@ def test_a_rerun_for_one_date_replaces_only_that_date(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "daily_lists")).select("encounter_id", "discharge_date")
     assert dict(stored.collect()) == {2: next_day, 3: DAY, 4: DAY, 5: DAY}
     assert [row["encounter_id"] for row in csv_rows(tmp_path / "daily_export")] == ["5", "3"]
+
+
+def test_a_run_for_one_date_scores_only_its_current_forms(spark, tmp_path, monkeypatch):
+    later, scored, score = {"discharge_date": DAY + timedelta(1)}, [], ServedForest.score
+    moved = [form(3, 2), form(4, 2, **later), form(5, 3, **later), form(6, 3)]
+    forms = [form(1, 1), form(2, 1), *moved, form(7, 4, **later)]
+
+    def note_and_score(model, rows):
+        scored.extend(row.submission_id for row in rows.collect())
+        return score(model, rows)
+
+    monkeypatch.setattr(ServedForest, "score", note_and_score)
+    listed = daily_worklist(spark, data_folder(tmp_path, shift_rows=forms), discharge_date=DAY)
+    assert sorted(scored) == sorted(row.submission_id for row in listed.collect()) == [2, 6]
+
+
+def test_calibrated_risks_interpolate_the_isotonic_fit_of_other_encounters(spark, tmp_path):
+    history = served_history(SMALL)
+    history = history[~history.encounter_id.isin([row["encounter_id"] for row in table_rows(SMALL, "shift_rows")])]
+    counts = history.groupby("p").y.agg(["size", "sum"])
+    rows, hits = (np.append(0, counts[column].cumsum()) for column in counts)
+    means = ((hits[at:] - hits[:at, None]) / (rows[at:] - rows[:at, None]) for at in range(1, len(rows)))
+    levels = [around.min(axis=1).max() for around in means]
+
+    found = calibrated_form_scoring(spark, SMALL, str(tmp_path)).toPandas().sort_values("p")
+    assert len(found) == len(expected_rows("form_scoring", SMALL)) and found.calibrated_p.is_monotonic_increasing
+    assert found.calibrated_p.tolist() == pytest.approx(np.interp(found.p, counts.index, levels), abs=1e-12)
+    assert (found.risk_band == np.array(["bajo", "medio", "alto"])[np.digitize(found.times_base, [1, 2])]).all()
+
+    no_history = data_folder(tmp_path / "in", encounters=[])
+    uncalibrated = calibrated_form_scoring(spark, no_history).select("calibrated_p", "risk_band", "times_base")
+    assert set(uncalibrated.collect()) == {(None, None, None)}
+    reused = calibrated_form_scoring(spark, no_history, calibration_dir=str(tmp_path)).toPandas()
+    assert sorted(reused.calibrated_p) == found.calibrated_p.tolist()

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from aftercare.jobs import JOBS
 from aftercare.sources.keyed_table import KeyedTable
 from aftercare.streaming import inbox
-from tests.support import SMALL, assert_same_rows, expected_rows, form, rows_of, table_rows, write_rows
+from tests.support import DAY, SMALL, assert_same_rows, expected_rows, form, rows_of, table_rows, write_rows
 
 UPSERTING = ["stream_form_rejects", "stream_discharge_upsert", "stream_daily_indicators"]
 
@@ -72,3 +73,24 @@ def test_a_day_disappears_when_its_last_encounter_moves(spark, tmp_path):
         write_rows(tmp_path / f"in/{number}.parquet", "shift_rows", [arrival])
         figures = JOBS["stream_daily_indicators"](spark, SMALL, str(tmp_path / "out"), inbox_dir=str(tmp_path / "in"))
         assert [row.unit_id for row in figures.collect()] == units
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_bucket_and_dates(spark, tmp_path, monkeypatch):
+    def drain(name, forms):
+        write_rows(tmp_path / f"in/{name}.parquet", "shift_rows", forms)
+        JOBS["stream_daily_indicators"](spark, SMALL, str(tmp_path / "out"), inbox_dir=str(tmp_path / "in"))
+
+    def read_and_note(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        parts_read.setdefault(table.name, set()).update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    drain("many", [form(number, number, discharge_date=DAY + timedelta(number % 9)) for number in range(90)])
+    read, parts_read = KeyedTable.read, {}
+    monkeypatch.setattr(KeyedTable, "read", read_and_note)
+    drain("moved", [form(100, 1)])
+
+    dates = {"part=2025-02-03", "part=2025-02-04"}
+    assert parts_read["listed_discharges"] == dates and len(parts_read["encounter_days"]) == 1
+    written = {path.name for path in tmp_path.glob("out/*/000000000001/rows/part=*")}
+    assert written == dates | parts_read["encounter_days"]
