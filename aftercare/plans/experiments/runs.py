@@ -31,6 +31,11 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.sweep_winners(read_table(spark, data_dir, "tracking_runs"))
 
 
+def sweep_effect_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which settings matter: for every logged sweep, the parameters it varied and how far each metric moved."""
+    return run_log.sweep_effects(read_table(spark, data_dir, "tracking_runs"))
+
+
 def search_results_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each experiment's forest searches into one ranked table with every configuration once."""
     merged = run_log.rank_configurations(run_log.tried_configurations(read_table(spark, data_dir, "tracking_runs")))
