@@ -6,12 +6,11 @@ trees, the depth or the rows needed to split share one *growth*, because a small
 first trees of a larger one, and a more restricted tree is the top of a freer one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cache, partial
 from itertools import starmap
 from math import ceil
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from aftercare.errors import DataCheckError
 from aftercare.functions.cells import text_array
-from aftercare.models import grow_by_rows, grow_by_trees
+from aftercare.models.growth import grow
 from aftercare.models.search_space import ForestSettings
 from aftercare.models.trees import Trees
 from aftercare.operators.blocks import as_lists, as_matrix, cogroup_by_task, every_block, own_block
@@ -33,8 +32,6 @@ from aftercare.operators.resampling import ClassSizes
 from aftercare.schema import SEED
 from aftercare.sources.storage import Output, materialise
 
-Trainer = Literal["auto", "spark_ml"]
-
 ROWS_PER_BLOCK = 500_000
 NODES_PER_BLOCK = 4_000_000
 
@@ -64,20 +61,10 @@ class Encoding:
         """The predictors in vector order."""
         return [*self.numbers, *self.categories]
 
-    @property
-    def n_features(self) -> int:
-        """How many numbers and categories a tree can test."""
-        return len(self.numbers) + sum(map(len, self.categories.values()))
-
-    @property
-    def vector_length(self) -> int:
-        """How many entries a feature vector has."""
-        return self.n_features if self.blended else len(self.columns)
-
     @property
     def n_numbers(self) -> int:
         """How many leading entries of the vector are numbers rather than codes."""
-        return self.n_features if self.blended else len(self.numbers)
+        return len(self.numbers) + (sum(map(len, self.categories.values())) if self.blended else 0)
 
     def features(self, rows: DataFrame, element_type: str = "float") -> Column:
         """The feature vector of each of the rows."""
@@ -104,7 +91,7 @@ def shared_growths(settings: Sequence[ForestSettings]) -> dict[ForestSettings, l
     families: dict[tuple, list[int]] = {}
     canonical = [one.canonical() for one in settings]
     for position, one in enumerate(canonical):
-        families.setdefault((one.positive_weight, one.min_leaf, one.criterion), []).append(position)
+        families.setdefault((one.positive_weight, one.min_leaf, one.criterion, one.max_features), []).append(position)
     growths = {}
     for positions in families.values():
         family = [canonical[position] for position in positions]
@@ -119,7 +106,7 @@ def shared_growths(settings: Sequence[ForestSettings]) -> dict[ForestSettings, l
 
 
 def _sample_of(rows: DataFrame) -> Column:
-    return (F.col("sample") if "sample" in rows.columns else F.lit(0)).alias("sample")
+    return (F.col("sample") if "sample" in rows.columns else F.lit(0)).cast("int").alias("sample")
 
 
 @dataclass(frozen=True)
@@ -132,32 +119,37 @@ class Forests:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        predictors: Sequence[str],
-        settings: Sequence[ForestSettings],
-        trainer: Trainer = "auto",
-        seed: int = SEED,
+        cls, rows: DataFrame, predictors: Sequence[str], settings: Sequence[ForestSettings], seed: int = SEED
     ) -> "Forests":
         """Learn ``y`` from rows that may carry ``n_copies`` and a ``sample`` number from 0.
 
-        The samples are counted first. If each is within the bounds of ``grow_by_trees``, tasks
-        share out the trees; otherwise, or if ``trainer`` says so, Spark ML shares out the rows.
-        A forest only ever tests categories that occur in its own sample.
+        The samples share only the numbering of the categories. Each learns its own bins and usable
+        predictors, so its forests are exactly those that it would give if it were fitted alone.
         """
         encoding = Encoding.learn(rows, predictors)
         n_copies = copies_of(rows).alias("n_copies")
         encoded = materialise(rows.select(_sample_of(rows), encoding.features(rows), "y", n_copies))
         counts = score_counts(encoded, "sample").collect()
         samples = {sample: ClassSizes(n_rows - n_positive, n_positive) for sample, n_rows, n_positive in counts}
-        if not samples:
+        if len(samples) <= max(samples, default=0):
             raise DataCheckError("there are no rows to fit a forest on")
-        most_rows = max(sizes.total for sizes in samples.values())
-        bounded = grow_by_trees.fits_a_task(most_rows, encoding.vector_length, encoding.n_features)
-        grow = grow_by_trees.grow if bounded and trainer == "auto" else grow_by_rows.grow
         trees = grow(encoded, encoding.n_numbers, samples, list(shared_growths(settings)), seed)
         return cls(materialise(trees), encoding, tuple(settings))
 
+    def of_sample(self, sample: int) -> "Forests":
+        """One sample's forests on their own."""
+        return replace(self, trees=self.trees.where(F.col("sample") == sample).withColumn("sample", F.lit(0)))
+
+    def shape(self) -> tuple[int, int]:
+        """The number of trees, and the depth of the deepest leaf with the roots at 0."""
+
+        def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"n_trees": [len(batch)], "depth": [len(list(Trees(batch, 0).levels()))]})
+
+        per_batch = self.trees.mapInArrow(depths, "n_trees bigint, depth bigint")
+        return tuple(per_batch.agg(F.sum("n_trees"), F.max("depth")).first())
+
     def score(self, rows: DataFrame, keep: Sequence[str], features: Column | None = None) -> DataFrame:
         """The ``keep`` columns, which must tell the rows apart, with ``p`` for each ``setting_no``.
 

@@ -1,13 +1,13 @@
 """What all forest experiments share: the rows, their patient split, and how a forest is put to the test."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.models.forest import Forests, Trainer
+from aftercare.models.forest import Forests
 from aftercare.models.search_space import ForestSettings
 from aftercare.operators import resampling
 from aftercare.operators.cohort import cohort, patient_totals
@@ -17,7 +17,8 @@ from aftercare.operators.features import FOREST_CATEGORIES, distinct_forest_rows
 from aftercare.operators.joins import lookup, union_all
 from aftercare.operators.splitting import N_FOLDS, assert_patients_apart, holdout_split, stratified_folds
 from aftercare.schema import DECISION_THRESHOLD, PREDICTORS
-from aftercare.sources.storage import materialise
+from aftercare.session import map_concurrently
+from aftercare.sources.storage import Output, materialise
 
 FAMILY = "bosque-aleatorio"
 SCORED_COLUMNS = ("encounter_id", "patient_nbr", "y", "split", "n_copies")
@@ -27,9 +28,31 @@ Imbalance = Literal["ninguno", "class_weight", "peso", "sobremuestreo", "submues
 WEIGHTING_MODES = {"ninguno": 1, "class_weight": None, "peso": 5}
 
 
-def settings_for(imbalance: Imbalance) -> ForestSettings:
-    """The standard forest under an imbalance mode. Resampled rows are not weighted as well."""
-    return ForestSettings(positive_weight=WEIGHTING_MODES.get(imbalance, 1))
+@dataclass(frozen=True)
+class Recipe:
+    """All that decides a forest apart from its rows."""
+
+    settings: ForestSettings = ForestSettings()
+    imbalance: Imbalance = "class_weight"
+    predictors: Sequence[str] = PREDICTORS
+
+    @classmethod
+    def under(
+        cls, imbalance: Imbalance, predictors: Sequence[str] = PREDICTORS, settings: ForestSettings = ForestSettings()
+    ) -> "Recipe":
+        """The settings with the mode's class weights. 'peso' keeps a given weight; resampled rows get none."""
+        own_weight = settings.positive_weight if imbalance == "peso" else None
+        weighted = replace(settings, positive_weight=own_weight or WEIGHTING_MODES.get(imbalance, 1))
+        return cls(weighted, imbalance, predictors)
+
+    def logged(self) -> dict[str, object]:
+        """The recipe as parameters of a logged run."""
+        return {"desbalance": self.imbalance, "predictoras": ",".join(self.predictors), **self.settings.logged()}
+
+
+def numbered_samples(samples: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables, telling them apart by a ``sample`` number from 0."""
+    return union_all(rows.withColumn("sample", F.lit(number)) for number, rows in enumerate(samples))
 
 
 def rebalance(rows: DataFrame, imbalance: Imbalance, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -50,10 +73,7 @@ def rebalance(rows: DataFrame, imbalance: Imbalance, predictors: Sequence[str] =
         case "nearmiss":
             rows = rows.join(resampling.near_miss(rows, "row_no", numbers, texts).where("kept"), "row_no", "left_semi")
         case "smote":
-            # Trees see numbers in bins anyway, and two tell how far a blend leans either way.
-            binned_gap = F.when(F.col("gap") < 0.5, 0.25).otherwise(0.75)
-            synthetic = resampling.smote(rows, "row_no", numbers, texts).withColumn("gap", binned_gap)
-            rows = resampling.with_synthetic_rows(rows, synthetic, texts)
+            rows = resampling.with_synthetic_rows(rows, resampling.smote(rows, "row_no", numbers, texts), texts)
         case _:
             raise ValueError(f"unknown imbalance mode {imbalance!r}")
     return materialise(rows.withColumn("n_copies", n_copies).select(*fitted_columns))
@@ -66,27 +86,24 @@ class ForestStudy:
     rows: DataFrame
     patients: DataFrame
     common_categories: DataFrame
-    trainer: Trainer
     n_folds: int = 0
 
     @classmethod
-    def prepare(
-        cls, encounters: DataFrame, trainer: Trainer = "auto", splitter: Callable[[DataFrame], Column] = holdout_split
-    ) -> "ForestStudy":
+    def prepare(cls, encounters: DataFrame, splitter: Callable[[DataFrame], Column] = holdout_split) -> "ForestStudy":
         """Build the predictors of the cohort and split its patients, stopping if any is on two sides."""
         rows, common = distinct_forest_rows(cohort(encounters))
         patients = materialise(patient_totals(rows))
         split = splitter(patients)
-        study = cls(rows.withColumn("split", split), patients.withColumn("split", split), common, trainer)
+        study = cls(rows.withColumn("split", split), patients.withColumn("split", split), common)
         assert_patients_apart(study.rows, "split")
         return study
 
     def with_folds(self, n_folds: int = N_FOLDS) -> "ForestStudy":
         """Deal the training patients into folds; test rows get a null ``fold``."""
-        folds = stratified_folds(self.patients.where(F.col("split") == "train"), n_folds)
-        rows = materialise(lookup(self.rows, folds.select("patient_nbr", "fold"), ["patient_nbr"]))
+        folds = stratified_folds(self.patients.where(F.col("split") == "train"), n_folds).select("patient_nbr", "fold")
+        rows = materialise(lookup(self.rows, folds, ["patient_nbr"]))
         assert_patients_apart(rows, "split", "fold")
-        return replace(self, rows=rows, n_folds=n_folds)
+        return replace(self, rows=rows, patients=materialise(patient_totals(rows, "split", "fold")), n_folds=n_folds)
 
     def part(self, *splits: str) -> DataFrame:
         """The rows of the given splits."""
@@ -96,7 +113,25 @@ class ForestStudy:
         self, rows: DataFrame, settings: Sequence[ForestSettings], predictors: Sequence[str] = PREDICTORS
     ) -> Forests:
         """Fit a forest for each of the settings."""
-        return Forests.fit(rows, predictors, settings, self.trainer)
+        return Forests.fit(rows, predictors, settings)
+
+    def fit_recipe(self, recipe: Recipe, samples: Sequence[Column]) -> Forests:
+        """Fit the recipe's forest on each sample, given as a condition on the rows."""
+        rows = self._resampled(samples, recipe.imbalance, recipe.predictors)
+        return self.fit(rows, [recipe.settings], recipe.predictors)
+
+    def _resampled(self, samples: Sequence[Column], imbalance: Imbalance, predictors: Sequence[str]) -> DataFrame:
+        def rebalanced(sample: Column) -> DataFrame:
+            return rebalance(self.rows.where(sample), imbalance, predictors)
+
+        return numbered_samples(map_concurrently(self.rows.sparkSession, rebalanced, samples))
+
+    def save(self, forest: Forests, threshold: float, output: Output) -> Output:
+        """Store a forest as a new version, with the categories that were too common to pool."""
+        saved = output.next_version("forest")
+        saved.table("common_categories", self.common_categories)
+        forest.save(saved, threshold)
+        return saved
 
     def test_records(self, forests: Forests) -> list[dict]:
         """The evaluation record of each forest on the test rows, in the order of their settings."""
@@ -109,16 +144,8 @@ class ForestStudy:
 
         Any resampling is done within each fold's fitting rows, so the scored fold is never touched.
         """
-        train = self.part("train")
-        if imbalance in WEIGHTING_MODES:
-            other_folds = F.array_remove(F.lit(list(range(self.n_folds))), F.col("fold"))
-            samples = train.withColumn("sample", F.explode(other_folds))
-        else:
-            samples = union_all(
-                rebalance(train.where(F.col("fold") != fold), imbalance).withColumn("sample", F.lit(fold))
-                for fold in range(self.n_folds)
-            )
-        held_out = train.withColumn("sample", F.col("fold"))
+        samples = self._resampled([F.col("fold") != fold for fold in range(self.n_folds)], imbalance, PREDICTORS)
+        held_out = self.part("train").withColumn("sample", F.col("fold"))
         return materialise(self.fit(samples, settings).score(held_out, [*SCORED_COLUMNS, "fold"]))
 
 

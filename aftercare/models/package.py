@@ -93,9 +93,14 @@ def current_release(spark: SparkSession, package_dir: str) -> Output:
     return Output(spark, package_dir).latest_version(_RELEASES, last_part="metrics")
 
 
-def load_served_forest(spark: SparkSession, data_dir: str, package_dir: str | None = None) -> ServedForest:
-    """The current release of a package, or else the ``forest_nodes`` table among the inputs."""
+def served_nodes(spark: SparkSession, data_dir: str, package_dir: str | None = None) -> DataFrame:
+    """The nodes of a package's current release, or else the ``forest_nodes`` table among the inputs."""
     nodes = current_release(spark, package_dir).path("nodes") if package_dir else table_path(data_dir, "forest_nodes")
     if not exists(spark, nodes):
         raise MissingArtifactError(f"no model package at {nodes}")
-    return ServedForest.from_nodes(spark.read.parquet(nodes))
+    return spark.read.parquet(nodes)
+
+
+def load_served_forest(spark: SparkSession, data_dir: str, package_dir: str | None = None) -> ServedForest:
+    """The forest of ``served_nodes``."""
+    return ServedForest.from_nodes(served_nodes(spark, data_dir, package_dir))

@@ -1,6 +1,7 @@
 """The settings of a forest and the grid over which they are searched."""
 
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import product
 
 DEPTH_LIMIT = 30
@@ -8,7 +9,11 @@ DEPTH_LIMIT = 30
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. A ``positive_weight`` of None gives both classes the same total weight."""
+    """How a forest is grown. A ``positive_weight`` of None gives both classes the same total weight.
+
+    ``min_leaf`` and ``min_split`` both count rows of a tree's bootstrap sample, so a row drawn twice counts twice.
+    ``max_features`` is the share of the predictors tried per node; None tries their square root.
+    """
 
     positive_weight: int | None = None
     n_trees: int = 400
@@ -16,11 +21,23 @@ class ForestSettings:
     min_leaf: int = 10
     min_split: int = 2
     criterion: str = "gini"
+    max_features: float | None = None
 
     def __post_init__(self) -> None:
         if self.criterion not in SEARCH_GRID["criterion"]:
             raise ValueError(f"criterion must be one of {', '.join(SEARCH_GRID['criterion'])}")
 
+    def with_assignments(self, assignments: Sequence[str]) -> "ForestSettings":
+        """These settings changed by texts such as ``max_depth=12``."""
+        readers = {"criterion": str, "max_features": float}
+        changes = dict(assignment.split("=") for assignment in assignments)
+        return replace(self, **{name: readers.get(name, int)(value) for name, value in changes.items()})
+
+    def n_tried(self, n_predictors: int) -> int:
+        """How many of the predictors a node tries."""
+        wanted = n_predictors**0.5 if self.max_features is None else n_predictors * self.max_features
+        return min(max(int(wanted), 1), n_predictors)
+
     def canonical(self) -> "ForestSettings":
         """The one spelling of all settings that grow the same forest."""
         return replace(
@@ -32,7 +49,8 @@ class ForestSettings:
 
     def logged(self) -> dict[str, object]:
         """The settings as parameters of a logged run."""
-        return {LOGGED_NAMES[name]: "balanced" if value is None else value for name, value in asdict(self).items()}
+        searched = {logged: getattr(self, name) or "balanced" for name, logged in LOGGED_NAMES.items()}
+        return searched | {"hp_max_features": self.max_features or "sqrt"}
 
 
 # The values that a search tries for each setting, and the setting's name in the experiment log.

@@ -19,6 +19,16 @@ from aftercare.schema import FORM_CATEGORIES, FORM_NUMBERS
 MAX_SERVED_NODES = 500 * 2**13
 
 
+def bounded_nodes(node_table: DataFrame) -> pa.Table:
+    """A package's nodes in order of tree and node; fails if there are none or too many to serve."""
+    nodes = node_table.limit(MAX_SERVED_NODES + 1).toArrow()
+    if not len(nodes):
+        raise MissingArtifactError("the model package holds no tree")
+    if len(nodes) > MAX_SERVED_NODES:
+        raise DataCheckError(f"a served forest may have at most {MAX_SERVED_NODES} nodes")
+    return nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+
+
 @dataclass(frozen=True)
 class ServedForest:
     """A forest over the ten form predictors, small enough to be sent to every task."""
@@ -31,12 +41,7 @@ class ServedForest:
     @classmethod
     def from_nodes(cls, node_table: DataFrame) -> "ServedForest":
         """Load a table with one row per node, in which node n leads to 2n if its test holds, else to 2n+1."""
-        nodes = node_table.limit(MAX_SERVED_NODES + 1).toArrow().to_pandas().sort_values(["tree_no", "node_no"])
-        if nodes.empty:
-            raise MissingArtifactError("the model package holds no tree")
-        if len(nodes) > MAX_SERVED_NODES:
-            raise DataCheckError(f"a served forest may have at most {MAX_SERVED_NODES} nodes")
-
+        nodes = bounded_nodes(node_table).to_pandas()
         column, cut, categories = np.full(len(nodes), LEAF), nodes["cut"].to_numpy(copy=True), {}
         for position, name in enumerate([*FORM_NUMBERS, *FORM_CATEGORIES]):
             kind = "at_most" if name in FORM_NUMBERS else "equals"

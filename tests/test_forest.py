@@ -1,16 +1,20 @@
-"""Forests from both trainers: their trees, their scores and the sharing between settings."""
+"""Forests: their trees, their scores and the sharing between settings."""
 
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
-from aftercare.models import forest, grow_by_rows, grow_by_trees
+from aftercare.models import forest, groves, growth
 from aftercare.models.forest import Forests, shared_growths
 from aftercare.models.package import node_table
 from aftercare.models.search_space import SEARCH_START, ForestSettings, coordinate_sweeps, refinements
 from aftercare.sources.storage import Output
+from tests.support import walk
 
 PREDICTORS = ["visits", "noise", "ward"]
 SETTINGS = ForestSettings(positive_weight=3, n_trees=60, max_depth=6, min_leaf=5)
@@ -29,18 +33,8 @@ def scores_of(forests, rows):
     return forests.score(rows, ["id"]).toPandas().pivot(index="id", columns="setting_no", values="p").to_numpy()
 
 
-def walk(nodes, row, tree_no):
-    node_no = 1
-    while (node := nodes[tree_no, node_no]).node_kind != "leaf":
-        value = row[node.feature]
-        node_no = 2 * node_no + (value > node.cut if node.node_kind == "at_most" else value != node.category)
-    return node.p
-
-
-@pytest.mark.parametrize("trainer", ["auto", "spark_ml"])
-def test_trees_keep_their_limits_and_score_like_a_plain_walk(spark, stays, monkeypatch, trainer):
-    monkeypatch.setattr(grow_by_rows, "NODES_PER_FIT", 128 * 40)
-    fitted = Forests.fit(spark.createDataFrame(stays), PREDICTORS, [SETTINGS], trainer)
+def test_trees_keep_their_limits_and_score_like_a_plain_walk(spark, stays, monkeypatch):
+    fitted = Forests.fit(spark.createDataFrame(stays), PREDICTORS, [SETTINGS])
     nodes = {(node.tree_no, node.node_no): node for node in node_table(fitted, "v", 0.3).collect()}
     assert {tree_no for tree_no, _ in nodes} == set(range(60))
     for (tree_no, node_no), node in nodes.items():
@@ -57,12 +51,78 @@ def test_trees_keep_their_limits_and_score_like_a_plain_walk(spark, stays, monke
 
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
-def test_spark_ml_takes_over_beyond_the_bound_and_learns_the_same(spark, stays, monkeypatch, criterion):
-    rows, settings = spark.createDataFrame(stays), [replace(SETTINGS, criterion=criterion, n_trees=100)]
-    in_tasks = scores_of(Forests.fit(rows, PREDICTORS, settings), rows)
-    monkeypatch.setattr(grow_by_trees, "MAX_ROWS", len(stays) - 1)
-    monkeypatch.delattr(grow_by_trees, "grow")
-    assert np.abs(scores_of(Forests.fit(rows, PREDICTORS, settings), rows) - in_tasks).mean() < 0.05
+def test_a_forest_learns_the_same_as_that_of_spark_ml(spark, stays, criterion):
+    # Spark ML merges sibling leaves that predict the same class, so its probabilities are coarser.
+    rows = spark.createDataFrame(stays.assign(noise=stays.noise % 20))
+    settings = replace(SETTINGS, criterion=criterion, n_trees=100, max_features=1.0)
+    features = array_to_vector(F.array("visits", "noise", *[(rows.ward == one).cast("int") for one in set(stays.ward)]))
+    design = rows.withColumns({"features": features, "label": rows.y, "weight": 1 + 2 * rows.y})
+    other = RandomForestClassifier(
+        numTrees=100, maxDepth=6, minInstancesPerNode=5, impurity=criterion, featureSubsetStrategy="all", seed=1
+    ).setWeightCol("weight")
+    expected = other.fit(design).transform(design).orderBy("id").select(vector_to_array("probability")[1]).collect()
+    assert np.abs(scores_of(Forests.fit(rows, PREDICTORS, [settings]), rows) - expected).mean() < 0.05
+
+
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_every_split_is_the_best_that_trying_them_all_finds(spark, stays, monkeypatch, criterion):
+    monkeypatch.setattr(groves, "_DRAWS", np.ones_like(groves._DRAWS))
+    rows, settings = stays.assign(noise=stays.noise % 20), ForestSettings(3, 1, 6, 5, 2, criterion, max_features=1.0)
+    tree = Forests.fit(spark.createDataFrame(rows), PREDICTORS, [settings])
+    nodes = {node.node_no: node for node in node_table(tree, "v", 0.3).collect()}
+
+    def impurity(y):
+        mass = np.array([np.sum(y == 0), 3 * np.sum(y)])
+        shares = mass[mass > 0] / mass.sum()
+        return mass.sum() * (1 - shares @ shares if criterion == "gini" else -shares @ np.log(shares))
+
+    def cost(own, holds):
+        return impurity(own.y[holds]) + impurity(own.y[~holds]) if 5 <= holds.sum() <= len(own) - 5 else np.inf
+
+    def check(node_no, own):
+        node, tests = nodes[node_no], [own[name] <= cut for name in ("visits", "noise") for cut in set(own[name])]
+        best = min(cost(own, holds) for holds in [*tests, *(own.ward == ward for ward in set(own.ward))])
+        assert (node.n_train, node.p) == (len(own), pytest.approx(np.average(own.y, weights=1 + 2 * own.y), abs=1e-6))
+        if node.node_kind == "leaf":
+            assert node_no >= 2**6 or best == np.inf or own.y.nunique() == 1
+            return
+        holds = own[node.feature] <= node.cut if node.node_kind == "at_most" else own.ward == node.category
+        assert cost(own, holds) == pytest.approx(best)
+        check(2 * node_no, own[holds])
+        check(2 * node_no + 1, own[~holds])
+
+    check(1, rows)
+
+
+def test_the_trees_do_not_depend_on_how_rows_and_trees_are_shared_out(spark, stays, monkeypatch):
+    rows = spark.createDataFrame(stays)
+    usual = Forests.fit(rows, PREDICTORS, [SETTINGS]).trees.collect()
+    for name, value in {"VALUES_PER_BLOCK": 700, "TREES_PER_GROVE": 7, "WALKS_PER_TASK": 8000}.items():
+        monkeypatch.setattr(growth, name, value)
+    assert sorted(Forests.fit(rows.repartition(3), PREDICTORS, [SETTINGS]).trees.collect()) == sorted(usual)
+
+
+def test_each_sample_learns_its_own_encoding(spark, stays):
+    own, other = stays[:700].assign(flat=0), stays[700:].assign(ward="a", noise=stays.noise * 3, flat=stays.id)
+    both = spark.createDataFrame(pd.concat([other.assign(sample=0), own.assign(sample=1)]))
+    predictors = [*PREDICTORS, "flat"]
+    together, rows = Forests.fit(both, predictors, [SETTINGS]).of_sample(1), spark.createDataFrame(own)
+    alone = Forests.fit(rows, predictors, [SETTINGS])
+    assert (scores_of(together, both.drop("sample")) == scores_of(alone, both.drop("sample"))).all()
+
+
+def test_the_rows_needed_to_split_count_like_those_of_a_leaf(spark, stays):
+    rows, loose = spark.createDataFrame(stays), replace(SETTINGS, max_depth=9, min_leaf=10, min_split=10)
+    strict = Forests.fit(rows, PREDICTORS, [replace(loose, min_split=25)])
+    sizes = dict(node_table(strict, "v", 0.3).groupBy(F.col("node_kind") == "leaf").min("n_train").collect())
+    assert sizes == {True: 10, False: 25} and strict.shape() == (60, 9)
+    shared = scores_of(Forests.fit(rows, PREDICTORS, [loose, *strict.settings]), rows)
+    assert (shared[:, 0] != shared[:, 1]).mean() > 0.5 and (shared[:, 1:] == scores_of(strict, rows)).all()
+
+
+def test_a_single_row_is_enough(spark, stays):
+    row = spark.createDataFrame(stays[:1].assign(y=np.int32(1)))
+    assert scores_of(Forests.fit(row, PREDICTORS, [SETTINGS]), row).tolist() == [[1.0]]
 
 
 def test_a_clean_cut_is_found_and_weights_shift_the_leaves(spark, stays):

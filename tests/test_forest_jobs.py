@@ -10,7 +10,7 @@ from aftercare.errors import DataCheckError
 from aftercare.models import package, search_space
 from aftercare.models.forest_study import ForestStudy
 from aftercare.plans.experiments.runs import search_results_merge
-from aftercare.plans.serving.forms import form_scoring, served_model_guard
+from aftercare.plans.serving.forms import form_scoring, form_validation, served_model_guard
 from aftercare.plans.training import comparisons, forest, form_model, search
 from aftercare.sources.tables import read_table
 from tests.support import MEDIUM, SMALL, csv_rows, data_folder, expected_rows, logged_runs, roc_auc, table_rows, text_of
@@ -69,29 +69,35 @@ def test_permutation_finds_a_planted_signal_and_ignores_a_constant(spark, tmp_pa
     assert ranking.place["insulin"] == 1 and ranking.importance["gender"] == 0
 
 
+def test_prior_admissions_are_among_the_five_most_important_predictors(spark):
+    found = forest.permutation_importance(spark, MEDIUM).where("feature = 'number_inpatient'").first()
+    assert found.place <= 5 and found.importance > 0
+
+
 def test_resampling_changes_the_fitted_rows_but_not_the_test_rows(spark, tmp_path):
-    table = comparisons.balancing_comparison(spark, SMALL, str(tmp_path)).toPandas().set_index("technique")
+    table = comparisons.balancing_comparison(spark, MEDIUM, str(tmp_path)).toPandas().set_index("technique")
     sizes = dict(zip(table.index, zip(table.n_fit_positive, table.n_fit_negative)))
     few, many = sizes["ninguno"]
     assert sizes["peso"] == sizes["class_weight"] == (few, many)
     assert sizes["smote"] == sizes["sobremuestreo"] == (many, many)
     assert sizes["nearmiss"] == sizes["submuestreo"] == (few, few)
     assert (table.tp + table.fn).nunique() == 1 and table.sort_values("place").recall.is_monotonic_decreasing
+    assert table.roc_auc[["ninguno", "class_weight", "peso"]].min() > 0.6
     parent, *children = logged_runs(tmp_path)
     assert parent["tags"]["chosen_technique"] == table.place.idxmin()
     assert [child["parent_run_id"] for child in children] == [parent["run_id"]] * 7
 
 
 def test_regularised_scenarios_recall_more(spark):
-    table = comparisons.forest_scenarios(spark, SMALL, n_folds=2).toPandas().set_index("scenario")
-    assert table.cv_recall["V1"] < table.cv_recall["V2"] < table.cv_recall["V3"]
+    table = comparisons.forest_scenarios(spark, MEDIUM, n_folds=2).toPandas().set_index("scenario")
+    assert table.cv_recall["V1"] < table.cv_recall["V2"] < table.cv_recall["V3"] and table.roc_auc["V3"] > 0.6
     assert list(table.index[table.selected]) == [table.cv_recall.idxmax()]
 
 
 def test_both_feature_sets_are_tested_on_the_same_rows(spark, tmp_path):
-    table = comparisons.feature_set_comparison(spark, SMALL, str(tmp_path)).toPandas()
+    table = comparisons.feature_set_comparison(spark, MEDIUM, str(tmp_path)).toPandas()
     assert list(table.n_predictors) == [32, 10] and (table.fp + table.tn).nunique() == 1
-    assert len(logged_runs(tmp_path)) == 2
+    assert len(logged_runs(tmp_path)) == 2 and table.roc_auc.min() > 0.57
 
 
 def test_a_refined_search_resumes_from_the_coordinate_search(spark, tmp_path, monkeypatch):
@@ -124,6 +130,15 @@ def test_resampling_within_folds_scores_every_training_row(spark):
     assert len(scores) == study.part("train").count() and scores.p.mean() == pytest.approx(0.5, abs=0.05)
 
 
+def test_a_retrained_model_ranks_the_forms_by_their_outcome(spark):
+    forms = form_validation(spark, MEDIUM)
+    scored = form_model.retrain_and_serve(spark, MEDIUM).join(forms, "submission_id").toPandas()
+    assert scored.p[scored.number_inpatient >= 3].mean() > scored.p[scored.number_inpatient == 0].mean()
+    outcomes = {row["encounter_id"]: int(row["readmitted"] == "<30") for row in table_rows(MEDIUM, "encounters")}
+    known = scored[scored.encounter_id.isin(outcomes)]
+    assert roc_auc(known.encounter_id.map(outcomes), known.p) > 0.57
+
+
 def test_a_stopped_retraining_leaves_the_previous_release_in_service(spark, tmp_path, monkeypatch):
     package_dir = str(tmp_path / "package")
     served = form_model.retrain_and_serve(spark, SMALL, str(tmp_path)).select("submission_id", "p", "model_version")
