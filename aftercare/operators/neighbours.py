@@ -1,133 +1,71 @@
-"""Exact nearest neighbours among rows with numeric and text predictors.
+"""Nearest neighbours among rows with numeric and text predictors, at a cost that follows the rows.
 
 The squared distance is the sum of squared differences of the numbers, plus 2 for each text that
-differs, as between one-hot indicators. The search never pairs everything with everything:
+differs, as between one-hot indicators. The search is the same at every size:
 
 1. The space is cut into cells of about equal population, and each target row goes to its cell.
 2. Each query row searches its own cell, which bounds the distance of its k-th neighbour.
-3. It then visits only the cells that reach inside that bound.
+3. It then visits the closest few of the cells that lie well inside that bound.
 
-Cells are only a way to share out the work, so how they are cut never changes the distances found.
-A cell with too many targets or visitors is split into blocks, and no task gets more than one pair.
+Distance spreads over many predictors while a cell's border is crossed in one or two, so a cell near
+the bound rarely holds a better neighbour. The search is approximate only in skipping such cells.
+A cell with too many targets or visitors is split into blocks.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from aftercare.functions.randomness import uniform
-from aftercare.operators.blocks import as_matrix, cogroup_by_task, every_block, own_block
+from aftercare.operators.blocks import as_matrix, every_block, own_block
+from aftercare.operators.joins import lookup
+from aftercare.operators.space_cells import MISMATCH_COST, Cells
 from aftercare.sources.storage import materialise
 
-MISMATCH_COST = 2.0
-TARGETS_PER_CELL = 1024
-SAMPLE_PER_CELL = 32
-MAX_CELLS = 16_384
+CELLS_VISITED = 12
+REACH_SHARE = 0.25
 TARGETS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 32_768
+BLOCKS_PER_TASK = 16
+_BLOCK = ("cell", "across", "down")
 _PAIRS_PER_TILE = 1 << 18
 _EXACT_IN_PRODUCTS = 1 << 20
 
 
-@dataclass(frozen=True)
-class Cells:
-    """A k-d partition in heap order: node n tests ``vector[axis[n]] <= cut[n]``, and leaves are cells."""
-
-    axis: np.ndarray
-    cut: np.ndarray
-    n_numbers: int
-
-    @classmethod
-    def around(cls, sample: np.ndarray, n_numbers: int, depth: int) -> "Cells":
-        """Halve the sample ``depth`` times, each time along the axis that contributes most distance."""
-        axis, cut = np.zeros(1 << depth, int), np.full(1 << depth, np.inf)
-        members = {1: sample}
-        for node in range(1, 1 << depth):
-            points = members.pop(node)
-            if len(points) >= SAMPLE_PER_CELL:
-                ordered = np.sort(points, axis=0)
-                middle = ordered[len(points) // 2]
-                # Measured between the quartiles, so that outliers cannot claim a cut.
-                inner = ordered[len(points) // 4 : -(len(points) // 4)]
-                spread = _cost(np.abs(inner - middle), np.arange(len(middle)) < n_numbers).mean(axis=0)
-                if spread.any():
-                    axis[node] = widest = spread.argmax()
-                    cut[node] = min(middle[widest], inner[-1, widest] - 1)
-            goes_left = points[:, axis[node]] <= cut[node]
-            members[2 * node], members[2 * node + 1] = points[goes_left], points[~goes_left]
-        return cls(axis, cut, n_numbers)
-
-    def within(self, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of row and cell, in row order, where the cell has a point closer than the row's ``reach``."""
-        row, node = np.arange(len(vectors)), np.ones(len(vectors), int)
-        costs = np.zeros(vectors.shape)
-        while len(node) and node[0] < len(self.axis):
-            axis, cut = self.axis[node], self.cut[node]
-            value = vectors[row, axis]
-            gaps = np.maximum(np.column_stack([value - cut, cut + 1 - value]), 0).ravel()
-            row, axis, costs = row.repeat(2), axis.repeat(2), costs.repeat(2, axis=0)
-            node = np.column_stack([2 * node, 2 * node + 1]).ravel()
-            pair = np.arange(len(row))
-            costs[pair, axis] = np.maximum(costs[pair, axis], _cost(gaps, axis < self.n_numbers))
-            near = costs.sum(axis=1) < reach[row]
-            row, node, costs = row[near], node[near], costs[near]
-        return row, node
-
-
-def _cost(gaps: np.ndarray, is_number: np.ndarray) -> np.ndarray:
-    return np.where(is_number, gaps**2, MISMATCH_COST * (gaps > 0))
-
-
 def as_points(rows: DataFrame, key: str, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """``id`` and ``vector`` of each row: its whole numbers, then a 52-bit hash of each text."""
     vector = F.array(*numbers, *[F.shiftrightunsigned(F.xxhash64(name), 12) for name in texts])
     return rows.select(F.col(key).alias("id"), vector.cast("array<double>").alias("vector"))
 
 
-def nearest_neighbours(queries: DataFrame, targets: DataFrame, n_numbers: int, k: int) -> DataFrame:
-    """``id``, ``neighbour_id`` and ``squared_distance`` of each query point's k nearest other targets."""
+def nearest_neighbours(
+    queries: DataFrame,
+    targets: DataFrame,
+    n_numbers: int,
+    k: int,
+    n_cells: int = CELLS_VISITED,
+    reach_share: float = REACH_SHARE,
+) -> DataFrame:
+    """``id``, ``neighbour_id`` and ``squared_distance`` of each query point's k nearest other targets.
+
+    Besides its own, a query visits up to ``n_cells`` cells within ``reach_share`` of its squared bound.
+    With a share of 1 and enough cells the search is exact.
+    """
     # Of identical targets only k can be anyone's neighbours, and one more may be the query itself.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     targets = materialise(targets.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no"))
-    cells_within = _cell_finder(targets, n_numbers)
-
-    # Every other cell is at least 1 away, so a smaller reach finds just the point's own cell.
-    own_cell = F.get(cells_within("vector", F.lit(0.5)), 0)
-    targets = materialise(targets.withColumn("cell", own_cell))
-    queries = materialise(queries.withColumn("cell", own_cell))
+    cells = Cells.around(targets, n_numbers)
+    targets, queries = materialise(cells.locate(targets)), materialise(cells.locate(queries))
     at_home = materialise(_closest(_search(queries.withColumn("reach", F.lit(np.inf)), targets, n_numbers, k), k))
+    if not cells.storeys:
+        return at_home
 
     kth_distance = F.when(F.count("*") == k, F.max("squared_distance")).alias("reach")
     bounded = queries.join(at_home.groupBy("id").agg(kth_distance), "id", "left").fillna(np.inf, ["reach"])
-    routes = materialise(bounded.withColumn("cell", F.array_remove(cells_within("vector", "reach"), F.col("cell"))))
-    elsewhere = _search(routes.withColumn("cell", F.explode("cell")), targets, n_numbers, k)
-    return _closest(at_home.unionByName(elsewhere), k)
-
-
-def _cell_finder(targets: DataFrame, n_numbers: int):
-    """Cut cells around a bounded sample of the targets; returns the UDF that lists cells within reach."""
-    n_targets = max(targets.count(), 1)
-    n_cells = min(max(n_targets // TARGETS_PER_CELL, 1), MAX_CELLS)
-    depth = (n_cells - 1).bit_length()
-    sample = targets.where(uniform("id", "cells") < (SAMPLE_PER_CELL << depth) / n_targets).toArrow()
-    cells = Cells.around(as_matrix(sample["vector"]), n_numbers, depth)
-
-    @F.arrow_udf("array<int>")
-    def cells_within(vector: pa.Array, reach: pa.Array) -> pa.Array:
-        vectors, reaches, lists = as_matrix(vector), np.asarray(reach), []
-        step = max(_PAIRS_PER_TILE >> depth, 1)
-        for start in range(0, len(vectors), step):
-            part = slice(start, start + step)
-            row, cell = cells.within(vectors[part], reaches[part])
-            ends = np.searchsorted(row, np.arange(len(reaches[part]) + 1))
-            lists.append(pa.ListArray.from_arrays(ends, cell.astype(np.int32)))
-        return pa.concat_arrays(lists)
-
-    return cells_within
+    visits = materialise(cells.nearby(bounded.withColumn("radius", F.col("reach") * reach_share), n_cells))
+    return _closest(at_home.unionByName(_search(visits, targets, n_numbers, k)), k)
 
 
 def _search(visits: DataFrame, targets: DataFrame, n_numbers: int, k: int) -> DataFrame:
@@ -136,26 +74,22 @@ def _search(visits: DataFrame, targets: DataFrame, n_numbers: int, k: int) -> Da
     def block_counts(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    # One row per cell, and there are at most MAX_CELLS.
-    layout = block_counts(visits, QUERIES_PER_BLOCK, "n_across").join(
-        block_counts(targets, TARGETS_PER_BLOCK, "n_down"), "cell"
-    )
+    visited = block_counts(visits, QUERIES_PER_BLOCK, "n_across")
+    layout = materialise(visited.join(block_counts(targets, TARGETS_PER_BLOCK, "n_down"), "cell"))
     n_across, n_down, shuffled = F.col("n_across"), F.col("n_down"), F.xxhash64("id")
-    layout = materialise(layout.withColumn("tasks_so_far", F.sum(n_across * n_down).over(Window.orderBy("cell"))))
+    n_blocks = layout.agg(F.zeroifnull(F.sum(n_across * n_down))).first()[0]
+    n_tasks = max(n_blocks // BLOCKS_PER_TASK, min(n_blocks, visits.sparkSession.sparkContext.defaultParallelism), 1)
 
-    def in_tasks(points: DataFrame, across: Column, down: Column) -> DataFrame:
-        placed = points.join(F.broadcast(layout), "cell").withColumn("across", across).withColumn("down", down)
-        task = F.col("tasks_so_far") - 1 - F.col("across") * n_down - F.col("down")
-        return placed.select(*points.columns, task.alias("task"))
+    def in_blocks(points: DataFrame, across: Column, down: Column) -> GroupedData:
+        placed = lookup(points, layout, ["cell"], "inner").withColumn("across", across).withColumn("down", down)
+        # Naming the columns anew tells the two sides apart when they stem from the same table.
+        return placed.toDF(*placed.columns).repartition(n_tasks, *_BLOCK).groupBy(*_BLOCK)
 
     def search_block(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _nearest_in_block(queries, candidates.sort_by("id"), n_numbers, k)
 
-    blocks = cogroup_by_task(
-        in_tasks(visits, own_block(shuffled, n_across), every_block(n_down)),
-        in_tasks(targets, every_block(n_across), own_block(shuffled, n_down)),
-        layout.agg(F.zeroifnull(F.max("tasks_so_far"))).first()[0],
-    )
+    asking = in_blocks(visits, own_block(shuffled, n_across), every_block(n_down))
+    blocks = asking.cogroup(in_blocks(targets, every_block(n_across), own_block(shuffled, n_down)))
     return blocks.applyInArrow(search_block, "id bigint, neighbour_id bigint, squared_distance double")
 
 

@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from aftercare.operators import neighbours
+from aftercare.models.forest_study import ForestStudy, rebalance
+from aftercare.operators import neighbours, space_cells
 from aftercare.operators.features import FOREST_CATEGORIES, FOREST_NUMBERS
 from aftercare.plans.preparation import balancing
-from tests.support import MEDIUM, data_folder, encounter, expected_rows
+from aftercare.sources.tables import read_encounters
+from tests.support import MEDIUM, SMALL, data_folder, encounter, expected_rows
 
 
 def squared_distances(left, right, numbers=FOREST_NUMBERS, texts=FOREST_CATEGORIES):
@@ -20,9 +22,11 @@ def matrix(odd_dir):
     return pd.DataFrame(expected_rows("forest_feature_matrix", odd_dir)).drop_duplicates().set_index("encounter_id")
 
 
-def test_neighbours_are_exact_across_many_cells_and_blocks(spark, like_a_cluster, monkeypatch):
-    for name, value in {"TARGETS_PER_CELL": 20, "TARGETS_PER_BLOCK": 25, "QUERIES_PER_BLOCK": 200}.items():
+def test_an_unlimited_search_is_exact_across_many_cells_and_blocks(spark, like_a_cluster, monkeypatch):
+    for name, value in {"TARGETS_PER_BLOCK": 25, "QUERIES_PER_BLOCK": 200}.items():
         monkeypatch.setattr(neighbours, name, value)
+    for name, value in {"POINTS_PER_CELL": 20, "LEVELS_PER_STOREY": 3}.items():
+        monkeypatch.setattr(space_cells, name, value)
     random = np.random.default_rng(0)
     rows = pd.DataFrame({"a": random.poisson(4, 1200), "b": random.integers(3, size=1200), "key": range(1200)})
     rows[["c", "d"]] = random.choice(["", "x", "y", "z", "ñ"], (1200, 2))
@@ -30,7 +34,8 @@ def test_neighbours_are_exact_across_many_cells_and_blocks(spark, like_a_cluster
     rows.loc[400:406, "a"] = 999_999_990 + np.arange(7)
 
     points = neighbours.as_points(spark.createDataFrame(rows), "key", ["a", "b"], ["c", "d"])
-    found = neighbours.nearest_neighbours(points, points, 2, 4).toPandas().sort_values(["id", "squared_distance"])
+    found = neighbours.nearest_neighbours(points, points, 2, 4, n_cells=64, reach_share=1)
+    found = found.toPandas().sort_values(["id", "squared_distance"])
     distances = squared_distances(rows, rows, "ab", "cd")
     np.fill_diagonal(distances, np.inf)
     assert not found.duplicated(["id", "neighbour_id"]).any()
@@ -38,6 +43,28 @@ def test_neighbours_are_exact_across_many_cells_and_blocks(spark, like_a_cluster
     assert (found.squared_distance.to_numpy().reshape(-1, 4) == np.sort(distances)[:, :4]).all()
 
 
+def test_the_usual_search_stays_within_its_error_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(space_cells, "POINTS_PER_CELL", 32)
+    rows = pd.DataFrame(expected_rows("forest_feature_matrix", MEDIUM)).drop_duplicates().set_index("encounter_id")
+    rows[list(FOREST_CATEGORIES)] = rows[list(FOREST_CATEGORIES)].apply(lambda column: column.factorize()[0])
+    minority, majority = rows[rows.y == 1], rows[rows.y == 0]
+
+    samples, distances = balancing.smote_oversampling(spark, MEDIUM).toPandas(), squared_distances(minority, minority)
+    base, neighbour = (minority.index.get_indexer(ids) for ids in (samples.base_id, samples.neighbour_id))
+    assert np.mean(distances[base, neighbour] <= np.sort(distances)[base, 5]) >= 0.9
+
+    kept = balancing.nearmiss_undersampling(spark, MEDIUM).toPandas().set_index("encounter_id").kept
+    blocks = (squared_distances(majority[first : first + 500], minority) for first in range(0, len(majority), 500))
+    closeness = np.concatenate([np.sqrt(np.sort(block)[:, :3]).mean(axis=1) for block in blocks])
+    assert np.mean(closeness[kept[majority.index]] <= np.sort(closeness)[len(minority) - 1]) >= 0.9
+
+
+def test_the_rows_that_a_forest_is_fitted_on_have_uniform_gaps(spark):
+    fitted = rebalance(ForestStudy.prepare(read_encounters(spark, SMALL)).rows, "smote")
+    weights = np.sort([weight for row in fitted.where("size(diag_1) = 2").collect() for weight in row.diag_1.values()])
+    assert len(set(weights)) > 1000 and np.abs(weights - np.linspace(0, 1, len(weights))).max() < 0.04
+
+
 def test_smote_interpolates_towards_a_true_neighbour(spark, odd_dir, matrix, tmp_path):
     samples = balancing.smote_oversampling(spark, odd_dir, str(tmp_path)).toPandas()
     minority = matrix[matrix.y == 1]
