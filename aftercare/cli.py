@@ -10,7 +10,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 from types import UnionType
-from typing import Literal, get_args, get_origin
+from typing import Literal, Union, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -21,14 +21,18 @@ from aftercare.sources.manifest import VERIFIED
 from aftercare.sources.storage import materialise
 
 # For the jobs that are checks: which rows of their result are problems.
-PROBLEM_ROWS = {"manifest_verify": f"status != '{VERIFIED}'", "extract_load_checks": "true"}
+PROBLEM_ROWS = {
+    "manifest_verify": f"status != '{VERIFIED}'",
+    "extract_load_checks": "true",
+    "served_model_check": "NOT matches",
+}
 PROBLEMS_FOUND, JOB_FAILED = 1, 2
 
 
 def _option_settings(annotation: object) -> dict:
     """How argparse should read a value of the annotated type."""
     origin, arguments = get_origin(annotation), get_args(annotation)
-    if origin is UnionType:
+    if origin in (Union, UnionType):
         return _option_settings(arguments[0])
     if origin is Sequence:
         return {"nargs": "+", **_option_settings(arguments[0])}

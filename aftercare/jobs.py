@@ -1,111 +1,28 @@
-"""The jobs that the command line offers, by name."""
+"""The jobs that the command line offers, by name: the public functions of these modules that take a ``data_dir``."""
+
+import inspect
 
 from aftercare.plans.evaluation import calibration, metrics, prioritisation, thresholds
 from aftercare.plans.experiments import runs
 from aftercare.plans.exploration import columns, patients, rates, report
 from aftercare.plans.ingestion import catalog, cohort, extracts, manifests
 from aftercare.plans.preparation import balancing, features, splits
-from aftercare.plans.serving import daily, forms, shifts
-from aftercare.plans.training import comparisons, forest, form_model, logistic, logistic_log, search
+from aftercare.plans.serving import daily, forms, lineage, shifts
+from aftercare.plans.training import comparisons, forest, form_model, logistic, logistic_log, nested, release, search
 from aftercare.streaming import discharges, forms as form_streams
 
-_JOBS = (
-    manifests.manifest_write,
-    manifests.manifest_verify,
-    extracts.extract_load,
-    extracts.extract_load_checks,
-    extracts.verified_extract_merge,
-    catalog.code_catalog,
-    cohort.working_cohort,
-    columns.data_dictionary,
-    columns.column_value_frequencies,
-    columns.cardinality_ranking,
-    columns.cardinality_estimate,
-    columns.read_policy_comparison,
-    columns.missingness_vs_target,
-    columns.count_descriptives,
-    columns.count_histograms,
-    columns.drug_usage,
-    columns.discarded_columns,
-    columns.target_leak_scan,
-    patients.patient_summary,
-    patients.patient_encounter_histogram,
-    patients.repeat_patient_rates,
-    patients.duplicate_audit,
-    rates.context_rates,
-    rates.banded_count_rates,
-    rates.diagnosis_group_rates,
-    rates.variable_amplitude,
-    rates.category_distribution,
-    rates.disposition_rates,
-    rates.exclusion_audit,
-    rates.base_rate_reference,
-    report.exploration_report,
-    features.diagnosis_grouping,
-    features.forest_feature_matrix,
-    features.logistic_feature_matrix,
-    features.prior_utilisation_features,
-    features.impute_and_standardise,
-    features.category_encoding,
-    splits.patient_holdout_split,
-    splits.nested_patient_split,
-    splits.stratified_patient_folds,
-    splits.split_leakage_report,
-    splits.split_leakage_comparison,
-    splits.fold_overlap_audit,
-    balancing.class_weights,
-    balancing.random_oversampling,
-    balancing.random_undersampling,
-    balancing.smote_oversampling,
-    balancing.nearmiss_undersampling,
-    metrics.model_evaluation,
-    metrics.fold_metric_summary,
-    metrics.subgroup_metrics,
-    metrics.precision_recall_curve,
-    metrics.ranking_metrics_estimate,
-    thresholds.threshold_sweep,
-    thresholds.best_thresholds,
-    thresholds.cost_sweep,
-    calibration.calibration_table,
-    calibration.score_recalibration,
-    prioritisation.prioritisation_lift,
-    prioritisation.risk_ranking,
-    runs.run_log_merge,
-    runs.run_threshold_curve,
-    runs.run_leaderboard,
-    runs.search_results_merge,
-    runs.refinement_candidates,
-    forms.form_validation,
-    forms.form_scoring,
-    forms.risk_factor_contributions,
-    forms.served_model_guard,
-    shifts.shift_file_worklist,
-    shifts.shift_file_indicators,
-    daily.daily_worklist,
-    daily.followup_outcome_audit,
-    form_streams.stream_form_scoring,
-    form_streams.stream_form_rejects,
-    discharges.stream_discharge_upsert,
-    discharges.stream_daily_indicators,
-    logistic.logistic_study,
-    logistic.logistic_recall_tuning,
-    logistic.logistic_prioritisation,
-    logistic.elastic_net_search,
-    logistic.logistic_fit_scores,
-    logistic.logistic_risk_factors,
-    logistic_log.logistic_experiment_log,
-    form_model.form_model_training,
-    form_model.retrain_and_serve,
-    forest.forest_training_run,
-    forest.prior_baseline_run,
-    forest.delivered_encounter_scoring,
-    forest.forest_tuned_threshold,
-    forest.forest_cross_validation,
-    forest.permutation_importance,
-    comparisons.balancing_comparison,
-    comparisons.forest_scenarios,
-    comparisons.feature_set_comparison,
-    search.forest_coordinate_search,
-    search.forest_refined_search,
+_MODULES = (
+    *(manifests, extracts, catalog, cohort),
+    *(columns, patients, rates, report),
+    *(features, splits, balancing),
+    *(metrics, thresholds, calibration, prioritisation, runs),
+    *(forms, shifts, daily, lineage, form_streams, discharges),
+    *(logistic, logistic_log, form_model, forest, comparisons, search, nested, release),
 )
-JOBS = {job.__name__: job for job in _JOBS}
+JOBS = {
+    name: job
+    for module in _MODULES
+    for name, job in vars(module).items()
+    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+}
