@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 1 << 18
@@ -36,6 +37,18 @@ def text_function(work: Callable[[pa.Array], pa.Array], result_type: str) -> Cal
     return F.arrow_udf(in_portions, result_type)
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that returns what ``build`` makes. Each Python worker builds it once and keeps it."""
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        if "result" not in shared.value:
+            shared.value["result"] = cloudpickle.loads(shared.value["build"])()
+        return shared.value["result"]
+
+    return built
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by ``key`` so that no key, which must have few rows, spans two of them."""
     held = None

@@ -1,7 +1,7 @@
 """Language identification by compression: a text is shortest under the dictionary of its own language."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 import pyarrow as pa
 import zstandard
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aftercare.errors import DataCheckError
 from aftercare.functions.randomness import uniform
-from aftercare.llm.batches import text_function
+from aftercare.llm.batches import once_per_worker, text_function
 from aftercare.llm.expressions import id_or_last, with_fields
 from aftercare.schema import SEED
 
@@ -78,8 +78,8 @@ class LanguageModel:
 
         A null text, a text without a letter, and any text under a model without languages is ``und`` with score 0.
         """
-        coder = docs.sparkSession.sparkContext.broadcast(_Coder(self.dictionaries, min_margin))
-        verdicts = text_function(lambda texts: coder.value.verdicts(texts), _VERDICT)
+        coder = once_per_worker(docs.sparkSession, partial(_Coder, self.dictionaries, min_margin))
+        verdicts = text_function(lambda texts: coder().verdicts(texts), _VERDICT)
         return with_fields(docs, verdicts("text"))
 
 
@@ -88,32 +88,29 @@ def _letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_TO_SPACES).split()).join([b" ", b" "])
 
 
-@dataclass
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=4, window_log=18, hash_log=17)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+
 class _Coder:
-    dictionaries: dict[str, bytes]
-    min_margin: float
-
-    @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=4, window_log=18, hash_log=17)
-        compressors = []
-        for content in self.dictionaries.values():
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
-        return compressors
+    def __init__(self, dictionaries: dict[str, bytes], min_margin: float) -> None:
+        self._languages, self._min_margin = list(dictionaries), min_margin
+        self._compressors = list(map(_compressor, dictionaries.values()))
 
     def verdicts(self, texts: pa.Array) -> pa.Array:
         columns = zip(*map(self._verdict, texts.to_pylist()))
         return pa.StructArray.from_arrays(list(map(pa.array, columns)), _VERDICT.split()[::2])
 
     def _verdict(self, text: str | None) -> tuple[str, str, float, float]:
-        if not self.dictionaries or not any(map(str.isalpha, text or "")):
+        if not self._languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, UNDETERMINED, 0.0, 0.0
         data = _letters(text)
         blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
         sizes = [sum(len(compressor.compress(block)) for block in blocks) for compressor in self._compressors]
         smallest, *others = sorted(sizes)
-        closest, margin = list(self.dictionaries)[sizes.index(smallest)], 1 - smallest / others[0] if others else 1.0
+        closest, margin = self._languages[sizes.index(smallest)], 1 - smallest / others[0] if others else 1.0
         score = 1 / sum(0.5 ** (size - smallest) for size in sizes)
-        return closest if margin >= self.min_margin else UNDETERMINED, closest, margin, score
+        return closest if margin >= self._min_margin else UNDETERMINED, closest, margin, score

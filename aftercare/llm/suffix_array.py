@@ -10,8 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from aftercare.functions.randomness import scramble
 from aftercare.llm.batches import flat_bytes, is_run_start, ramps, run_bounds
-from aftercare.llm.text import GOLDEN, Words, scramble, window_hashes
+from aftercare.llm.text import GOLDEN, Words, window_hashes
 
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
