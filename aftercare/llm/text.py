@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aftercare.functions.randomness import scramble
 from aftercare.llm.batches import flat_bytes, ramps
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The increment and the two multipliers of the SplitMix64 generator.
+# 2^64 divided by the golden ratio: an odd number whose multiples spread well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 
@@ -28,13 +28,6 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("bigint")
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Permute 64-bit numbers so that every bit of the result depends on all of theirs."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` consecutive hashes."""
     n_windows = max(len(hashes) - width + 1, 0)
@@ -46,14 +39,20 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class Words:
-    """The words of some texts, end to end. Those of text i are numbers ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of some texts, end to end. Those of text i are numbers ``bounds[i]`` to ``bounds[i + 1]``.
+
+    Any of the ASCII ``marks`` also begins a new word if it follows an ASCII letter.
+    """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, marks: bytes = b"") -> None:
         self.data, self.text_bounds = flat_bytes(texts)
         inside = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[self.text_bounds] = False
+        for mark in marks:
+            at = np.flatnonzero(self.data == mark)
+            joined[at[(self.data[at - 1] | 0x20) - ord("a") < 26]] = False
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.text_bounds)

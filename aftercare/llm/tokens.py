@@ -1,24 +1,27 @@
 """Documents as token ids, cut into pieces that fit a training window."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aftercare.llm.batches import as_binary, bounds_of, portions, ramps
+from aftercare.llm.batches import as_binary, bounds_of, map_portions, once_per_worker, ramps
+from aftercare.llm.text import Words
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_SHARED_VOCABULARY_BYTES = 32 << 20
-_WORDS_PER_CALL = 4096
-_PROBE = "It's one\tof  these,\r\nor 12 more. "
+# Turns texts into their ids end to end, and how many each has.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+_MARKS = b".,!?"
+_PROBE = "It's one\tof  these,\r\nor 12 more... Or? No!! "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
@@ -28,48 +31,60 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int)
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, and every
     row has its own pieces, even if it repeats another. Executors need no copy of the tokenizer's file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-
-    def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        encode = _encode_by_word if _ignores_spacing(tokenizer) else _encode_whole
-        for batch in batches:
-            for rows in map(batch.__getitem__, portions(batch["text"], _SHARED_VOCABULARY_BYTES)):
-                for portion, ids, counts in encode(tokenizer, rows["text"].fill_null("")):
-                    yield _cut(rows["doc_id"][portion], np.insert(ids, np.cumsum(counts), end_id), counts + 1, window)
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenise, PIECES)
-
-
-def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the texts end to end, and how many each has."""
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+    encoder = once_per_worker(docs.sparkSession, partial(_encoder, Path(tokenizer_file).read_text(encoding="utf-8")))
 
+    def tokenise(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, counts = encoder()(rows["text"])
+        return _cut(rows["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, window)
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops white space, so that a text's ids are those of its words."""
-    return np.array_equal(_encode(tokenizer, [_PROBE])[0], _encode(tokenizer, _PROBE.split())[0])
+    return map_portions(docs.select(F.col("doc_id").cast("bigint"), "text"), tokenise, PIECES)
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    for portion in portions(texts):
-        yield portion, *_encode(tokenizer, texts[portion].to_pylist())
+class WordCache:
+    """An encoder that puts texts together from their words' ids, and asks the tokenizer about new words only.
 
+    Words are known by their 64-bit hashes, in a table of fixed size that starts afresh once ``max_ids`` are stored.
+    """
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Run the tokenizer once per distinct word, and put the texts together from the words' ids."""
-    split = pc.ascii_split_whitespace(texts)
-    word_bounds, words = np.asarray(split.offsets), split.flatten().dictionary_encode()
-    word_numbers, vocabulary = np.asarray(words.indices), words.dictionary.to_pylist()
-    del split, words
-    encoded = [_encode(tokenizer, some) for some in batched(vocabulary, _WORDS_PER_CALL)]
-    ids, n_ids = map(np.concatenate, zip(*encoded))
-    first_id = bounds_of(n_ids)
-    for portion in portions(texts):
-        bounds = word_bounds[portion.start : portion.stop + 1]
-        used = word_numbers[bounds[0] : bounds[-1]]
-        yield portion, ids[ramps(n_ids[used], first_id[used])], np.diff(bounds_of(n_ids[used])[bounds - bounds[0]])
+    def __init__(self, tokenizer: Tokenizer, slot_bits: int = 21, max_ids: int = 1 << 23) -> None:
+        self._tokenizer, self._shift, self._max_ids = tokenizer, 64 - slot_bits, max_ids
+        self._slots = np.zeros(1 << slot_bits, [("hash", "u8"), ("first", "i4"), ("count", "i4")])
+        self._ids, self._n_stored = np.zeros(max_ids, ID_TYPE), 0
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._n_stored >= self._max_ids:
+            self._slots["hash"], self._n_stored = 0, 0
+        words = Words(texts, _MARKS)
+        hashes = words.hashes()
+        entries = self._slots.take((hashes >> self._shift).view(np.int64))
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+        new, example, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        data, spans = words.data.tobytes(), (ends[unknown[example]].tolist() for ends in (words.starts, words.ends))
+        entries[unknown] = self._learn(new, [data[start:end].decode() for start, end in zip(*spans)])[which]
+        return self._ids[ramps(entries["count"], entries["first"])], np.diff(bounds_of(entries["count"])[words.bounds])
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        entries, counts = np.zeros(len(words), self._slots.dtype), np.bincount(encoding.word_ids, minlength=len(words))
+        entries["hash"], entries["first"], entries["count"] = hashes, self._n_stored + bounds_of(counts)[:-1], counts
+        first, self._n_stored = self._n_stored, self._n_stored + len(encoding)
+        if self._n_stored > len(self._ids):
+            self._ids = np.pad(self._ids, (0, self._n_stored - len(self._ids)))
+        self._ids[first : self._n_stored], self._slots[hashes >> self._shift] = encoding.ids, entries
+        return entries
+
+
+def _encoder(definition: str) -> Encoder:
+    """A word cache if the tokenizer drops white space and sets punctuation apart, else the tokenizer itself."""
+    tokenizer = Tokenizer.from_str(definition)
+    by_word, whole = WordCache(tokenizer), partial(_encode_whole, tokenizer)
+    probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    return by_word if np.array_equal(by_word(probe)[0], whole(probe)[0]) else whole
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, window: int) -> pa.RecordBatch:

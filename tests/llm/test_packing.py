@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from aftercare.errors import DataCheckError
 from aftercare.llm.packing import assemble_sequences, place_pieces
 from aftercare.llm.packing_plan import filling_combinations, plan_layouts, solve_repeats
-from aftercare.llm.tokens import ID_TYPE, token_pieces
+from aftercare.llm.tokens import ID_TYPE, WordCache, token_pieces
 from aftercare.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -76,6 +77,17 @@ def test_every_token_is_found_again_in_the_sequences(spark, like_a_cluster, name
         assert sorted(rebuilt[doc_id]) == sorted(list(enumerate([*encoding.ids, 2])) * n_rows)
 
 
+def test_a_crowded_word_cache_gives_the_ids_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng, cache = random.Random(4), WordCache(tokenizer, slot_bits=4, max_ids=500)
+    parts = [*"aZs'.,!?<=1 \n\x1f\x00éΣİ😀", "\u0301", "\u0338", "\u00a0", "'ll", "the", "<|endoftext|>"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(rng.randint(1, 9))]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, counts = cache(pa.array(texts))
+        assert [some.tolist() for some in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_a_piece_longer_than_the_window_is_refused(spark):
     with pytest.raises(DataCheckError):
         place_pieces(small_table(spark, [(1, 0, 65)], "doc_id bigint, start bigint, length bigint"), 64)
