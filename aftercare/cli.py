@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Literal, Union, get_args, get_origin
@@ -43,11 +43,11 @@ def _option_settings(annotation: object) -> dict:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand for each job."""
     parser = argparse.ArgumentParser(prog="aftercare", description="Readmission risk analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         area_notes = inspect.getdoc(inspect.getmodule(job))
@@ -62,16 +62,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. The status is 1 if a check found problems and 2 if the job could not run."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, result_dir, n_shown = (options.pop(key) for key in ("job", "result", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("aftercare").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session(f"aftercare {name}")
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, options.pop("data_dir"), **options)
     except AftercareError as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return JOB_FAILED

@@ -1,6 +1,8 @@
-"""The jobs that the command line offers, by name: the public functions of these modules that take a ``data_dir``."""
+"""The jobs that the command line offers, by name."""
 
 import inspect
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from aftercare.plans.evaluation import calibration, metrics, prioritisation, thresholds
 from aftercare.plans.experiments import runs
@@ -19,10 +21,17 @@ _MODULES = (
     *(forms, shifts, daily, lineage, form_streams, discharges),
     *(logistic, logistic_log, form_model, forest, comparisons, search, nested, release),
 )
-JOBS = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable]:
+    """The public functions of the modules that take ``spark`` and a ``data_dir``."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(_MODULES)
