@@ -1,19 +1,35 @@
-"""What the classifiers share: a seeded training sample of bounded size, and a small logistic solver."""
+"""What the classifiers share: a seeded training sample of bounded size, a small logistic solver, and saving."""
 
 from collections import deque
 from collections.abc import Callable
+from dataclasses import asdict
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.errors import AftercareError
+from aftercare.errors import ConvergenceError
 from aftercare.functions.randomness import uniform
+from aftercare.sources.storage import Output
 
 _MAX_STEPS = 5000
 _REMEMBERED_STEPS = 20
 
 
+class Model:
+    """Base of the fitted models, which are dataclasses of plain values."""
+
+    def save(self, output: Output) -> None:
+        """Store the model as a new version in the output folder."""
+        output.next_version(type(self).__name__).document("model", asdict(self))
+
+    @classmethod
+    def load(cls, output: Output) -> Self:
+        """The newest model of this kind in the output folder."""
+        return cls(**output.latest_version(cls.__name__, last_part="model").read_document("model"))
+
+
 def sample_texts(docs: DataFrame, eligible: DataFrame, limit: int, purpose: str, seed: int) -> DataFrame:
     """At most ``limit`` rows of ``eligible``, drawn by ``doc_id``, each once and with its ``text``.
 
@@ -53,7 +69,7 @@ def fit_logistic(
             step /= 2
         history.append((step, trial[1] - gradient))
         weights, (loss, gradient) = weights + step, trial
-    raise AftercareError(f"a logistic model did not converge in {_MAX_STEPS} steps")
+    raise ConvergenceError(f"a logistic model did not converge in {_MAX_STEPS} steps")
 
 
 def _times_inverse_hessian(vector: np.ndarray, history: deque) -> np.ndarray:

@@ -12,26 +12,29 @@ from aftercare.errors import DataCheckError
 from aftercare.functions.randomness import uniform
 from aftercare.llm.batches import once_per_worker, text_function
 from aftercare.llm.expressions import id_or_last, with_fields
+from aftercare.llm.fitting import Model
 from aftercare.schema import SEED
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-PASSAGES_PER_LANGUAGE = 256
+PASSAGES_PER_LANGUAGE = 768
 PASSAGE_CHARS = 512
 MIN_MARGIN = 0.01
 
 # A text is compressed in blocks this long. In longer ones it would match itself rather than the dictionary.
 _BLOCK_BYTES = 2048
+# Without something easy to compress, a short block is stored as it is under every dictionary alike.
+_FILLER = b" " * 40
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 _VERDICT = "language string, closest_language string, margin double, score double"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(Model):
     """Raw text of each language, the most frequent language first."""
 
-    dictionaries: dict[str, bytes]
+    dictionaries: dict[str, str]
 
     @classmethod
     def fit(
@@ -67,7 +70,7 @@ class LanguageModel:
         content = {language: [] for language in sizes}
         for language, _, (_, text) in sorted(slots.agg(F.min(F.struct("lot", "passage"))).collect()):
             content[language].append(text)
-        return cls({language: _letters(" ".join(texts)) for language, texts in content.items()})
+        return cls({language: " ".join(texts) for language, texts in content.items()})
 
     def identify(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """Add ``closest_language``, its ``margin`` and ``score``, and the accepted ``language``.
@@ -88,15 +91,15 @@ def _letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_TO_SPACES).split()).join([b" ", b" "])
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=4, window_log=18, hash_log=17)
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _compressor(content: str) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=4, window_log=20, hash_log=17)
+    dictionary = zstandard.ZstdCompressionDict(_letters(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 class _Coder:
-    def __init__(self, dictionaries: dict[str, bytes], min_margin: float) -> None:
+    def __init__(self, dictionaries: dict[str, str], min_margin: float) -> None:
         self._languages, self._min_margin = list(dictionaries), min_margin
         self._compressors = list(map(_compressor, dictionaries.values()))
 
@@ -108,7 +111,7 @@ class _Coder:
         if not self._languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, UNDETERMINED, 0.0, 0.0
         data = _letters(text)
-        blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
+        blocks = [data[start : start + _BLOCK_BYTES] + _FILLER for start in range(0, len(data), _BLOCK_BYTES)]
         sizes = [sum(len(compressor.compress(block)) for block in blocks) for compressor in self._compressors]
         smallest, *others = sorted(sizes)
         closest, margin = self._languages[sizes.index(smallest)], 1 - smallest / others[0] if others else 1.0

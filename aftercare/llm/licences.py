@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.randomness import uniform
 from aftercare.llm.expressions import let, with_fields
-from aftercare.llm.fitting import sample_texts
+from aftercare.llm.fitting import Model, sample_texts
 from aftercare.llm.licence_notices import LOOK_ALIKES, NOTICES
 from aftercare.schema import SEED
 from aftercare.sources.storage import materialise
@@ -39,7 +39,7 @@ Notices = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
-class LicenceModel:
+class LicenceModel(Model):
     """``weights`` and ``intercepts`` hold a logit for the unknown class, then one for each family of ``notices``.
 
     ``calibration`` is the slope and offset that turn the best family's lead over the unknown class into

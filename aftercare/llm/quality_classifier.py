@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aftercare.llm.batches import sorted_distinct, text_function
-from aftercare.llm.fitting import fit_logistic, sample_texts, sigmoid
+from aftercare.llm.fitting import Model, fit_logistic, sample_texts, sigmoid
 from aftercare.llm.text import Words, code_points, window_hashes
 from aftercare.operators.blocks import as_lists, as_matrix
 from aftercare.schema import SEED
@@ -28,10 +28,10 @@ _STEPS, _STEP_SIZE, _PENALTY = 600, 0.05, 1e-3
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Model):
     """A linear model over ``style_features``, and the estimated ``prior``: the corpus's share of good text."""
 
-    weights: np.ndarray
+    weights: list[float]
     intercept: float
     prior: float
 
@@ -46,16 +46,19 @@ class QualityModel:
         trusted = _sample_features(docs, trusted_ids, max_examples, "trusted", seed)
         unlabelled = _sample_features(docs, docs, max_examples, "unlabelled", seed)
         if min(len(trusted), len(unlabelled)) < 2:
-            return cls(np.zeros(N_FEATURES), 0.0, 0.5)
+            return cls([0.0] * N_FEATURES, 0.0, 0.5)
 
         centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
         trusted, unlabelled = (np.insert((rows - centre) / spread, 0, 1.0, axis=1) for rows in (trusted, unlabelled))
         prior = estimate_prior(trusted, unlabelled)
         intercept, weights = np.split(minimise_risk(trusted, unlabelled, prior), [1])
-        return cls(weights / spread, float(intercept[0] - centre @ (weights / spread)), prior)
+        return cls((weights / spread).tolist(), float(intercept[0] - centre @ (weights / spread)), prior)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` from 0 to 1, at least 0.5 for a good text. A null text scores like an empty one."""
+        """Add ``score`` from 0 to 1, at least 0.5 for a good text.
+
+        A null text scores like an empty one. Rows are scored one by one, so equal texts get equal scores.
+        """
 
         def quality(texts: pa.Array) -> pa.Array:
             return pa.array(sigmoid((style_features(texts) * self.weights).sum(axis=1) + self.intercept))

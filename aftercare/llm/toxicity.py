@@ -1,7 +1,7 @@
 """Toxicity: a linear classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The scaling is that of Wang and Manning, "Baselines and Bigrams" (2012). N-grams count as present or
-absent, so one insult weighs the same in a long text as in a short one.
+The scaling is that of Wang and Manning, "Baselines and Bigrams" (2012). An n-gram that a text has c times
+counts as 1 + log c whatever the text's length, so an insult is not diluted by the prose around it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftercare.llm.batches import as_binary, flat_bytes, portions, sorted_distinct, text_function
-from aftercare.llm.fitting import fit_logistic, sample_texts, sigmoid
+from aftercare.llm.batches import as_binary, flat_bytes, portions, run_bounds, text_function
+from aftercare.llm.fitting import Model, fit_logistic, sample_texts, sigmoid
 from aftercare.llm.text import code_points
 from aftercare.schema import SEED
 from aftercare.sources.storage import materialise
@@ -22,43 +22,23 @@ from aftercare.sources.storage import materialise
 NGRAM_SIZES = range(4, 8)
 HASH_BITS = 22
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 8192
+MAX_FEATURES = 16_384
+MAX_ENTRIES = 6_000_000
 
-# Half the G statistic that an n-gram needs: chance gives as much about twice in ten thousand times.
-_LEAST_EVIDENCE = 7.0
-_PRIOR_COUNT = 2.0
-_PENALTY = 2.0
+# Half the G statistic with which an n-gram must favour toxic texts to become a feature.
+_LEAST_EVIDENCE = 6.0
+_PRIOR_COUNT = 30.0
+_PENALTY = 0.1
+_ENTRY = np.dtype([("column", "i4"), ("count", "f4")])
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The hashed n-grams that serve as features."""
+class ToxicityModel(Model):
+    """Log odds: ``weights`` for hashed ``ngrams``, ratios included, and ``base_weights`` for a constant and length."""
 
-    ngrams: np.ndarray
-
-    @cached_property
-    def _columns(self) -> np.ndarray:
-        columns = np.zeros(1 << HASH_BITS, np.min_scalar_type(len(self.ngrams)))
-        columns[self.ngrams] = np.arange(1, len(self.ngrams) + 1)
-        return columns
-
-    def present(self, texts: pa.Array) -> np.ndarray:
-        """A matrix that says for each text which of the n-grams it has."""
-        present = np.zeros((len(texts), len(self.ngrams) + 1), bool)
-        for owners, ngrams in _ngrams(texts):
-            columns = self._columns.take(ngrams)
-            hits = np.flatnonzero(columns)
-            present[owners[hits], columns[hits]] = True
-        return present[:, 1:]
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Log odds: a weight per n-gram present, ratio included, and ``base_weights`` for a constant and the length."""
-
-    vocabulary: Vocabulary
-    weights: np.ndarray
-    base_weights: np.ndarray
+    ngrams: list[int]
+    weights: list[float]
+    base_weights: list[float]
 
     @classmethod
     def fit(
@@ -66,43 +46,65 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        max_features: int = MAX_FEATURES,
+        max_entries: int = MAX_ENTRIES,
         seed: int = SEED,
     ) -> "ToxicityModel":
         """Learn from a seeded sample of at most ``max_examples`` rows of ``labels``: ``doc_id`` and ``label``, 0 or 1.
 
-        Spark counts their n-grams by class and picks the ``max_features`` that tell the classes apart
-        best. The weights are fitted on one bit per example and feature. Null labels are ignored,
-        and without examples of both classes every text gets the share of toxic ones as its score.
+        Spark counts the sample's n-grams by class. Those that point to toxicity most clearly become
+        features, as many as give the examples at most ``max_entries`` values to fit on. Null labels are
+        ignored. If no example is toxic, or all are, every text scores 0, or 1.
         """
         usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
         examples = materialise(sample_texts(docs, usable, max_examples, "toxicity", seed))
-        chosen = _log_count_ratios(examples, max_features).toArrow()
-        vocabulary, ratios = Vocabulary(np.asarray(chosen["ngram"])), np.asarray(chosen["ratio"])
-
-        def as_bits(texts: pa.Array) -> pa.Array:
-            bits = np.packbits(vocabulary.present(texts), axis=1)
-            return as_binary(bits, np.full(len(bits), bits.shape[1]))
+        telling = _log_count_ratios(examples).toArrow()
+        telling = telling.filter(np.cumsum(telling["total"]) <= max_entries)
+        vocabulary, ratios = _Vocabulary(telling["ngram"].to_pylist()), np.asarray(telling["ratio"])
 
-        described = {"bits": text_function(as_bits, "binary")("text"), "n_bytes": F.zeroifnull(F.octet_length("text"))}
-        table = examples.withColumns(described).drop("text").toArrow().sort_by("doc_id")
-        targets, base = np.asarray(table["label"], float), _base_features(np.asarray(table["n_bytes"]))
+        entries, n_bytes = text_function(vocabulary.entries, "binary")("text"), F.zeroifnull(F.octet_length("text"))
+        table = examples.withColumns({"entries": entries, "n_bytes": n_bytes}).drop("text").toArrow().sort_by("doc_id")
+        targets = np.asarray(table["label"], float)
         if targets.all() or not targets.any():
-            return cls(vocabulary, np.zeros(len(ratios)), np.array([np.inf if targets.any() else -np.inf, 0.0]))
-        weights = _fit_weights(_set_bits(table["bits"].combine_chunks()), ratios, base, targets)
-        return cls(vocabulary, weights[2:] * ratios, weights[:2])
+            return cls([], [], [np.inf if targets.any() else -np.inf, 0.0])
+        weights = _fit_weights(table["entries"].combine_chunks(), ratios, _base_features(table["n_bytes"]), targets)
+        return cls(vocabulary.ngrams, (weights[2:] * ratios).tolist(), weights[:2].tolist())
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the whole text is toxic. A null text scores like an empty one."""
+        """Add ``score``, the probability that the whole text is toxic.
+
+        A null text scores like an empty one. Rows are scored one by one, so equal texts get equal scores.
+        """
+        vocabulary, weights, base_weights = _Vocabulary(self.ngrams), np.array(self.weights), self.base_weights
 
         def probability(texts: pa.Array) -> pa.Array:
-            base = _base_features(np.diff(flat_bytes(texts)[1])) @ self.base_weights
-            rows, columns = np.nonzero(self.vocabulary.present(texts))
-            return pa.array(sigmoid(base + np.bincount(rows, self.weights[columns], len(texts))))
+            rows, columns, counts = vocabulary.count(texts)
+            base = (_base_features(np.diff(flat_bytes(texts)[1])) * base_weights).sum(axis=1)
+            return pa.array(sigmoid(base + np.bincount(rows, weights[columns] * counts, len(texts))))
 
         return docs.withColumn("score", text_function(probability, "double")("text"))
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    ngrams: list[int]
+
+    @cached_property
+    def _columns(self) -> np.ndarray:
+        columns = np.full(1 << HASH_BITS, -1, np.int16)
+        columns[self.ngrams] = np.arange(len(self.ngrams))
+        return columns
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column and damped count of each known n-gram of each text."""
+        found = ((owners, self._columns.take(ngrams)) for owners, ngrams in _ngrams(texts))
+        return _damped_counts((owners[columns >= 0], columns[columns >= 0]) for owners, columns in found)
+
+    def entries(self, texts: pa.Array) -> pa.Array:
+        """The same as one binary value per text."""
+        rows, *fields = self.count(texts)
+        return as_binary(np.rec.fromarrays(fields, _ENTRY).view(np.int64), np.bincount(rows, minlength=len(texts)))
+
+
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each size: the text that each n-gram lies in, and its hash. Case and the kind of white space are ignored."""
     characters, owners = code_points([f" {text or ''} ".lower() for text in texts.to_pylist()])
@@ -115,50 +117,52 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owners[size - 1 :][in_one_text], (hashes[in_one_text] * np.uint32(0x85EBCA6B)) >> (32 - HASH_BITS)
 
 
+def _damped_counts(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of text and item, in order, with 1 + the log of how often it occurs."""
+    keys = np.sort(np.concatenate([owners.astype(np.int64) << HASH_BITS | items for owners, items in found]))
+    bounds = run_bounds(keys)
+    distinct = keys[bounds[:-1]]
+    return distinct >> HASH_BITS, distinct & (1 << HASH_BITS) - 1, 1 + np.log(np.diff(bounds), dtype=np.float32)
+
+
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's clean and toxic texts have each n-gram."""
-    counts = np.zeros(2 << HASH_BITS, np.int32)
+    """The counts of each n-gram over a task's clean and toxic texts. As doubles they add up without rounding."""
+    totals = np.zeros(2 << HASH_BITS)
     for examples in (batch[portion] for batch in batches for portion in portions(batch["text"])):
-        keys = [owners.astype(np.int64) << HASH_BITS | ngrams for owners, ngrams in _ngrams(examples["text"])]
-        owners, ngrams = np.divmod(sorted_distinct(np.concatenate(keys)), 1 << HASH_BITS)
-        np.add.at(counts, np.asarray(examples["label"])[owners] << HASH_BITS | ngrams, np.int32(1))
-    clean, toxic = counts.reshape(2, -1)
-    seen = np.flatnonzero(clean | toxic).astype(np.int32)
+        rows, ngrams, counts = _damped_counts(_ngrams(examples["text"]))
+        np.add.at(totals, np.asarray(examples["label"])[rows] << HASH_BITS | ngrams, counts.astype(float))
+    clean, toxic = totals.reshape(2, -1)
+    seen = np.flatnonzero((clean > 0) | (toxic > 0)).astype(np.int32)
     yield pa.record_batch({"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> DataFrame:
-    """The most telling n-grams with the log of their smoothed rate in toxic texts over that in clean ones."""
-    counts = examples.select("label", "text").mapInArrow(_count_ngrams, "ngram int, clean int, toxic int")
+def _log_count_ratios(examples: DataFrame) -> DataFrame:
+    """The most telling n-grams, best first, with the log of their smoothed rate in toxic over that in clean texts."""
+    counts = examples.select("label", "text").mapInArrow(_count_ngrams, "ngram int, clean double, toxic double")
     counts = materialise(counts.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     n_clean, n_toxic = (total or 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
     shares = {"clean": n_clean / (n_clean + n_toxic), "toxic": n_toxic / (n_clean + n_toxic)}
-    both = F.col("clean") + F.col("toxic")
-    evidence = sum(F.zeroifnull(F.col(side) * F.log(F.col(side) / (both * share))) for side, share in shares.items())
+    total = F.col("clean") + F.col("toxic")
+    evidence = sum(F.zeroifnull(F.col(side) * F.log(F.col(side) / (total * share))) for side, share in shares.items())
     clean_rate, toxic_rate = (F.col(side) / share + _PRIOR_COUNT for side, share in shares.items())
-    rated = counts.select("ngram", F.log(toxic_rate / clean_rate).alias("ratio"), evidence.alias("evidence"))
-    return rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "ngram").limit(max_features)
+    rated = counts.withColumns({"ratio": F.log(toxic_rate / clean_rate), "evidence": evidence, "total": total})
+    telling = rated.where((F.col("ratio") > 0) & (F.col("evidence") >= _LEAST_EVIDENCE))
+    return telling.orderBy(F.desc("evidence"), "ngram").limit(MAX_FEATURES)
 
 
-def _base_features(n_bytes: np.ndarray) -> np.ndarray:
+def _base_features(n_bytes: Iterable[int]) -> np.ndarray:
     """A constant, and the log length, which offsets the n-grams that long texts have by chance."""
-    return np.column_stack([np.ones(len(n_bytes)), np.log1p(n_bytes / 1000)])
-
-
-def _set_bits(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    packed = flat_bytes(column)[0].reshape(len(column), -1)
-    rows, byte_numbers = np.nonzero(packed)
-    entries, bit_numbers = np.nonzero(np.unpackbits(packed[rows, byte_numbers, None], axis=1))
-    return rows[entries], byte_numbers[entries] * 8 + bit_numbers
+    lengths = np.log1p(np.asarray(n_bytes) / 1000)
+    return np.column_stack([np.ones(len(lengths)), lengths])
 
 
-def _fit_weights(
-    present: tuple[np.ndarray, np.ndarray], ratios: np.ndarray, base: np.ndarray, targets: np.ndarray
-) -> np.ndarray:
-    rows, columns = present
+def _fit_weights(entries: pa.Array, ratios: np.ndarray, base: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    data, bounds = flat_bytes(entries)
+    rows, columns = np.arange(len(base)).repeat(np.diff(bounds) // _ENTRY.itemsize), data.view(_ENTRY)["column"]
+    values = data.view(_ENTRY)["count"] * ratios[columns]
     return fit_logistic(
-        lambda weights: base @ weights[:2] + np.bincount(rows, (weights[2:] * ratios)[columns], len(base)),
-        lambda errors: np.append(errors @ base, ratios * np.bincount(columns, errors[rows], len(ratios))),
+        lambda weights: base @ weights[:2] + np.bincount(rows, weights[2:].take(columns) * values, len(base)),
+        lambda errors: np.append(errors @ base, np.bincount(columns, errors.take(rows) * values, len(ratios))),
         targets,
-        np.append([1e-3, 0.1], np.full(len(ratios), _PENALTY)),
+        np.append(1e-3, np.full(len(ratios) + 1, _PENALTY)),
     )

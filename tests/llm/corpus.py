@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aftercare.llm.fitting import Model
+from aftercare.sources.storage import Output
 from aftercare.sources.tables import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -50,5 +52,10 @@ def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[in
     return small_table(spark, rows, DOCUMENTS)
 
 
+def reloaded[M: Model](spark: SparkSession, model: M) -> M:
+    model.save(output := Output.at(spark, None, "model"))
+    return model.load(output)
+
+
 def by_id(rows: DataFrame) -> dict:
     return {row.doc_id: row for row in rows.collect()}

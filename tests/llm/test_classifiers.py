@@ -12,7 +12,7 @@ from aftercare.llm.language import LanguageModel
 from aftercare.llm.quality_classifier import QualityModel
 from aftercare.llm.toxicity import ToxicityModel
 from aftercare.sources.tables import small_table
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, reloaded, words
 
 LABELS = "doc_id bigint, label int"
 # Insults made up for the test.
@@ -20,7 +20,7 @@ INSULTS = ("gruxwit", "snorfhead", "blagpox")
 
 
 def scores_of(model, spark, texts: list) -> np.ndarray:
-    scored = model.score(documents(spark, texts).withColumn("score", F.lit("mine")))
+    scored = reloaded(spark, model).score(documents(spark, texts).withColumn("score", F.lit("mine")))
     return np.array([row.score for row in sorted(scored.select("doc_id", "score").collect())])
 
 
@@ -79,7 +79,7 @@ def test_languages_are_told_apart_and_doubtful_texts_rejected(spark):
     training = small_table(spark, rows[:300] + odd_rows, "doc_id bigint, text string, lang string")
     special = [None, "", "12 34 ?!", "qqq", prose(rng, 100) + " " + prose(rng, 40_000, "bb").upper()]
     docs = documents(spark, [*special, *(text for _, text, _ in rows[300:])]).withColumn("margin", F.lit("mine"))
-    found = [row for _, row in sorted(by_id(LanguageModel.fit(training).identify(docs)).items())]
+    found = [row for _, row in sorted(by_id(reloaded(spark, LanguageModel.fit(training)).identify(docs)).items())]
     assert [row.language for row in found] == ["und"] * 4 + ["bb"] + languages[300:]
     assert [row.closest_language for row in found[:4]] == ["und"] * 3 + ["aa"]
     assert all(0 <= row.score <= 1 and 0 <= row.margin <= 1 for row in found)

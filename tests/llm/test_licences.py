@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aftercare.llm.licence_notices import NOTICES
 from aftercare.llm.licences import LicenceModel
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reloaded
 
 # Notices and other sentences made up for the test.
 REWORDED = {
@@ -57,6 +57,6 @@ def test_the_scan_has_no_shuffle_and_no_python(spark, model, capsys):
 
 
 def test_the_notices_alone_are_enough_to_fit(spark):
-    alone = LicenceModel.fit(documents(spark, []))
+    alone = reloaded(spark, LicenceModel.fit(documents(spark, [])))
     assert alone.scan(documents(spark, [])).collect() == []
     assert alone.scan(documents(spark, NOTICES["MPL"][:1])).first().licence == "MPL"
