@@ -1,10 +1,9 @@
 """Each corpus operator applied to a whole input table with its production settings."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aftercare.llm.corpus import SOURCE_WEIGHTS, WINDOW, digested_pieces, read_documents
 from aftercare.llm.hamming_search import nearest_codes, sign_code
 from aftercare.llm.language import LanguageModel
 from aftercare.llm.licences import LicenceModel
@@ -14,25 +13,8 @@ from aftercare.llm.packing import place_pieces
 from aftercare.llm.quality_classifier import QualityModel
 from aftercare.llm.quality_rules import BASE_RULES, apply_rules
 from aftercare.llm.repeated_passages import mark_repeats
-from aftercare.llm.tokens import token_pieces
 from aftercare.llm.toxicity import ToxicityModel
-from aftercare.sources.storage import stored_bytes
-from aftercare.sources.tables import read_table, table_path
-
-WINDOW = 4096
-END_ID = 2
-TOKENIZER_FILE = "word_bpe_49k.json"
-SOURCE_WEIGHTS = (1, 2, 3)
-
-_SPREAD_BYTES = range(1 << 20, 64 << 20)
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus. One file of some megabytes, which a single task would read, is dealt out to all cores."""
-    docs = read_table(spark, data_dir, "documents")
-    if len(docs.inputFiles()) == 1 and stored_bytes(spark, table_path(data_dir, "documents")) in _SPREAD_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
-    return docs
+from aftercare.sources.tables import read_table
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +22,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
-def digested_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token pieces, each with the checksum ``ids_crc32``. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, WINDOW, END_ID)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
-
-
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed into sequences of 4,096 tokens."""
     return place_pieces(digested_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"), WINDOW)
