@@ -1,15 +1,20 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents.
+Each stage takes what the one before it kept. All but the last return the columns of the documents,
+extra ones included, and an empty table passes through all of them. The operators say what becomes of
+nulls and repeated rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from aftercare.cli import main
+from aftercare.llm.corpus import SOURCE_WEIGHTS, WINDOW, digested_pieces, read_documents
 from aftercare.llm.mixing import mix_sources, rotating_weights
 from aftercare.llm.near_duplicates import drop_near_duplicates
 from aftercare.llm.packing import place_pieces
 from aftercare.llm.quality_rules import keep_passing
-from aftercare.llm.queries import SOURCE_WEIGHTS, WINDOW, digested_pieces, read_documents
 from aftercare.llm.repeated_passages import remove_repeats
 from aftercare.sources.storage import Output
 
@@ -56,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(output.path(name))
         docs = spark.read.parquet(output.path(name))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
