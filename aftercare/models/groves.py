@@ -66,8 +66,10 @@ class Grove:
         step = _WALKS_PER_TILE // len(self.trees)
         for first in range(0, len(keys), step):
             draws = _DRAWS.take((multipliers[:, None] * keys[first : first + step] >> 48).view(np.intp))
-            node, row = (np.ascontiguousarray(axis) for axis in np.nonzero(draws > 0))
-            draws, at = draws[node, row], (first + row) * values.shape[1]
+            drawn_pairs = np.flatnonzero(draws > 0)
+            node = drawn_pairs // draws.shape[1]
+            row, draws = drawn_pairs - node * draws.shape[1], draws.take(drawn_pairs)
+            at = (first + row) * values.shape[1]
             for _ in range(depth):
                 node = child.take(node) + (values.take(at + column.take(node)) - low.take(node) > span.take(node))
             arrived = np.flatnonzero(place.take(node) >= 0)

@@ -53,8 +53,8 @@ def grow(
     ]
     most_values = max(sizes.total * len(bins[sample].columns) for sample, sizes in samples.items())
     n_blocks, cores = max(ceil(most_values / VALUES_PER_BLOCK), MIN_BLOCKS), spark.sparkContext.defaultParallelism
-    n_walks, n_samples = sum(len(grove.trees) * grove.sizes.total for grove in groves), max(samples) + 1
-    n_shares = ceil(max(n_walks / WALKS_PER_TASK / n_samples, cores) / n_blocks)
+    n_tasks = ceil(sum(len(grove.trees) * grove.sizes.total for grove in groves) / WALKS_PER_TASK / cores) * cores
+    n_shares = ceil(max(n_tasks / len(samples), cores) / n_blocks)
 
     blocks = _row_blocks(binned_rows(rows, bins), n_blocks).withColumn("share", every_block(n_shares))
     task = ((F.col("sample") * n_blocks + F.col("block")) * n_shares + F.col("share")).cast("int")
@@ -64,7 +64,7 @@ def grow(
         visits = growing.select("grove_no", "sample", "tests", "frontier", every_block(n_blocks).alias("block"))
         visits = visits.withColumn("share", own_block(F.col("grove_no"), n_shares))
         counting, splitting = partial(_count_block, groves, depth), partial(_split_nodes, groves, depth)
-        tallies = _led_groups(blocks, visits, task, n_samples * n_blocks * n_shares, counting, _TALLIES)
+        tallies = _led_groups(blocks, visits, task, n_tasks, counting, _TALLIES)
         level = materialise(_led_groups(growing, tallies, F.col("grove_no"), cores, splitting, _STATE))
         levels.append(level.selectExpr("grove_no", f"{depth} AS depth", "counts", "if(is_open, NULL, tests) AS tests"))
         growing = level.where("is_open").drop("counts")
