@@ -18,7 +18,7 @@ from aftercare.schema import SEED
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 PASSAGES_PER_LANGUAGE = 768
-PASSAGE_CHARS = 512
+PASSAGE_BYTES = 512
 MIN_MARGIN = 0.01
 
 # A text is compressed in blocks this long. In longer ones it would match itself rather than the dictionary.
@@ -44,7 +44,7 @@ class LanguageModel(Model):
         max_languages: int = MAX_LANGUAGES,
         seed: int = SEED,
     ) -> "LanguageModel":
-        """Draw for each ``lang`` at most ``passages_per_language`` passages of ``PASSAGE_CHARS`` characters.
+        """Draw for each ``lang`` at most ``passages_per_language`` passages of ``PASSAGE_BYTES`` bytes.
 
         Every passage of every text competes for one seeded slot, so tasks pass on one a slot at most.
         Rows with a null ``lang`` or text teach nothing.
@@ -58,18 +58,20 @@ class LanguageModel(Model):
             return cls({})
 
         # Only about eight passages for each slot are cut out and compared.
-        chances = [8.0 * passages_per_language * PASSAGE_CHARS / max(n_bytes, 1) for n_bytes in sizes.values()]
+        chances = [8.0 * passages_per_language * PASSAGE_BYTES / max(n_bytes, 1) for n_bytes in sizes.values()]
         chance = F.map_from_arrays(F.lit(list(sizes)), F.lit(chances))[F.col("lang")]
-        start = F.explode(F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PASSAGE_CHARS)))
-        passages = labelled.select("lang", "text", id_or_last().alias("id"), start.alias("start"))
-        passages = passages.withColumn("lot", uniform(F.xxhash64("id", "start"), "language", seed))
-        passage = F.substring("text", F.col("start"), PASSAGE_CHARS).alias("passage")
+        start = F.explode(F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PASSAGE_BYTES)))
+        lot = uniform(F.xxhash64("id", "start"), "language", seed)
+        # As bytes, because finding a character takes as long as the text before it.
+        passages = labelled.select("lang", F.col("text").cast("binary"), id_or_last().alias("id"))
+        passages = passages.withColumn("start", start).withColumn("lot", lot)
+        passage = F.substring("text", F.col("start"), PASSAGE_BYTES).alias("passage")
         slot = F.pmod(F.xxhash64("passage"), F.lit(passages_per_language)).alias("slot")
         slots = passages.where(F.col("lot") < chance).select("lang", "lot", passage).groupBy("lang", slot)
 
         content = {language: [] for language in sizes}
         for language, _, (_, text) in sorted(slots.agg(F.min(F.struct("lot", "passage"))).collect()):
-            content[language].append(text)
+            content[language].append(text.decode(errors="ignore"))
         return cls({language: " ".join(texts) for language, texts in content.items()})
 
     def identify(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
