@@ -30,6 +30,18 @@ class Bins:
         """How many bins each column has."""
         return np.array(list(map(len, self.ends)))
 
+    def features(self, one_hot: bool) -> np.ndarray:
+        """What a node may draw: whole columns, or with ``one_hot`` the numbers and each category on its own.
+
+        The three rows are a feature's column, its first bin and its number of histogram cells. A
+        category has one cell for itself and one for all others.
+        """
+        found = []
+        for column, size in enumerate(self.sizes):
+            is_divided = one_hot and column >= self.n_numbers
+            found += [(column, category, 2) for category in range(size)] if is_divided else [(column, 0, size)]
+        return np.transpose(found)
+
 
 def learn_bins(rows: DataFrame, n_numbers: int) -> dict[int, Bins]:
     """The bins of each ``sample``: one per category or value, or exact quantiles of a number with many values."""

@@ -88,10 +88,10 @@ def _blends(rows: DataFrame) -> list[str]:
 
 def shared_growths(settings: Sequence[ForestSettings]) -> dict[ForestSettings, list[int]]:
     """The growths that the settings need, each with the positions of the settings that it serves."""
-    families: dict[tuple, list[int]] = {}
+    families: dict[ForestSettings, list[int]] = {}
     canonical = [one.canonical() for one in settings]
     for position, one in enumerate(canonical):
-        families.setdefault((one.positive_weight, one.min_leaf, one.criterion, one.max_features), []).append(position)
+        families.setdefault(replace(one, n_trees=0, max_depth=0, min_split=0), []).append(position)
     growths = {}
     for positions in families.values():
         family = [canonical[position] for position in positions]

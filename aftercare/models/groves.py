@@ -5,6 +5,7 @@ the row, tree and node, so a tree does not depend on how rows and trees are shar
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from math import factorial
 
 import numpy as np
@@ -26,7 +27,7 @@ class Grove:
     """What a grove grows from. Its state between levels is three arrays:
 
     ``tests`` has a column and a bin for each node, the column counted from 1 and 0 for a leaf.
-    ``frontier`` has a row for each node that may split next: its position, then its drawn columns.
+    ``frontier`` has a row for each node that may split next: its position, then its drawn features.
     ``paths`` identifies those nodes by tree and place in it.
     """
 
@@ -45,8 +46,8 @@ class Grove:
         return {"tests": tests, "frontier": self._frontier(positions, paths), "paths": paths}
 
     def cell_starts(self, frontier: np.ndarray) -> np.ndarray:
-        """A histogram has a cell for each bin of each drawn column: where each column's cells start, and their end."""
-        return np.append(0, np.cumsum(self.bins.sizes[frontier[:, 1:]]))
+        """Where the cells of each drawn feature start in a histogram, and where the last ends."""
+        return np.append(0, np.cumsum(self._features[2][frontier[:, 1:]]))
 
     def count(self, tests, frontier, depth: int, values: np.ndarray, y: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Send each tree's bootstrap sample of a block of rows to the frontier, and count it by label and cell."""
@@ -60,7 +61,7 @@ class Grove:
         place[frontier[:, 0]] = np.arange(len(frontier))
 
         starts = self.cell_starts(frontier)
-        drawn = np.ascontiguousarray(frontier[:, 1:].T, np.intp)
+        drawn, first_bins, n_cells = self._features.take(frontier[:, 1:].T, axis=1)
         first_cells = np.ascontiguousarray(starts[:-1].reshape(len(frontier), -1).T)
         histogram, multipliers = np.zeros(2 * starts[-1], np.uint32), self._multipliers(np.uint64(self.trees), 0)
         step = _WALKS_PER_TILE // len(self.trees)
@@ -75,13 +76,17 @@ class Grove:
             arrived = np.flatnonzero(place.take(node) >= 0)
             node, at, draws = place.take(node.take(arrived)), at.take(arrived), draws.take(arrived).astype(np.uint32)
             half = y.take(first + row.take(arrived)) * starts[-1]
-            for columns, cells in zip(drawn, first_cells):
-                np.add.at(histogram, half + cells.take(node) + values.take(at + columns.take(node)), draws)
+            for slot in range(len(drawn)):
+                cell = values.take(at + drawn[slot].take(node))
+                if self.settings.one_hot:
+                    cell = np.where(n_cells[slot].take(node) == 2, cell != first_bins[slot].take(node), cell)
+                np.add.at(histogram, half + first_cells[slot].take(node) + cell, draws)
         return histogram
 
     def split(self, tests, frontier, paths, depth: int, histogram: np.ndarray) -> dict[str, np.ndarray]:
         """Give each frontier node its best allowed test. Returns the next state and the new nodes' ``counts``."""
-        starts, drawn, n_drawn = self.cell_starts(frontier), frontier[:, 1:].ravel(), frontier.shape[1] - 1
+        starts, n_drawn = self.cell_starts(frontier), frontier.shape[1] - 1
+        drawn, first_bins, _ = self._features.take(frontier[:, 1:].ravel(), axis=1)
         cell = np.flatnonzero(histogram.reshape(2, -1).any(axis=0))
         in_bin, draw = histogram.reshape(2, -1).take(cell, 1), np.arange(len(drawn)).repeat(np.diff(starts)).take(cell)
         running = np.cumsum(np.insert(in_bin, 0, 0, axis=1), axis=1)
@@ -98,7 +103,7 @@ class Grove:
         best, node = allowed[tied], node[tied]
 
         grown = np.hstack([tests, np.zeros((2, 2 * len(best)), int)])
-        grown[:, frontier[node, 0]] = drawn[draw[best]].astype(int) + 1, cell[best] - starts[draw[best]]
+        grown[:, frontier[node, 0]] = drawn[draw[best]] + 1, cell[best] + (first_bins - starts[:-1])[draw[best]]
         counts = np.stack([left[:, best], right[:, best]], axis=2).reshape(2, -1)
         going_on = np.flatnonzero(self._may_split(counts) & (depth + 1 < self.settings.max_depth))
         first_children = paths[node].astype(np.uint64) + paths[node].astype(np.uint32)
@@ -121,6 +126,10 @@ class Grove:
         arrays = node_arrays(np.cumsum(np.bincount(tree)), *(values[order] for values in nodes))
         return {**names, "tree_no": np.int32(self.trees), **arrays}
 
+    @cached_property
+    def _features(self) -> np.ndarray:
+        return self.bins.features(self.settings.one_hot)
+
     @property
     def _weights(self) -> np.ndarray:
         return np.array(self.sizes.weights(self.settings.positive_weight))[:, None]
@@ -139,6 +148,8 @@ class Grove:
         return scramble(numbers + scramble(np.uint64([3 * self.seed + purpose + 1]))) | 1
 
     def _frontier(self, positions: np.ndarray, paths: np.ndarray) -> np.ndarray:
-        n_columns = len(self.bins.columns)
-        lots = self._multipliers(paths, 1)[:, None] * self._multipliers(np.arange(n_columns, dtype=np.uint64), 2)
-        return np.column_stack([positions, np.argsort(lots, axis=1)[:, : self.settings.n_tried(n_columns)]])
+        of_feature = self._multipliers(np.arange(self._features.shape[1], dtype=np.uint64), 2)
+        of_node = np.array_split(self._multipliers(paths, 1), len(paths) * len(of_feature) // _WALKS_PER_TILE + 1)
+        tried = range(self.settings.n_tried(len(of_feature)))
+        drawn = [np.argsort(some[:, None] * of_feature).take(tried, axis=1) for some in of_node]
+        return np.column_stack([positions, np.vstack(drawn)])

@@ -12,7 +12,8 @@ class ForestSettings:
     """How a forest is grown. A ``positive_weight`` of None gives both classes the same total weight.
 
     ``min_leaf`` and ``min_split`` both count rows of a tree's bootstrap sample, so a row drawn twice counts twice.
-    ``max_features`` is the share of the predictors tried per node; None tries their square root.
+    ``max_features`` is the share of the features tried per node; None tries their square root. A feature is
+    a predictor, or with ``one_hot`` a number or a single category, which lets many-valued texts overfit less.
     """
 
     positive_weight: int | None = None
@@ -22,6 +23,7 @@ class ForestSettings:
     min_split: int = 2
     criterion: str = "gini"
     max_features: float | None = None
+    one_hot: bool = False
 
     def __post_init__(self) -> None:
         if self.criterion not in SEARCH_GRID["criterion"]:
@@ -33,10 +35,10 @@ class ForestSettings:
         changes = dict(assignment.split("=") for assignment in assignments)
         return replace(self, **{name: readers.get(name, int)(value) for name, value in changes.items()})
 
-    def n_tried(self, n_predictors: int) -> int:
-        """How many of the predictors a node tries."""
-        wanted = n_predictors**0.5 if self.max_features is None else n_predictors * self.max_features
-        return min(max(int(wanted), 1), n_predictors)
+    def n_tried(self, n_features: int) -> int:
+        """How many of the features a node tries."""
+        wanted = n_features**0.5 if self.max_features is None else n_features * self.max_features
+        return min(max(int(wanted), 1), n_features)
 
     def canonical(self) -> "ForestSettings":
         """The one spelling of all settings that grow the same forest."""

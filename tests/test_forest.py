@@ -64,10 +64,10 @@ def test_a_forest_learns_the_same_as_that_of_spark_ml(spark, stays, criterion):
     assert np.abs(scores_of(Forests.fit(rows, PREDICTORS, [settings]), rows) - expected).mean() < 0.05
 
 
-@pytest.mark.parametrize("criterion", ["gini", "entropy"])
-def test_every_split_is_the_best_that_trying_them_all_finds(spark, stays, monkeypatch, criterion):
+@pytest.mark.parametrize(("criterion", "one_hot"), [("gini", False), ("entropy", False), ("gini", True)])
+def test_every_split_is_the_best_that_trying_them_all_finds(spark, stays, monkeypatch, criterion, one_hot):
     monkeypatch.setattr(groves, "_DRAWS", np.ones_like(groves._DRAWS))
-    rows, settings = stays.assign(noise=stays.noise % 20), ForestSettings(3, 1, 6, 5, 2, criterion, max_features=1.0)
+    rows, settings = stays.assign(noise=stays.noise % 20), ForestSettings(3, 1, 6, 5, 2, criterion, 1.0, one_hot)
     tree = Forests.fit(spark.createDataFrame(rows), PREDICTORS, [settings])
     nodes = {node.node_no: node for node in node_table(tree, "v", 0.3).collect()}
 
