@@ -11,6 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 1 << 18
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep Arrow batches small. Spark's 10,000 rows are a lot of documents."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def portions(texts: pa.Array, n_bytes: int = PORTION_BYTES) -> Iterator[slice]:
@@ -25,6 +34,7 @@ def map_portions(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatc
     def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (work(batch[portion]) for batch in batches for portion in portions(batch["text"]))
 
+    limit_batch_bytes(rows.sparkSession)
     return rows.mapInArrow(in_portions, schema)
 
 
