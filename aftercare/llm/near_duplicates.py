@@ -37,7 +37,7 @@ from aftercare.llm.minhash import BAND_BYTES, VALUES_PER_BAND, Similarity
 from aftercare.operators.joins import lookup, union_all
 from aftercare.sources.storage import materialise
 
-TILE_SIDE = 256
+TILE_SIDE = 128
 # In a tile, a long document takes the room of one more for every so many shingles.
 _SHINGLES_PER_LOAD = 2048
 _PAIRS_PER_STEP = 1 << 16
@@ -85,16 +85,22 @@ def _similar_links(texts: DataFrame, distinct: DataFrame, similarity: Similarity
     members = materialise(_shared_buckets(distinct, similarity))
     centrality = members.groupBy("id").agg(F.sum("n_members").alias("centrality"))
     candidates = materialise(distinct.drop("fingerprint").join(centrality, "id"))
-    needed = lookup(texts.toDF("id", "text"), candidates.select("id"), ["id"], "left_semi")
+    needed = _only(texts.toDF("id", "text"), candidates.select("id"))
     shingles = text_function(partial(_shingle_lists, similarity), "array<bigint>")
     sets = materialise(needed.select("id", shingles("text").alias("shingles")))
 
     hub_links = materialise(_hub_links(members, candidates, sets, similarity))
     grouped = members.join(hub_links, "id", "left").withColumn("group", F.coalesce("hub", "id"))
     tiles = _tiles(materialise(grouped.drop("hub", "n_members")), candidates.drop("centrality"), tile_side)
-    credible = _map_tiles(tiles, partial(_rows_with_partners, similarity), tiles.schema)
-    confirm = partial(_merging_links, similarity)
-    return [hub_links, _map_tiles(credible.join(sets, "id"), confirm, "left bigint, right bigint")]
+    credible = materialise(_map_tiles(tiles, partial(_rows_with_partners, similarity), tiles.schema))
+    with_sets = credible.join(_only(sets, credible.select("id")), "id")
+    # Stored, because a task that is run again may pick other links to merge the same groups.
+    return [hub_links, materialise(_map_tiles(with_sets, partial(_merging_links, similarity), "left long, right long"))]
+
+
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with these ids, so that the others' texts or sets need not travel."""
+    return lookup(rows, ids.toDF("id").distinct(), ["id"], "left_semi")
 
 
 def _shared_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
