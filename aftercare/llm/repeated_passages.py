@@ -25,7 +25,7 @@ from aftercare.llm.text import Words
 from aftercare.operators.joins import lookup
 from aftercare.sources.storage import materialise
 
-SUFFIXES_PER_BLOCK = 512
+SUFFIXES_PER_BLOCK = 128
 
 _DOCUMENT_KEY = ("id", "version")
 _SUFFIXES = "seed long, part int, is_split boolean, id long, version long, position int, left binary, right binary"
