@@ -6,6 +6,7 @@ each piece finds its slot from its rank among the pieces of its length.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from aftercare.operators.joins import lookup
 from aftercare.sources.storage import Output
 from aftercare.sources.tables import small_table
 
-TOKENS_PER_SHARD = 4_000_000
+TOKENS_PER_SHARD = 1_000_000
 
+_LEAST_SHARD_ROWS = 128
 _SLOTS = "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint, offset bigint"
 
 
@@ -76,7 +78,9 @@ def _slots(layouts: Iterable[Layout]) -> Iterator[tuple[int, ...]]:
 
 def _ranked_by_length(stored: DataFrame, histogram: dict[int, int], tokens_per_shard: int) -> DataFrame:
     """Number the pieces of each length from 0. A common length, such as the full window, is ranked in shards."""
-    shard_counts = [(length, -(-length * count // tokens_per_shard)) for length, count in histogram.items()]
+    n_partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = max(sum(histogram.values()) / n_partitions, _LEAST_SHARD_ROWS)
+    shard_counts = [(length, ceil(n / min(even_share, tokens_per_shard / length))) for length, n in histogram.items()]
     n_shards = F.broadcast(small_table(stored.sparkSession, shard_counts, "length bigint, n_shards bigint"))
     sharded = stored.join(n_shards, "length").withColumn("shard", F.pmod(F.xxhash64("piece_no"), "n_shards"))
 
