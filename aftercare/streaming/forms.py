@@ -45,7 +45,7 @@ def stream_form_rejects(
     """Quarantine bad forms as they land, and keep counts by unit, day and first bad field (or 'valid')."""
     output = Output.at(spark, output_dir, "stream_form_rejects")
     forms = validate_forms(new_submissions(spark, data_dir, inbox_dir, files_per_batch)).drop(*FORM_PREDICTORS)
-    counts = KeyedTable(output, "form_counts", COUNT_KEY, _as_counts(forms).schema)
+    counts = KeyedTable(output, "form_counts", COUNT_KEY, _as_counts(forms).schema, F.col("discharge_date"))
 
     def sort_out(batch: DataFrame, batch_no: int) -> None:
         output.table(f"form_quarantine/batch={batch_no}", batch.where("NOT valid").drop("valid"))
