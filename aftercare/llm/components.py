@@ -1,6 +1,6 @@
 """Connected components of a table of links, without ever gathering a component in one place.
 
-Large-star and small-star rounds alternate, as in Kiveris et al., "Connected Components in MapReduce
+Large-star and small-star passes alternate, as in Kiveris et al., "Connected Components in MapReduce
 and Beyond" (2014). Each is an aggregation and a join, so Spark splits a node with very many links.
 """
 

@@ -79,7 +79,7 @@ NOTICES = {
 
 # Sentences that use the vocabulary of licences without stating one.
 LOOK_ALIKES = (
-    "The driver was licensed under the rules of another state.",
+    "The nurse was licensed under the rules of another state.",
     "The prisoner was released under the terms of the amnesty.",
     "She studied at MIT and wrote free software in her spare time.",
     "The Apache web server is now at version 2.4.",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aftercare.llm import queries, reference_sql
+from aftercare.operators import joins
 from aftercare.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words
 
@@ -20,7 +21,9 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
+def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
     clean, own = [prose(rng, 200) for _ in range(60)], prose(rng, 150)
     texts = [*clean, clean[0], edited(rng, clean[1], 2), f"{own} new {' '.join(words(clean[2])[:70])}", *ODD_TEXTS]
