@@ -14,6 +14,7 @@ from aftercare.functions.randomness import uniform
 from aftercare.sources.storage import Output
 
 _MAX_STEPS = 5000
+_TOLERANCE = 1e-5
 _REMEMBERED_STEPS = 20
 
 
@@ -63,7 +64,7 @@ def fit_logistic(
     loss, gradient = loss_and_gradient(weights)
     for _ in range(_MAX_STEPS):
         step = -_times_inverse_hessian(gradient, history)
-        if -(gradient @ step) <= 1e-8 * (1 + loss):
+        if -(gradient @ step) <= _TOLERANCE * (1 + loss):
             return weights
         while (trial := loss_and_gradient(weights + step))[0] > loss + 1e-4 * (gradient @ step):
             step /= 2
