@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -87,9 +88,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def _move(spark: SparkSession, path: str, new_path: str) -> None:
+    (files, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise AftercareError(f"could not move {path} to {new_path}")
+
+
 @dataclass(frozen=True)
 class Output:
-    """The folder that a job writes to. Each result has its own subfolder, which a rerun replaces."""
+    """The folder that a job writes to, with a subfolder for each result. Nothing in it is ever deleted.
+
+    A rerun writes its result in full before that takes the earlier one's place, so a failed write
+    changes nothing. The earlier result stays readable under ``history/<time>/``.
+    """
 
     spark: SparkSession
     folder: str
@@ -107,12 +119,12 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, which also cuts its lineage."""
-        self._writer(rows).parquet(self.path(name), partitionBy=list(partition_by) or None)
+        self._save(name, rows.write.format("parquet").partitionBy(*partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).selectExpr(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV with a header. Sorted rows stay sorted across the numbered part files."""
-        self._writer(rows).options(**_CSV_OPTIONS).csv(self.path(name))
+        self._save(name, rows.write.format("csv").options(**_CSV_OPTIONS))
 
     def report(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Write a result as ordered CSV for people to read, and return it without computing it twice."""
@@ -130,7 +142,7 @@ class Output:
 
     def text(self, name: str, lines: DataFrame) -> None:
         """Write a single text column as plain lines."""
-        self._writer(lines).text(self.path(name))
+        self._save(name, lines.write.format("text"))
 
     def next_version(self, name: str) -> "Output":
         """A new numbered folder under ``name``, for a result of several parts that must replace nothing."""
@@ -147,6 +159,13 @@ class Output:
     def _versions(self, name: str) -> list[str]:
         return [child for child in child_names(self.spark, self.path(name)) if child.isdigit()]
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    def _save(self, name: str, writer: DataFrameWriter) -> None:
+        writer, path = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), self.path(name)
+        if not exists(self.spark, path):
+            writer.save(path)
+            return
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        incoming = self.path(f"incoming/{stamp}")
+        writer.save(incoming)
+        _move(self.spark, path, self.path(f"history/{stamp}/{name}"))
+        _move(self.spark, incoming, path)
