@@ -50,7 +50,7 @@ def stream_form_rejects(
     def sort_out(batch: DataFrame, batch_no: int) -> None:
         output.table(f"form_quarantine/batch={batch_no}", batch.where("NOT valid").drop("valid"))
         added = _added_up(_as_counts(batch))
-        stored = counts.read().join(added, list(COUNT_KEY), "left_semi")
+        stored = counts.read(counts.parts_of(batch)).join(added, list(COUNT_KEY), "left_semi")
         counts.upsert(batch_no, _added_up(added.unionByName(stored)))
 
     run(for_each_batch(forms, sort_out), output, counts.name, continuous)
