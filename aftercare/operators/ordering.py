@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aftercare.operators.joins import lookup
 from aftercare.sources.storage import materialise
 
 SLICE = "_slice"
+ROWS_PER_WINDOW = 200_000
 
 
 def range_slices(
@@ -81,6 +83,32 @@ def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
     return running_totals(rows, groups, order, **{name: F.lit(1)}).drop(f"{name}_total")
 
 
+def ranked_lists(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **within: Sequence[str]
+) -> DataFrame:
+    """Like ``ranked``, for stored rows whose groups are mostly short. Each keyword adds a rank within further keys.
+
+    Short groups get all their ranks from windows over one shuffle. Only those of more than
+    ``ROWS_PER_WINDOW`` rows are cut into slices.
+    """
+    ranks = {"place": [*groups]} | {name: [*groups, *keys] for name, keys in within.items()}
+
+    def in_windows(short: DataFrame) -> DataFrame:
+        for name, keys in ranks.items():
+            short = short.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+        return short
+
+    keyed = rows.withColumn("_group", F.xxhash64(*groups))
+    long_groups = keyed.groupBy("_group").count().where(F.col("count") > ROWS_PER_WINDOW).select("_group")
+    if long_groups.isEmpty():
+        return in_windows(rows)
+    long_groups = materialise(long_groups)
+    sliced = lookup(keyed, long_groups, ["_group"], "left_semi")
+    for name, keys in ranks.items():
+        sliced = ranked(materialise(sliced), keys, order, name)
+    return in_windows(lookup(keyed, long_groups, ["_group"], "left_anti")).unionByName(sliced).drop("_group")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:
     """The last row of each key, with any ``extras`` aggregated over all of the key's rows.
 

@@ -9,8 +9,9 @@ from aftercare.functions.cells import ratio, sum_where
 from aftercare.functions.clinical import risk_level
 from aftercare.operators.evaluation import SWEEP_PERCENTS
 from aftercare.operators.joins import lookup
-from aftercare.operators.ordering import latest, ranked, running_totals
+from aftercare.operators.ordering import latest, ranked_lists, running_totals
 from aftercare.schema import HISTORIC_BASE_RATE
+from aftercare.sources.storage import materialise
 
 DEFAULT_CAPACITY = 20
 TOP_FACTORS = 5
@@ -36,9 +37,9 @@ def draw_capacity_line(placed: DataFrame) -> DataFrame:
     return filled.withColumn("covered", F.col("place") <= F.col("capacity"))
 
 
-def unit_day_lists(scored: DataFrame, capacities: DataFrame) -> DataFrame:
-    """Rank scored encounters within their unit and day, and draw the line."""
-    placed = ranked(scored, UNIT_DAY, [F.desc("p"), "encounter_id"])
+def unit_day_lists(scored: DataFrame, capacities: DataFrame, **within: Sequence[str]) -> DataFrame:
+    """Rank scored encounters in their unit and day, and draw the line. Each keyword adds a rank within further keys."""
+    placed = ranked_lists(materialise(scored), UNIT_DAY, [F.desc("p"), "encounter_id"], **within)
     return draw_capacity_line(lookup(placed, capacities, UNIT_DAY))
 
 

@@ -1,5 +1,6 @@
 """Each unit's follow-up list of the day, and how such lists turned out."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from aftercare.operators import worklists
 from aftercare.operators.cohort import cohort
 from aftercare.operators.forms import valid_forms
 from aftercare.operators.joins import lookup
-from aftercare.operators.ordering import ranked
 from aftercare.operators.worklists import UNIT_DAY
 from aftercare.schema import FORM_PREDICTORS
 from aftercare.sources.storage import Output, materialise
@@ -33,8 +33,7 @@ def daily_worklist(
     date, or else the latest, is also exported as ordered CSV, for one ``service`` if it is given.
     """
     output = Output.at(spark, output_dir, "daily_worklist")
-    lists = _unit_day_lists(spark, data_dir, package_dir, discharge_date)
-    lists = ranked(materialise(lists), [*UNIT_DAY, "servicio_alta"], ["place"], "service_place")
+    lists = _unit_day_lists(spark, data_dir, package_dir, discharge_date, service_place=["servicio_alta"])
     lists = lists.select(*worklists.LISTED_COLUMNS, "place", "service_place", "capacity", "covered")
     clustered = lists.orderBy("discharge_date", "unit_id", "servicio_alta", "place")
     if discharge_date is None:
@@ -65,9 +64,11 @@ def capacity_matched_threshold(spark: SparkSession, data_dir: str, package_dir:
     return worklists.matched_thresholds(listed, _capacities(spark, data_dir), model.threshold)
 
 
-def _unit_day_lists(spark: SparkSession, data_dir: str, package_dir: str | None, day: date | None = None) -> DataFrame:
+def _unit_day_lists(
+    spark: SparkSession, data_dir: str, package_dir: str | None, day: date | None = None, **within: Sequence[str]
+) -> DataFrame:
     listed = _scored_discharges(spark, data_dir, load_served_forest(spark, data_dir, package_dir), day)
-    return worklists.unit_day_lists(materialise(listed), _capacities(spark, data_dir, day))
+    return worklists.unit_day_lists(listed, _capacities(spark, data_dir, day), **within)
 
 
 def _capacities(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:

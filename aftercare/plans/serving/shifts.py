@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.csv_text import csv_record_count
 from aftercare.models.package import load_served_forest
 from aftercare.models.served import ServedForest
-from aftercare.operators.ordering import ranked
+from aftercare.operators.ordering import ranked_lists
 from aftercare.operators.worklists import DEFAULT_CAPACITY, draw_capacity_line, header_figures
 from aftercare.sources.files import read_folder
 from aftercare.sources.shift_files import LABEL_FIELD, check_uploads, upload_records
@@ -86,5 +86,5 @@ def _file_lists(records: DataFrame, model: ServedForest) -> DataFrame:
         .withColumns({"dias_estancia": F.col("time_in_hospital"), "ingresos_previos": F.col("number_inpatient")})
         .select("file_id", "row_no", "capacity", *SHOWN_FIELDS, "p", "risk_level")
     )
-    placed = ranked(materialise(scored), ["file_id"], [F.desc("p"), "row_no"])
+    placed = ranked_lists(materialise(scored), ["file_id"], [F.desc("p"), "row_no"])
     return draw_capacity_line(placed).withColumn("place", F.col("place").cast("int"))

@@ -6,8 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from aftercare.operators import copies, features, joins, sampling
-from aftercare.operators.ordering import SLICE, earliest, latest, range_slices, ranked, running_totals
+from aftercare.operators import copies, features, joins, ordering, sampling
+from aftercare.operators.ordering import SLICE, earliest, latest, range_slices, ranked, ranked_lists, running_totals
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -47,6 +47,21 @@ def test_ranking_nothing_gives_nothing(skewed):
     assert ranked(skewed.where("id < 0"), ["g"], ["id"]).isEmpty()
 
 
+@pytest.mark.parametrize("rows_per_window", [0, 100, 3000], ids=["all sliced", "long ones sliced", "none sliced"])
+def test_lists_get_the_same_places_in_windows_and_in_slices(skewed, monkeypatch, rows_per_window):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", rows_per_window)
+    seen, expected = Counter(), []
+    for row in sorted(rows_of(skewed), key=lambda row: -row["id"]):
+        seen.update([row["g"], (row["g"], row["amount"])])
+        expected.append(row | {"place": seen[row["g"]], "inner_place": seen[row["g"], row["amount"]]})
+    assert_same_rows(rows_of(ranked_lists(skewed, ["g"], [F.desc("id")], inner_place=["amount"])), expected)
+
+
+def test_short_lists_get_all_their_places_from_one_shuffle(skewed, capsys):
+    ranked_lists(skewed, ["g"], ["id"], inner_place=["amount"]).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_latest_and_earliest_pick_whole_rows(skewed):
     hot = skewed.where("g = 'hot'")
     assert latest(hot, ["g"], ["id"], F.count("*").alias("n")).collect() == [("hot", 2998, 9, 1500)]
