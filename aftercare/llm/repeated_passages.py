@@ -28,6 +28,7 @@ from aftercare.sources.storage import materialise
 SUFFIXES_PER_BLOCK = 128
 
 _DOCUMENT_KEY = ("id", "version")
+_SEED_COUNTS = "seed long, owner long, n int"
 _SUFFIXES = "seed long, part int, is_split boolean, id long, version long, position int, left binary, right binary"
 _FINDINGS = "id long, version long, start int, end int, seed long, window long"
 
@@ -79,13 +80,15 @@ def _cut_repeats(docs: DataFrame, passages: Passages, suffixes_per_block: int) -
 
 
 def _shared_suffixes(texts: DataFrame, passages: Passages, suffixes_per_block: int) -> DataFrame:
-    counts = map_portions(texts.select("id", "text"), partial(_count_seeds, passages), "seed bigint, id bigint, n int")
+    # Seeds are gathered per text, not per id: any number of different texts may share an id, or have none.
+    texts = texts.withColumn("owner", F.xxhash64(*_DOCUMENT_KEY))
+    counts = map_portions(texts.select("owner", "text"), partial(_count_seeds, passages), _SEED_COUNTS)
     counts = materialise(counts)
     shared = counts.groupBy("seed").agg(F.sum("n").alias("total")).where("total > 1")
     n_parts = F.ceil(F.col("total") / suffixes_per_block).cast("int").alias("n_parts")
     wanted = counts.drop("n").join(shared.select("seed", n_parts), "seed")
-    wanted = wanted.groupBy("id").agg(F.collect_set(F.struct("seed", "n_parts")).alias("wanted"))
-    marked = lookup(texts, wanted.select("id", "wanted.seed", "wanted.n_parts"), ["id"], "inner")
+    wanted = wanted.groupBy("owner").agg(F.collect_set(F.struct("seed", "n_parts")).alias("wanted"))
+    marked = lookup(texts, wanted.select("owner", "wanted.seed", "wanted.n_parts"), ["owner"], "inner")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _without_repeated_rows(batches):
@@ -128,7 +131,7 @@ def _count_seeds(passages: Passages, docs: pa.RecordBatch) -> pa.RecordBatch:
     order = np.lexsort([seeds.hash, seeds.owner])
     starts = np.flatnonzero(is_run_start(seeds.hash[order]) | is_run_start(seeds.owner[order]))
     firsts, counts = order[starts], np.diff(starts, append=len(order)).astype(np.int32)
-    return pa.record_batch({"seed": seeds.hash[firsts], "id": docs["id"].take(seeds.owner[firsts]), "n": counts})
+    return pa.record_batch({"seed": seeds.hash[firsts], "owner": docs["owner"].take(seeds.owner[firsts]), "n": counts})
 
 
 def _without_repeated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

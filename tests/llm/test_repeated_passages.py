@@ -41,6 +41,14 @@ def test_planted_passages_go_and_shorter_ones_stay(spark):
     assert_like_brute_force(spark, texts, Passages(), 8)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_different_texts_under_one_id_keep_a_passage_once(spark, shared_id):
+    passage = " ".join(f"w{at}" for at in range(60))
+    texts = [f"before{at} {passage} after{at}" for at in range(300)]
+    marked = mark_repeats(documents(spark, texts, [shared_id] * len(texts))).collect()
+    assert sorted(row.n_removed_words for row in marked) == [0] + [60] * 299
+
+
 def test_removal_keeps_the_columns_and_drops_emptied_documents(spark):
     passage = " ".join(f"w{at}" for at in range(60))
     texts = [passage, passage, f"é before\n{passage}\n\nafter", passage, f"last {passage} ", None, ""]
