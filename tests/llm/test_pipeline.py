@@ -13,6 +13,7 @@ import corpus_pipeline
 from aftercare.llm import queries, reference_sql
 from aftercare.operators import joins
 from aftercare.sources.tables import read_table
+from tests.executor_loss import assert_survives_lost_shuffles
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words
 
 
@@ -42,6 +43,15 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, mon
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) and len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+def test_lost_shuffle_files_change_no_piece(spark, tmp_path, like_a_cluster):
+    rng = random.Random(2)
+    clean = [prose(rng, rng.randrange(60, 900)) for _ in range(80)]
+    copies = [edited(rng, text, 1) for text in clean[:20] * 2]
+    quoting = [f"{prose(rng, 200)} {' '.join(words(text)[:60])}" for text in clean[20:40]]
+    documents(spark, clean + copies + quoting).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_survives_lost_shuffles(spark, lambda: corpus_pipeline.run(spark, str(tmp_path)))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
