@@ -120,7 +120,9 @@ class Output:
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, which also cuts its lineage."""
         self._save(name, rows.write.format("parquet").partitionBy(*partition_by))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).selectExpr(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        # Partition columns are read back last.
+        return stored.select(*rows.columns) if partition_by else stored
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV with a header. Sorted rows stay sorted across the numbered part files."""

@@ -30,6 +30,11 @@ def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, output, tmp_pa
     assert ids_at(spark, tmp_path / "numbers") == [0, 1, 2] and not (tmp_path / "history").exists()
 
 
+def test_a_table_may_have_any_column_names(spark, output):
+    names = ["a.b", "two words", "select"]
+    assert output.table("odd", spark.range(1).select("id", "id", "id").toDF(*names)).columns == names
+
+
 def test_files_that_others_left_in_a_result_folder_survive(spark, output, tmp_path):
     (tmp_path / "numbers/notes.txt").write_text("mine")
     output.table("numbers", spark.range(1))
