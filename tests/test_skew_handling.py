@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aftercare.operators import copies, features, joins, ordering, sampling
 from aftercare.operators.ordering import SLICE, earliest, latest, range_slices, ranked, ranked_lists, running_totals
+from tests.executor_loss import assert_survives_lost_shuffles
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -79,6 +80,13 @@ def test_salted_lookup_spreads_the_hot_key(skewed, salting):
     assert len({row["task"] for row in rows_of(joined) if row["g"] == "hot"}) > 2
 
 
+def test_ranks_and_salted_lookups_survive_lost_shuffles(spark, skewed, salting):
+    def job():
+        return ranked(joins.lookup(ranked(skewed, ["g"], ["id"]), skewed.groupBy("g").count(), ["g"]), [], ["id"], "no")
+
+    assert_survives_lost_shuffles(spark, lambda: job().select("id", "place", "count", "no"), every_seconds=0.5)
+
+
 def test_pooling_by_join_equals_pooling_by_list(skewed, monkeypatch):
     rows = skewed.dropna()
     common = features.common_categories(rows, ["g"], min_rows=41)
