@@ -16,7 +16,7 @@ from aftercare.llm.near_duplicates import drop_near_duplicates
 from aftercare.llm.packing import place_pieces
 from aftercare.llm.quality_rules import keep_passing
 from aftercare.llm.repeated_passages import remove_repeats
-from aftercare.sources.storage import Output
+from aftercare.sources.storage import Output, is_complete
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +53,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, writing each result as Parquet to a new numbered folder of the output."""
-    output = Output.at(spark, output_dir, "corpus_pipeline").next_version("runs")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the documents, writing each result as Parquet to a new numbered folder of the output.
+
+    With ``resume``, the newest run in the output that got past its first stage goes on from where it stopped.
+    """
+    runs, (first_stage, _) = Output.at(spark, output_dir, "corpus_pipeline"), STAGES[0]
+    output = runs.latest_version("runs", last_part=first_stage) if resume else runs.next_version("runs")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(output.path(name))
+        if not is_complete(spark, output.path(name)):
+            output.table(name, stage(spark, docs, sf_dir))
         docs = spark.read.parquet(output.path(name))
     return docs
 

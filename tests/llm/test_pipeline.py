@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,6 +53,20 @@ def test_lost_shuffle_files_change_no_piece(spark, tmp_path, like_a_cluster):
     assert_survives_lost_shuffles(spark, lambda: corpus_pipeline.run(spark, str(tmp_path)))
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    def run_keeping(first: str, second: str, resume: bool) -> list[int]:
+        stages = [("a", lambda _, docs, __: docs.where(first)), ("b", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(by_id(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume)))
+
+    documents(spark, ["text"] * 4).write.parquet(f"{tmp_path}/documents.parquet")
+    failing = "if(doc_id = 2, raise_error('stopped'), true)"
+    with pytest.raises(PySparkException, match="stopped"):
+        run_keeping("doc_id > 0", failing, resume=False)
+    assert run_keeping(failing, "doc_id < 3", resume=True) == [1, 2]
+    assert run_keeping("true", "true", resume=False) == [0, 1, 2, 3]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
