@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.cells import ratio, sum_where
 from aftercare.functions.class_metrics import CONFUSION, class_metrics
 from aftercare.operators.copies import copies_of
-from aftercare.operators.joins import lookup
+from aftercare.operators.joins import lookup_stored
 from aftercare.operators.ordering import earliest, running_totals
 from aftercare.schema import DECISION_THRESHOLD
 from aftercare.sources.storage import materialise
@@ -210,7 +210,8 @@ def estimate_ranking(scores: DataFrame, groups: Sequence[str], top_share: float
         F.col(name) > CROWDED_SHARE * F.sum(name).over(all_bins) for name in ("n_rows", "n_positive")
     )
     bins = materialise(bins.withColumn("crowded", (F.col("lowest") < F.col("p")) & (many_rows | many_positives)))
-    in_crowded_bins = lookup(binned, bins.where("crowded").select(*groups, "bin"), [*groups, "bin"], "left_semi")
+    crowded = bins.where("crowded").select(*groups, "bin")
+    in_crowded_bins = lookup_stored(binned, crowded, [*groups, "bin"], "left_semi")
     resolved = score_counts(in_crowded_bins, *groups, "p")
     counts = materialise(bins.where(~F.col("crowded")).select(*resolved.columns).unionByName(resolved))
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftercare.sources.storage import materialise
@@ -12,19 +12,40 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
 
+# As many as a bigint has bits, so that one number can tell which of them a group uses.
+_SALTS_PER_GROUP = 64
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name."""
     return reduce(DataFrame.unionByName, tables)
 
 
+def with_group_summary(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **summary: Column) -> DataFrame:
+    """Add to each row the aggregates of its group, as a window would, without a group meeting in one task.
+
+    Spark cannot split a skewed join that reads an aggregate on the same keys. So the rows are salted
+    by ``spread_by``, and each summary is copied to the salts that its group uses. Both sides are then
+    shuffled for the join, and Spark can split it further. Rows with a null key are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS_PER_GROUP)))
+    used = F.expr("bit_or(shiftleft(1L, _salt))").alias("_used")
+    groups = salted.groupBy(*keys).agg(used, *[aggregate.alias(name) for name, aggregate in summary.items()])
+    copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_GROUP - 1))))
+    return salted.join(copied.where("getbit(_used, _salt) = 1"), [*keys, "_salt"]).drop("_salt", "_used")
+
+
 def lookup(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join each row to the at most one row of ``attributes`` that has its keys.
 
     The attributes are measured and broadcast if they are small. Otherwise the most frequent keys
     of ``rows`` are salted, each as widely as its size calls for.
     """
-    attributes = materialise(attributes)
+    return lookup_stored(rows, materialise(attributes), keys, how)
+
+
+def lookup_stored(rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` in attributes that are read straight from a table or checkpoint, and so need no copy."""
     if _size_in_bytes(attributes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(attributes), list(keys), how)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from aftercare.operators.blocks import as_matrix, every_block, own_block
-from aftercare.operators.joins import lookup
+from aftercare.operators.joins import lookup_stored
 from aftercare.operators.space_cells import MISMATCH_COST, Cells
 from aftercare.sources.storage import materialise
 
@@ -81,7 +81,8 @@ def _search(visits: DataFrame, targets: DataFrame, n_numbers: int, k: int) -> Da
     n_tasks = max(n_blocks // BLOCKS_PER_TASK, min(n_blocks, visits.sparkSession.sparkContext.defaultParallelism), 1)
 
     def in_blocks(points: DataFrame, across: Column, down: Column) -> GroupedData:
-        placed = lookup(points, layout, ["cell"], "inner").withColumn("across", across).withColumn("down", down)
+        placed = lookup_stored(points, layout, ["cell"], "inner")
+        placed = placed.withColumn("across", across).withColumn("down", down)
         # Naming the columns anew tells the two sides apart when they stem from the same table.
         return placed.toDF(*placed.columns).repartition(n_tasks, *_BLOCK).groupBy(*_BLOCK)
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftercare.operators.joins import lookup
+from aftercare.operators.joins import lookup_stored
 from aftercare.sources.storage import materialise
 
 SLICE = "_slice"
@@ -103,10 +103,11 @@ def ranked_lists(
     if long_groups.isEmpty():
         return in_windows(rows)
     long_groups = materialise(long_groups)
-    sliced = lookup(keyed, long_groups, ["_group"], "left_semi")
+    sliced = lookup_stored(keyed, long_groups, ["_group"], "left_semi")
     for name, keys in ranks.items():
         sliced = ranked(materialise(sliced), keys, order, name)
-    return in_windows(lookup(keyed, long_groups, ["_group"], "left_anti")).unionByName(sliced).drop("_group")
+    windowed = in_windows(lookup_stored(keyed, long_groups, ["_group"], "left_anti"))
+    return windowed.unionByName(sliced).drop("_group")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:

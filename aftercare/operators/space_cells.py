@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aftercare.functions.randomness import uniform
 from aftercare.operators.blocks import as_matrix
-from aftercare.operators.joins import lookup
+from aftercare.operators.joins import lookup_stored
 from aftercare.sources.storage import materialise
 
 MISMATCH_COST = 2.0
@@ -63,7 +63,7 @@ class Cells:
         closeness = F.row_number().over(Window.partitionBy("id").orderBy("gap", "cell"))
         for storey in self.storeys:
             found = F.explode(leaves_within.asNondeterministic()("vector", "radius", "axis", "cut"))
-            reached = lookup(points, storey, ["cell"]).withColumn("found", found)
+            reached = lookup_stored(points, storey, ["cell"]).withColumn("found", found)
             points = reached.withColumns(below).select(*points.columns)
             if n_closest:
                 points = points.withColumn("rank", closeness).where(F.col("rank") <= n_closest).drop("rank")

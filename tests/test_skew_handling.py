@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aftercare.operators import copies, features, joins, ordering, sampling
@@ -80,6 +81,23 @@ def test_salted_lookup_spreads_the_hot_key(skewed, salting):
     assert len({row["task"] for row in rows_of(joined) if row["g"] == "hot"}) > 2
 
 
+def test_stored_attributes_are_looked_up_without_a_copy(skewed, monkeypatch):
+    attributes = joins.materialise(skewed.groupBy("g").count())
+    monkeypatch.setattr(joins, "materialise", lambda _: pytest.fail("stored attributes were copied"))
+    found = joins.lookup_stored(skewed, attributes, ["g"])
+    assert_same_rows(rows_of(found), rows_of(skewed.join(attributes, "g", "left")))
+
+
+def test_group_summaries_equal_a_window_and_spread_the_hot_group(skewed):
+    summary = {"n": F.count("*"), "least": F.min("amount")}
+    found = joins.with_group_summary(skewed, ["g"], "id", **summary)
+    in_window = {name: aggregate.over(Window.partitionBy("g")) for name, aggregate in summary.items()}
+    assert_same_rows(rows_of(found), rows_of(skewed.dropna().withColumns(in_window)))
+    tasks = Counter(row["task"] for row in rows_of(found.withColumn("task", F.spark_partition_id())))
+    assert max(tasks.values()) < 3000 / 4
+    assert joins.with_group_summary(skewed.where("id < 0"), ["g"], "id", **summary).isEmpty()
+
+
 def test_ranks_and_salted_lookups_survive_lost_shuffles(spark, skewed, salting):
     def job():
         return ranked(joins.lookup(ranked(skewed, ["g"], ["id"]), skewed.groupBy("g").count(), ["g"]), [], ["id"], "no")
