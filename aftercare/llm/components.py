@@ -1,12 +1,13 @@
 """Connected components of a table of links, without ever gathering a component in one place.
 
 Large-star and small-star passes alternate, as in Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014). Each is an aggregation and a join, so Spark splits a node with very many links.
+and Beyond" (2014). Each is an aggregation and a salted join, which splits a node with very many links.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftercare.operators.joins import with_group_summary
 from aftercare.sources.storage import materialise
 
 
@@ -19,19 +20,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(key, "lowest")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the lowest neighbour of its lower end."""
-    onward = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
-    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
+    ends = edges.withColumn("id", F.explode(F.array("node", "root")))
+    onward = with_group_summary(ends, ["id"], "node", lowest=F.min("root"))
+    return onward.where("id = root").selectExpr("node", "lowest AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all of its lower neighbours, at the lowest of them."""
-    beside = edges.join(_lowest_neighbours(edges, "node"), "node")
+    beside = with_group_summary(edges, ["node"], "root", lowest=F.min("root"))
     return beside.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 

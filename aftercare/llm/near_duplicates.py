@@ -34,7 +34,7 @@ from aftercare.llm.batches import (
 from aftercare.llm.components import smallest_reachable
 from aftercare.llm.expressions import unwrapped, wrapped
 from aftercare.llm.minhash import BAND_BYTES, VALUES_PER_BAND, Similarity
-from aftercare.operators.joins import lookup, union_all
+from aftercare.operators.joins import lookup, lookup_stored, union_all, with_group_summary
 from aftercare.sources.storage import materialise
 
 TILE_SIDE = 128
@@ -72,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     per_id = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = materialise(per_id.where("NOT kept OR count > 1"))
     rows = wrapped(docs, "doc_id")
-    survivors = lookup(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
+    survivors = lookup_stored(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
     repeated_ids = affected.where("kept").select("doc_id")
     if repeated_ids.count():
         one_row = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
-        repeated = lookup(rows, repeated_ids, ["doc_id"], "left_semi")
+        repeated = lookup_stored(rows, repeated_ids, ["doc_id"], "left_semi")
         survivors = survivors.unionByName(repeated.groupBy("doc_id").agg(one_row))
     return unwrapped(survivors)
 
@@ -109,14 +109,14 @@ def _shared_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * BAND_BYTES + 1, BAND_BYTES))
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD)
     entries = distinct.withColumn("band", band).select(bucket.alias("bucket"), "band", "id", load.alias("load"))
-    return entries.join(entries.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"), "bucket")
+    return with_group_summary(entries, ["bucket"], "id", n_members=F.count("*")).where("n_members > 1")
 
 
 def _hub_links(members: DataFrame, candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``id`` that is linked to its ``hub``. The original of many copies lies in their largest buckets."""
     standing = members.select("bucket", "id").join(candidates.select("id", "centrality"), "id")
-    best_of_bucket = standing.groupBy("bucket").agg(F.max(F.struct("centrality", "id")).alias("best"))
-    pairs = members.join(best_of_bucket, "bucket").groupBy("id").agg(F.max("best")["id"].alias("hub"))
+    standing = with_group_summary(standing, ["bucket"], "id", best=F.max(F.struct("centrality", "id")))
+    pairs = standing.groupBy("id").agg(F.max("best")["id"].alias("hub"))
 
     def with_both(rows: DataFrame, attributes: DataFrame) -> DataFrame:
         of_hub = attributes.toDF("hub", *[f"hub_{name}" for name in attributes.columns[1:]])
@@ -145,7 +145,7 @@ def _tiles(members: DataFrame, candidates: DataFrame, tile_side: int) -> DataFra
         F.ceil((F.sum("load") - F.max("load")) / tile_side).alias("n_down"),
         F.ceil(F.sum("load") / tile_side).alias("n_across"),
     )
-    rows = members.join(mixed.where("n_down > 0"), "bucket").join(candidates, "id")
+    rows = lookup(members, mixed.where("n_down > 0"), ["bucket"], "inner").join(candidates, "id")
     rows = rows.withColumn("is_stray", F.col("group") != F.col("main_group"))
     rows = rows.withColumn("is_probe", F.explode(F.array_distinct(F.array(F.lit(False), "is_stray"))))
 

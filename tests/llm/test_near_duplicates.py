@@ -68,6 +68,12 @@ def test_a_long_chain_becomes_one_component(spark):
     assert dict(smallest_reachable(links).collect()) == dict.fromkeys(range(-49, 50), -50) | {81: 80}
 
 
+def test_a_node_with_most_links_joins_its_component_whatever_its_id(spark, like_a_cluster):
+    links = spark.range(1, 3001, numPartitions=6).selectExpr("id AS left", "if(id % 2 = 0, 0, 9999) AS right")
+    expected = {node: node % 2 for node in [*range(2, 3001), 9999]}
+    assert dict(smallest_reachable(links).collect()) == expected
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     one, other = numbered(0, 50), numbered(100, 150)
     docs = documents(spark, [one, one, one, other, other, None, None], [3, 3, 5, None, 8, 9, 10])
