@@ -22,7 +22,7 @@ from aftercare.llm.batches import as_binary, is_run_start, map_portions, portion
 from aftercare.llm.expressions import id_or_last, unwrapped, wrapped
 from aftercare.llm.suffix_array import Contexts, Passages, Seeds, first_and_repeated_windows
 from aftercare.llm.text import Words
-from aftercare.operators.joins import lookup
+from aftercare.operators.joins import lookup, with_group_summary
 from aftercare.sources.storage import materialise
 
 SUFFIXES_PER_BLOCK = 128
@@ -84,10 +84,9 @@ def _shared_suffixes(texts: DataFrame, passages: Passages, suffixes_per_block: i
     texts = texts.withColumn("owner", F.xxhash64(*_DOCUMENT_KEY))
     counts = map_portions(texts.select("owner", "text"), partial(_count_seeds, passages), _SEED_COUNTS)
     counts = materialise(counts)
-    shared = counts.groupBy("seed").agg(F.sum("n").alias("total")).where("total > 1")
+    shared = with_group_summary(counts, ["seed"], "owner", total=F.sum("n")).where("total > 1")
     n_parts = F.ceil(F.col("total") / suffixes_per_block).cast("int").alias("n_parts")
-    wanted = counts.drop("n").join(shared.select("seed", n_parts), "seed")
-    wanted = wanted.groupBy("owner").agg(F.collect_set(F.struct("seed", "n_parts")).alias("wanted"))
+    wanted = shared.groupBy("owner").agg(F.collect_set(F.struct("seed", n_parts)).alias("wanted"))
     marked = lookup(texts, wanted.select("owner", "wanted.seed", "wanted.n_parts"), ["owner"], "inner")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +106,8 @@ def _repeated_spans(suffixes: DataFrame, passages: Passages) -> DataFrame:
 
     place = F.struct(*_DOCUMENT_KEY, "start")
     contenders = findings.where("window IS NOT NULL")
-    contests = contenders.groupBy("seed", "window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    beaten = contenders.join(contests.where("n > 1"), ["seed", "window"]).where(place > F.col("first"))
+    contests = with_group_summary(contenders, ["seed", "window"], place, first=F.min(place), n=F.count("*"))
+    beaten = contests.where("n > 1").where(place > F.col("first"))
     span = *_DOCUMENT_KEY, "start", "end"
     return findings.where("window IS NULL").select(*span).union(beaten.select(*span))
 
