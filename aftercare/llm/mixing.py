@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aftercare.functions.randomness import ticket
 from aftercare.llm.expressions import id_or_last, unwrapped, wrapped
 from aftercare.llm.text import word_count
-from aftercare.operators.joins import lookup
+from aftercare.operators.joins import lookup, lookup_stored
 from aftercare.operators.ordering import ranked, running_totals
 from aftercare.schema import SEED
 from aftercare.sources.storage import materialise
@@ -66,8 +66,9 @@ def mix_sources(docs: DataFrame, weigh: Weighting, volume: float = 1.0, max_epoc
 
     in_fraction = (F.col("ticket") <= F.col("last_ticket")) | (F.col("ticket") == F.col("closing_ticket"))
     repeats = F.col("whole_epochs") + F.when(in_fraction, 1).otherwise(0)
-    draws = lookup(sized, plan, ["source_key"]).withColumns({"repeats": repeats, "taken": repeats * F.col("size")})
-    drawn = lookup(wrapped(docs, source_key, lot), plan, ["source_key"])
+    amounts = {"repeats": repeats, "taken": repeats * F.col("size")}
+    draws = lookup_stored(sized, plan, ["source_key"]).withColumns(amounts)
+    drawn = lookup_stored(wrapped(docs, source_key, lot), plan, ["source_key"])
     return Mix(
         unwrapped(drawn.select("document", F.explode(F.array_repeat(F.lit(0), repeats)))),
         draws.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats"),
