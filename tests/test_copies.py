@@ -25,3 +25,9 @@ def test_copies_are_counted_in_bounded_tasks(rows):
     found, largest_task = in_tasks(copies.collapse_copies(rows))
     assert found == {(*row, n_copies): 1 for row, n_copies in Counter(rows.collect()).items()}
     assert largest_task <= 2000
+
+
+def test_copies_are_dropped_in_bounded_tasks(rows):
+    found, largest_task = in_tasks(copies.drop_copies(rows, "key"))
+    assert found == dict.fromkeys(rows.collect(), 1)
+    assert largest_task <= 2000
