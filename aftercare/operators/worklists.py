@@ -88,8 +88,10 @@ def outcome_audit(lists: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per unit: how the line did on the listed encounters whose label ``y`` is in ``outcomes``."""
     known, positive, covered = F.isnotnull("y"), F.col("y") == 1, F.col("covered")
     precision = ratio("n_caught", "n_covered")
+    # Spark takes two columns of a wide, well-compressed table for small, and would broadcast every label.
+    labels = outcomes.select("encounter_id", "y").distinct().hint("merge")
     return (
-        lists.join(outcomes.select("encounter_id", "y").distinct(), "encounter_id", "left")
+        lists.join(labels, "encounter_id", "left")
         .groupBy("unit_id")
         .agg(
             F.count("*").alias("n_listed"),
