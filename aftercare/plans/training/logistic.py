@@ -19,7 +19,7 @@ from aftercare.models.selection import best_of, mark_selected
 from aftercare.operators.evaluation import lift_table
 from aftercare.operators.splitting import part_summary
 from aftercare.operators.worklists import TOP_FACTORS, weightiest_factors
-from aftercare.sources.storage import Output, is_complete, materialise
+from aftercare.sources.storage import Output, is_complete
 from aftercare.sources.tables import read_encounters, require_columns, small_table, spread
 
 C_TABLE = "logistic_c_values"
@@ -123,14 +123,8 @@ def logistic_risk_factors(spark: SparkSession, data_dir: str, n_factors: int = T
     rows = distinct_logistic_rows(spread(read_encounters(spark, data_dir)))
     trainer = LogisticTrainer(rows)
     [coefficients] = trainer.fit_grid([grids.FINAL])
-    terms = trainer.terms(coefficients)
-    by_term = trainer.preparation.transform(rows).withColumns(terms)
-    by_term = materialise(by_term.select("encounter_id", "n_copies", *terms))
-    means = by_term.agg(*[F.sum(F.col(name) * F.col("n_copies")) / F.sum("n_copies") for name in terms]).first()
-
-    centred = F.array(*[F.col(name) - mean for name, mean in zip(terms, means, strict=True)])
-    factors = F.arrays_zip(F.lit(list(terms)).alias("feature"), centred.alias("contribution"))
-    explained = by_term.withColumns({"log_odds": sum(map(F.col, terms), float(coefficients[-1])), "factors": factors})
+    explanation = trainer.design.explanation(coefficients, trainer.mean_terms(coefficients), n_factors)
+    explained = rows.select("encounter_id", explanation.alias("explanation")).select("encounter_id", "explanation.*")
     return weightiest_factors(explained, ["encounter_id", "log_odds"], n_factors)
 
 
