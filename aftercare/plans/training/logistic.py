@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aftercare.errors import DataCheckError, MissingArtifactError
 from aftercare.functions.class_metrics import metric_fields
 from aftercare.models import logistic_study as grids
-from aftercare.models.logistic import LogisticSettings, LogisticTrainer, positive_probability
+from aftercare.models.logistic import LogisticSettings, LogisticTrainer
 from aftercare.models.logistic_study import EVEN_ODDS, LogisticStudy, distinct_logistic_rows, setting_records
 from aftercare.models.selection import best_of, mark_selected
 from aftercare.operators.evaluation import lift_table
@@ -109,9 +109,10 @@ def logistic_fit_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     It is saved as a Spark ML pipeline that includes its scaling and categories.
     """
     rows = distinct_logistic_rows(spread(read_encounters(spark, data_dir)))
-    pipeline = LogisticTrainer(rows).fit_pipeline(grids.FINAL)
+    trainer = LogisticTrainer(rows)
+    pipeline = trainer.fit_pipeline(grids.FINAL)
     pipeline.save(Output.at(spark, output_dir, "logistic_fit_scores").next_version("logistic_model").folder)
-    return pipeline.transform(rows).select("encounter_id", "y", positive_probability())
+    return rows.select("encounter_id", "y", trainer.probability(pipeline))
 
 
 def logistic_risk_factors(spark: SparkSession, data_dir: str, n_factors: int = TOP_FACTORS) -> DataFrame:
