@@ -32,3 +32,22 @@ def test_bit_sets_count_like_a_walk_at_every_level(monkeypatch, one_hot):
                 patch.setattr(groves, "_WALKS_PER_TILE", n_walks)
                 assert histogram.any() and (histogram == grove.count(tests, frontier, depth, block)).all()
         state = grove.split(tests, frontier, state["paths"], depth, histogram.astype(np.int64))
+
+
+@pytest.mark.parametrize("one_hot", [False, True])
+def test_few_columns_are_counted_outright_with_the_same_histogram(monkeypatch, one_hot):
+    random, sizes = np.random.default_rng(1), [32, 2, 2, 9]
+    bins = Bins(np.arange(4), [np.arange(size) for size in sizes], 2)
+    values, y = random.integers(sizes, size=(70_001, 4)).astype(np.uint8), random.integers(2, size=70_001)
+    block = groves.RowBlock(bins, values, y, random.integers(2**64, size=70_001, dtype=np.uint64))
+    grove = groves.Grove(0, 0, range(3), ForestSettings(one_hot=one_hot), ClassSizes(*np.bincount(y)), bins, 42)
+    state = grove.roots()
+    for depth in range(6):
+        level = state["tests"], state["frontier"], depth, block
+        with monkeypatch.context() as patch:
+            patch.delattr(groves.Grove, "_count_drawn")
+            histogram = grove.count(*level)
+        with monkeypatch.context() as patch:
+            patch.setattr(groves, "_COLUMNS_PER_LOOKUP", 0)
+            assert (histogram == grove.count(*level)).all()
+        state = grove.split(*level[:2], state["paths"], depth, histogram.astype(np.int64))
