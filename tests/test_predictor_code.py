@@ -5,13 +5,13 @@ import re
 import pytest
 
 from aftercare.operators.cohort import cohort
-from aftercare.operators.features import logistic_predictors
+from aftercare.operators.features import forest_predictors, logistic_predictors
 from aftercare.schema import ID_COLUMNS, TEXT_COLUMNS
 
 LONGEST_COMPILED_METHOD = 8000
 
 
-@pytest.mark.parametrize("predictors", [logistic_predictors])
+@pytest.mark.parametrize("predictors", [logistic_predictors, forest_predictors])
 def test_reading_the_predictors_is_not_left_to_the_interpreter(spark, tmp_path, capsys, predictors):
     columns = [*(f"id AS {name}" for name in ID_COLUMNS), *(f"string(id) AS `{name}`" for name in TEXT_COLUMNS)]
     spark.range(3).selectExpr(*columns).write.parquet(path := str(tmp_path / "encounters"))
