@@ -37,7 +37,7 @@ def logistic_recall_tuning(
     output, study = Output.at(spark, output_dir, "logistic_recall_tuning"), _prepare(spark, data_dir)
     c = _chosen_c(study, output, study_dir)
     settings = [LogisticSettings(c, weight) for weight in grids.POSITIVE_WEIGHTS]
-    trainer = LogisticTrainer(study.part("train"))
+    trainer = study.trainer("train")
     models = trainer.fit_grid(settings)
     records = setting_records(trainer.score(models, study.part("validation")), settings, grids.THRESHOLDS)
 
