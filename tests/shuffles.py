@@ -17,4 +17,6 @@ def with_shuffled_bytes[T](spark: SparkSession, job: Callable[[], T]) -> tuple[T
     context._jsc.sc().listenerBus().waitUntilEmpty()
     status, store = context.statusTracker(), context._jsc.sc().statusStore()
     stage_ids = {stage for one in status.getJobIdsForGroup(group) for stage in status.getJobInfo(one).stageIds}
+    # A long session forgets its skipped stages first. They wrote nothing.
+    stage_ids = filter(status.getStageInfo, stage_ids)
     return result, sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stage_ids)
