@@ -15,3 +15,14 @@ def test_a_rows_key_is_not_shuffled_again_for_each_setting(spark, monkeypatch):
     found, n_bytes = with_shuffled_bytes(spark, lambda: sorted(fitted.score(rows, ["key"]).collect()))
     assert found == expected
     assert n_bytes < 3000 * 4 * 500
+
+
+def test_a_rows_key_is_not_shuffled_again_for_each_block_of_trees(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("sha2(string(id), 512) AS key", "id % 9 AS visits", "int(id % 3 = 0) AS y")
+    fitted = forest.Forests.fit(rows, ["visits"], [ForestSettings(n_trees=12, max_depth=2)])
+    expected = sorted(fitted.score(rows, ["key"]).collect())
+    monkeypatch.setattr(forest, "NODES_PER_BLOCK", 1)
+    found, n_bytes = with_shuffled_bytes(spark, lambda: sorted(fitted.score(rows, ["key"]).collect()))
+    assert found == expected
+    assert n_bytes < 3000 * 300
+    assert fitted.score(rows.limit(0), ["key"]).isEmpty()
