@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from aftercare.models.forest import Encoding
 from aftercare.operators.cohort import cohort
 from aftercare.operators.features import forest_predictors, logistic_predictors
 from aftercare.schema import ID_COLUMNS, TEXT_COLUMNS
@@ -18,3 +19,15 @@ def test_reading_the_predictors_is_not_left_to_the_interpreter(spark, tmp_path,
     predictors(cohort(spark.read.parquet(path))).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_encoding_many_texts_is_not_left_to_the_interpreter(spark, tmp_path, capsys):
+    encoding = Encoding(["id"], {f"text_{number}": ["0", "1"] for number in range(50)})
+    texts = [f"string(id) AS {name}" for name in encoding.categories]
+    spark.range(3).selectExpr("id", *texts).write.parquet(path := str(tmp_path / "rows"))
+    rows = spark.read.parquet(path)
+    encoded = rows.select(encoding.features(rows))
+    encoded.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+    assert sorted(row.features for row in encoded.collect()) == [[0] * 51, [1] * 51, [2] + [-1] * 50]
