@@ -26,3 +26,15 @@ def test_a_rows_key_is_not_shuffled_again_for_each_block_of_trees(spark, monkeyp
     assert found == expected
     assert n_bytes < 3000 * 300
     assert fitted.score(rows.limit(0), ["key"]).isEmpty()
+
+
+def test_a_block_of_trees_sends_only_the_sums_of_its_own_growth(spark, monkeypatch):
+    columns = [f"pmod(hash(id, {number}), 30) AS x{number}" for number in range(3)]
+    rows = spark.range(3000).selectExpr("id", *columns, "int(id % 3 = 0) AS y")
+    settings = [ForestSettings(weight, n_trees, max_depth=4) for weight in range(1, 9) for n_trees in range(17, 25)]
+    fitted = forest.Forests.fit(rows, ["x0", "x1", "x2"], settings)
+    expected = sorted(fitted.score(rows, ["id"]).collect())
+    monkeypatch.setattr(forest, "NODES_PER_BLOCK", 24 * 31)
+    found, n_bytes = with_shuffled_bytes(spark, lambda: sorted(fitted.score(rows, ["id"]).collect()))
+    assert found == expected
+    assert n_bytes < 3000 * len(settings) * 8
