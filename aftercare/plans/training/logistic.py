@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aftercare.errors import DataCheckError, MissingArtifactError
 from aftercare.functions.class_metrics import metric_fields
 from aftercare.models import logistic_study as grids
-from aftercare.models.logistic import LogisticSettings, LogisticTrainer
+from aftercare.models.logistic import LogisticSettings, LogisticTrainer, class_sizes
 from aftercare.models.logistic_study import EVEN_ODDS, LogisticStudy, distinct_logistic_rows, setting_records
 from aftercare.models.selection import best_of, mark_selected
 from aftercare.operators.evaluation import lift_table
@@ -71,7 +71,7 @@ def logistic_prioritisation(
 ) -> DataFrame:
     """Refit the chosen model on all development patients, and measure what its top 10% to 50% catch."""
     output, study = Output.at(spark, output_dir, "logistic_prioritisation"), _prepare(spark, data_dir)
-    if study.part("test").where(F.col("y") == 1).isEmpty():
+    if not class_sizes(study.part("test")).positive:
         raise DataCheckError("the test rows hold no early readmission, so coverage and lift mean nothing")
     c = _chosen_c(study, output, study_dir)
     lifts = lift_table(study.test_scores_after_refit(LogisticSettings(c)), [])
